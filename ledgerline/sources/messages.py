@@ -54,12 +54,20 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, FEEDS[feed]))
 
 
+def stream_pattern(path: str) -> str:
+    """The file stream source watches a folder or a glob; a single ``.parquet`` file is
+    addressed as a one-file glob (its last character as a character class)."""
+    if path.endswith(".parquet"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File-stream read of a message feed folder; each new file is new messages."""
+    """File-stream read of a message feed (folder, glob or single file); each new file is new messages."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_pattern(path))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:

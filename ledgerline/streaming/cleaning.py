@@ -32,7 +32,7 @@ from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
 from ledgerline.operators.parse import parse_sales
-from ledgerline.sinks.tables import mark, marked, overwrite_partitions, read_or_empty, append
+from ledgerline.sinks.tables import mark, marked, overwrite_partitions, read_or_empty
 
 DEFAULT_BUCKETS = 64
 
@@ -81,6 +81,11 @@ class CleaningTables:
     def index(self):
         return f"{self.root}/index"
 
+    @property
+    def accepted(self):
+        """Append-only log of facts accepted per run, partitioned by run id, for downstream streams."""
+        return f"{self.root}/accepted"
+
     @property
     def audit(self):
         return f"{self.root}/audit"
@@ -202,6 +207,7 @@ class IncrementalCleaner:
         facts_out.write.mode("overwrite").partitionBy("event_date").parquet(f"{stage}/facts")
         quar_out.write.mode("overwrite").partitionBy("event_date").parquet(f"{stage}/quarantine")
         index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
+        fact_rows.write.mode("overwrite").parquet(f"{stage}/accepted")
         affected = ([("facts", str(d) if d is not None else None) for d in fact_dates]
                     + [("quarantine", str(d) if d is not None else None) for d in quar_dates])
         spark.createDataFrame(affected, "part string, value string").coalesce(1) \
@@ -239,6 +245,8 @@ class IncrementalCleaner:
                     self._empty_partition(path, a.value, schema)
         index = spark.read.schema(_index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
+        accepted = spark.read.schema(self._fact_schema("facts")).parquet(f"{stage}/accepted")
+        overwrite_partitions(accepted.withColumn("run", F.lit(run_id)), t.accepted, ["run"])
         if self.feed == "sales":
             audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{stage}/audit")
             # The audit row is keyed by run id: re-applying a staged run replaces it, never doubles it.
@@ -273,6 +281,12 @@ def read_quarantine(spark: SparkSession, root: str, feed: str = "sales") -> Data
         *SPECS[feed].quarantine_columns)
 
 
+def accepted_schema(spark: SparkSession, feed: str) -> T.StructType:
+    """Schema of the accepted-facts log (fact columns plus the run id)."""
+    base = IncrementalCleaner(spark, feed, "unused")._fact_schema("facts")
+    return T.StructType(base.fields + [T.StructField("run", T.StringType())])
+
+
 def start_cleaning(spark: SparkSession, messages: DataFrame, feed: str, root: str, checkpoint: str,
                    buckets: int = DEFAULT_BUCKETS, fail_at: str | None = None):
     """Start the drain-and-stop cleaning query over a message stream."""

@@ -1 +1,59 @@
+"""Stream-shaped published queries: each runs its streaming job over the given message
+tables in a fresh folder under the shared checkpoint folder and returns what the job
+wrote, read back."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.plans.cleaning import region_dimension
+from ledgerline.session import fresh_dir, use_utc
+from ledgerline.sources.messages import FEEDS, RAW_SCHEMA, stream_feed, table_path
+from ledgerline.streaming.cleaning import accepted_schema, start_cleaning
+from ledgerline.streaming.control import await_all
+from ledgerline.streaming.landing import land_feeds
+from ledgerline.streaming.refresh import RefreshPipeline
+from ledgerline.streaming.summaries import hourly_sales_stream, start_append
+
+
+def _sources(root: str) -> dict[str, str]:
+    return {feed: table_path(root, table) for feed, table in FEEDS.items()}
+
+
+def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Land the four feeds as raw text tables (one query and checkpoint each); all rows, read back."""
+    use_utc(spark)
+    work = fresh_dir(spark, "landing")
+    tables = land_feeds(spark, _sources(root), f"{work}/raw", f"{work}/_checkpoints")
+    out = None
+    for path in tables.values():
+        df = spark.read.schema(RAW_SCHEMA).parquet(path)
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def dedup_within_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly sales from the cleaning stream, deduplicated with state bounded by the watermark."""
+    use_utc(spark)
+    work = fresh_dir(spark, "dedup-within-watermark")
+    q = start_cleaning(spark, stream_feed(spark, table_path(root, FEEDS["sales"])), "sales", f"{work}/clean",
+                       f"{work}/_checkpoints/clean")
+    await_all([q], 1800)
+    sales = spark.readStream.schema(accepted_schema(spark, "sales")).parquet(f"{work}/clean/accepted")
+    summary = hourly_sales_stream(sales, region_dimension(spark, root), dedupe="watermark")
+    await_all([start_append(summary, f"{work}/summary", f"{work}/_checkpoints/summary")], 1800)
+    return spark.read.parquet(f"{work}/summary")
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole pipeline once over the feeds; one row per output table with its row count."""
+    use_utc(spark)
+    work = fresh_dir(spark, "refresh")
+    tables = RefreshPipeline(spark, _sources(root), work).run()
+    out = None
+    for name, path in tables.items():
+        df = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(path).alias("path"))
+        out = df if out is None else out.unionByName(df)
+    return out
