@@ -32,7 +32,7 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     ok = changes.filter(F.col("employee_id").isNotNull() & F.col("event_time").isNotNull()
                         & F.col("operation").isin(*OPERATIONS))
     return one_per_key(ok, ["employee_id", "event_time", "operation"],
-                       F.struct(F.col("offset"), F.col("partition")), pick="min", keep_null_keys=False)
+                       F.struct(F.col("offset"), F.col("partition")), pick="min")
 
 
 def _version(c: DataFrame, end_time: Column, end_op: Column) -> DataFrame:
@@ -63,10 +63,9 @@ def history_by_run(changes: DataFrame, batch_col: str = "batch") -> DataFrame:
     """
     first_batch = changes.filter(F.col("operation") == "I").agg(F.min(batch_col)).scalar()
     boot = one_per_key(changes.filter((F.col(batch_col) == first_batch) & (F.col("operation") == "I")),
-                       ["employee_id"], earliest_first("event_time", ("offset", "partition")), pick="min",
-                       keep_null_keys=False)
+                       ["employee_id"], earliest_first("event_time", ("offset", "partition")), pick="min")
     later = one_per_key(changes.filter(F.col(batch_col) > first_batch), ["employee_id", batch_col],
-                        latest_first("event_time", ("offset", "partition")), pick="max", keep_null_keys=False)
+                        latest_first("event_time", ("offset", "partition")), pick="max")
     effective = boot.unionByName(later)
     following = Window.partitionBy("employee_id").orderBy(batch_col).rowsBetween(1, Window.unboundedFollowing)
     expiring = F.when(F.col("operation").isin("U", "D"), F.struct(F.col("event_time"), F.col("operation")))

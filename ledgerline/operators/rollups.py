@@ -18,6 +18,7 @@ SALES_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_or
                          "total_units_sold", "total_revenue", "aov", "avg_uts_per_order"]
 EXPENSE_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_expenses",
                            "total_spend", "avg_expense_per_event"]
+MAX_TIME = "_max_event_time"  # per-window largest event time, for the closing watermark
 PROFIT_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_revenue",
                           "total_expenses", "profit", "profit_margin"]
 
@@ -40,24 +41,26 @@ def window_bounds(df: DataFrame) -> DataFrame:
               .drop("window"))
 
 
-def sales_by_window(sales: DataFrame, size: str, exact_products: bool = False) -> DataFrame:
+def sales_by_window(sales: DataFrame, size: str, exact_products: bool = False, extra_keys=()) -> DataFrame:
     """Orders, distinct products, units, revenue and averages per window and region."""
     products = (F.count_distinct("product_id") if exact_products
                 else F.approx_count_distinct("product_id"))
-    agg = (sales.groupBy(F.window("event_time", size), "region_id")
+    agg = (sales.groupBy(F.window("event_time", size), "region_id", *extra_keys)
                 .agg(F.count(F.lit(1)).alias("total_orders"),
                      products.alias("uniq_prods_sold"),
                      F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_units_sold"),
                      F.sum("sales_amount").cast("long").alias("total_revenue"),
-                     F.avg("quantity").alias("avg_uts_per_order")))
+                     F.avg("quantity").alias("avg_uts_per_order"),
+                     F.max("event_time").alias(MAX_TIME)))
     agg = agg.withColumn("aov", F.col("total_revenue") / F.col("total_orders"))
     return window_bounds(agg)
 
 
-def expenses_by_window(expenses: DataFrame, size: str) -> DataFrame:
-    agg = (expenses.groupBy(F.window("event_time", size), "region_id")
+def expenses_by_window(expenses: DataFrame, size: str, extra_keys=()) -> DataFrame:
+    agg = (expenses.groupBy(F.window("event_time", size), "region_id", *extra_keys)
                    .agg(F.count(F.lit(1)).alias("total_expenses"),
-                        F.sum("expense_amount").cast("long").alias("total_spend")))
+                        F.sum("expense_amount").cast("long").alias("total_spend"),
+                        F.max("event_time").alias(MAX_TIME)))
     agg = agg.withColumn("avg_expense_per_event", F.col("total_spend") / F.col("total_expenses"))
     return window_bounds(agg)
 
@@ -67,11 +70,12 @@ def with_profit(df: DataFrame) -> DataFrame:
               .withColumn("profit_margin", profit_margin(F.col("total_revenue"), F.col("profit"))))
 
 
-def profit_by_window(ledger_df: DataFrame, size: str) -> DataFrame:
+def profit_by_window(ledger_df: DataFrame, size: str, extra_keys=()) -> DataFrame:
     """Revenue, expenses, profit and margin per window and region over a ledger."""
-    agg = (ledger_df.groupBy(F.window("event_time", size), "region_id")
+    agg = (ledger_df.groupBy(F.window("event_time", size), "region_id", *extra_keys)
                     .agg(F.sum("sales_amount").cast("long").alias("total_revenue"),
-                         F.sum("expense_amount").cast("long").alias("total_expenses")))
+                         F.sum("expense_amount").cast("long").alias("total_expenses"),
+                         F.max("event_time").alias(MAX_TIME)))
     return with_profit(window_bounds(agg))
 
 
@@ -88,9 +92,12 @@ def closed(summary: DataFrame, watermark: Column) -> DataFrame:
     return summary.filter(F.col("window_end") <= watermark)
 
 
-def max_time_minus(df: DataFrame, delay: str, col: str = "event_time") -> Column:
-    """Scalar subquery: largest ``col`` of ``df`` minus a delay such as ``'2 hours'``."""
-    return df.agg(F.max(col)).scalar() - F.expr(f"INTERVAL {delay}")
+def closed_by_watermark(summary: DataFrame, delay: str) -> DataFrame:
+    """Windows closed by the watermark of all the summary's input: its largest event time
+    minus ``delay``. The largest time comes from the per-window maxima of the same
+    aggregate, so the input is read and shuffled once."""
+    watermark = summary.agg(F.max(MAX_TIME)).scalar() - F.expr(f"INTERVAL {delay}")
+    return closed(summary, watermark)
 
 
 def with_city(df: DataFrame, regions: DataFrame) -> DataFrame:

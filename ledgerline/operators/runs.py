@@ -16,15 +16,20 @@ from ledgerline.operators.enrich import join_lookup
 
 
 def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:
-    """(run, watermark): max ``ts`` over strictly earlier runs minus ``delay`` (null for the first run).
+    """(run, watermark, final_watermark): ``watermark`` is the max ``ts`` over strictly earlier
+    runs minus ``delay`` (null for the first run); ``final_watermark`` is the one after the
+    last run, which decides the windows published by the end.
 
     The table has one row per run (per hour of data), so the ordered window over it
     stays small however large the feed grows.
     """
     per_run = rows.groupBy(run_col).agg(F.max(ts).alias("_run_max"))
     earlier = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (per_run.withColumn("watermark", F.max("_run_max").over(earlier) - F.expr(f"INTERVAL {delay}"))
-                   .select(run_col, "watermark"))
+    every = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delay_iv = F.expr(f"INTERVAL {delay}")
+    return (per_run.withColumn("watermark", F.max("_run_max").over(earlier) - delay_iv)
+                   .withColumn("final_watermark", F.max("_run_max").over(every) - delay_iv)
+                   .select(run_col, "watermark", "final_watermark"))
 
 
 def with_run_watermark(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import with_calendar
 from ledgerline.functions.labels import title_case
-from ledgerline.operators.dedup import drop_replays, latest_per_key
+from ledgerline.operators.dedup import latest_first, latest_per_key, one_per_id_or_message
 from ledgerline.operators.parse import parse_expenses, parse_regions, parse_sales
 from ledgerline.operators.quality import (expense_rules, normalize_expense_type, quarantined_rows,
                                           sales_rules, valid_rows)
@@ -37,10 +37,8 @@ EXPENSE_QUARANTINE_COLUMNS = ["partition", "offset", "expense_id", "employee_id"
 
 def dedupe_by_id(parsed: DataFrame, key: str) -> DataFrame:
     """One row per non-null id (latest event_time, null last; ties to the larger offset),
-    plus every null-id message once. Replays of one message collapse in both branches."""
-    keyed = latest_per_key(parsed.filter(F.col(key).isNotNull()), key, keep_null_keys=False)
-    unkeyed = drop_replays(parsed.filter(F.col(key).isNull()))
-    return keyed.unionByName(unkeyed)
+    plus every null-id message once. Replays of one message collapse either way."""
+    return one_per_id_or_message(parsed, key, latest_first("event_time", ("offset", "partition")))
 
 
 def kept_sales_from(messages: DataFrame) -> DataFrame:
@@ -113,7 +111,7 @@ def quarantine_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 def region_dimension_from(messages: DataFrame) -> DataFrame:
     parsed = parse_regions(messages, keep=("topic", "partition", "offset"))
-    latest = latest_per_key(parsed, "region_id", keep_null_keys=False)
+    latest = latest_per_key(parsed, "region_id")
     return latest.select("region_id", title_case(F.col("region_name")).alias("city"),
                          F.current_timestamp().alias("processed_time"))
 

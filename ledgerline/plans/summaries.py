@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import day_start, hour_start, previous_week_start, week_start
 from ledgerline.operators.rollups import (EXPENSE_SUMMARY_COLUMNS, PROFIT_SUMMARY_COLUMNS,
-                                          SALES_SUMMARY_COLUMNS, closed, expenses_by_window, ledger,
-                                          max_time_minus, profit_by, profit_by_window, sales_by_window,
-                                          with_city)
+                                          SALES_SUMMARY_COLUMNS, closed_by_watermark, expenses_by_window, ledger,
+                                          profit_by, profit_by_window, sales_by_window, with_city)
 from ledgerline.operators.runs import (behind_watermark, window_closed_for_run, with_run_watermark)
 from ledgerline.plans.cleaning import expense_facts, region_dimension, sales_facts
 
@@ -36,20 +35,20 @@ def _ledger(spark, root, extra=()) -> DataFrame:
 def hourly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly sales per city, windows closed under a 2-hour watermark."""
     sales = _timed(sales_facts(spark, root))
-    summary = closed(sales_by_window(sales, "1 hour"), max_time_minus(sales, HOURLY_DELAY))
+    summary = closed_by_watermark(sales_by_window(sales, "1 hour"), HOURLY_DELAY)
     return with_city(summary, region_dimension(spark, root)).select(*SALES_SUMMARY_COLUMNS)
 
 
 def hourly_expense_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly expenses per city, windows closed under a 2-hour watermark."""
     expenses = _timed(expense_facts(spark, root))
-    summary = closed(expenses_by_window(expenses, "1 hour"), max_time_minus(expenses, HOURLY_DELAY))
+    summary = closed_by_watermark(expenses_by_window(expenses, "1 hour"), HOURLY_DELAY)
     return with_city(summary, region_dimension(spark, root)).select(*EXPENSE_SUMMARY_COLUMNS)
 
 
 def _profit_summary(spark, root, size, delay) -> DataFrame:
     led = _ledger(spark, root)
-    summary = closed(profit_by_window(led, size), max_time_minus(led, delay))
+    summary = closed_by_watermark(profit_by_window(led, size), delay)
     return with_city(summary, region_dimension(spark, root)).select(*PROFIT_SUMMARY_COLUMNS)
 
 
@@ -146,11 +145,20 @@ def _sales_runs(spark, root) -> DataFrame:
     return sales, with_run_watermark(sales, "run_hour", HOURLY_DELAY)
 
 
+def _closed_for_runs(counted: DataFrame, by_window, size: str) -> DataFrame:
+    """Aggregate counted rows per window and keep windows closed by the final watermark.
+
+    The final watermark is carried on every row from the per-run table and grouped on
+    as a constant extra key, so the facts are aggregated in a single pass.
+    """
+    agg = by_window(counted, size, extra_keys=("final_watermark",))
+    return agg.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
+
+
 def hourly_sales_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Hourly sales as the hourly stream publishes them: sales behind their run's watermark drop."""
-    sales, marked = _sales_runs(spark, root)
-    counted = marked.filter(~behind_watermark())
-    summary = closed(sales_by_window(counted, "1 hour"), max_time_minus(sales, HOURLY_DELAY))
+    _, marked = _sales_runs(spark, root)
+    summary = _closed_for_runs(marked.filter(~behind_watermark()), sales_by_window, "1 hour")
     cols = [c for c in SALES_SUMMARY_COLUMNS if c != "uniq_prods_sold"]
     return with_city(summary, region_dimension(spark, root)).select(*cols)
 
@@ -168,7 +176,7 @@ def hourly_expense_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Hourly expenses as the hourly stream publishes them."""
     expenses = _runs(_timed(expense_facts(spark, root)))
     counted = with_run_watermark(expenses, "run_hour", HOURLY_DELAY).filter(~behind_watermark())
-    summary = closed(expenses_by_window(counted, "1 hour"), max_time_minus(expenses, HOURLY_DELAY))
+    summary = _closed_for_runs(counted, expenses_by_window, "1 hour")
     return with_city(summary, region_dimension(spark, root)).select(*EXPENSE_SUMMARY_COLUMNS)
 
 
@@ -177,7 +185,7 @@ def _profit_by_run(spark, root, size, delay) -> DataFrame:
     marked = with_run_watermark(led, "run_hour", delay)
     windowed = marked.withColumn("window_end", F.window("event_time", size).end)
     counted = windowed.filter(~window_closed_for_run()).drop("window_end")
-    summary = closed(profit_by_window(counted, size), max_time_minus(led, delay))
+    summary = _closed_for_runs(counted, profit_by_window, size)
     return with_city(summary, region_dimension(spark, root)).select(*PROFIT_SUMMARY_COLUMNS)
 
 

@@ -176,7 +176,7 @@ class IncrementalCleaner:
         old = read_or_empty(spark, t.index, _index_schema(key)).filter(_in_values("id_bucket", touched))
         both = (old.withColumn("_old", F.lit(True))
                    .unionByName(cand_index.withColumn("_old", F.lit(False))))
-        winners = latest_per_key(both, key, keep_null_keys=False)
+        winners = latest_per_key(both, key)
         new_win = winners.filter(~F.col("_old")).select(key)
         displaced = old.join(new_win, key, "left_semi")
         index_out = (old.join(new_win, key, "left_anti")
