@@ -57,6 +57,15 @@ def node(doc: Column, *names: str) -> Column:
     return F.variant_get(doc, path, "variant")
 
 
+def has_any_field(doc: Column, names) -> Column:
+    """True when the object has at least one of the named fields (a heartbeat has none)."""
+    out = None
+    for name in names:
+        present = node(doc, name).isNotNull()
+        out = present if out is None else (out | present)
+    return out
+
+
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT node: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT<...>, VOID."""
     return F.schema_of_variant(value)

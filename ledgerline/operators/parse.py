@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json_fields import decode_text, field, json_document, json_status
+from ledgerline.functions.json_fields import decode_text, field, has_any_field, json_document, json_status
 
 # Payload fields per feed: (name, kind) with kind one of string, bigint, int, timestamp, date.
 SALES_FIELDS = [
@@ -77,10 +77,11 @@ def parse_regions(messages: DataFrame, keep=("partition", "offset", "timestamp")
 def flatten_changes(messages: DataFrame, keep=("offset",)) -> DataFrame:
     """Employee change envelopes as flat rows with before_* and after_* columns.
 
-    Messages whose value is not a JSON object give no row. A null or missing image
-    gives six nulls.
+    Messages whose value is not a JSON object, or is an object with none of the change
+    fields (a heartbeat), give no row. A null or missing image gives six nulls.
     """
-    doc = with_document(messages).filter(F.col(_DOC).isNotNull())
+    doc = with_document(messages)
+    doc = doc.filter(F.col(_DOC).isNotNull() & has_any_field(F.col(_DOC), feed_field_names("employees")))
     d = F.col(_DOC)
     cols = [field(d, "string", "event_id").alias("event_id"),
             field(d, "bigint", "employee_id").alias("employee_id")]
@@ -100,10 +101,7 @@ def malformed(messages: DataFrame, feed: str) -> DataFrame:
     null_value, bad_encoding, bad_json, or no_fields (an object with none of the feed's fields)."""
     text = _payload_text(F.col("value"))
     doc = json_document(text)
-    has_field = None
-    for name in feed_field_names(feed):
-        present = F.variant_get(doc, "$['" + name + "']", "variant").isNotNull()
-        has_field = present if has_field is None else (has_field | present)
+    has_field = has_any_field(doc, feed_field_names(feed))
     reason = F.coalesce(json_status(text), F.when(~has_field, F.lit("no_fields")))
     return (messages
             .select("topic", "partition", "offset",

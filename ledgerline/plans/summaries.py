@@ -140,11 +140,6 @@ def _runs(df: DataFrame) -> DataFrame:
     return df.withColumn("run_hour", hour_start(F.col("timestamp")))
 
 
-def _sales_runs(spark, root) -> DataFrame:
-    sales = _runs(_timed(sales_facts(spark, root)))
-    return sales, with_run_watermark(sales, "run_hour", HOURLY_DELAY)
-
-
 def _closed_for_runs(counted: DataFrame, by_window, size: str) -> DataFrame:
     """Aggregate counted rows per window and keep windows closed by the final watermark.
 
@@ -155,17 +150,27 @@ def _closed_for_runs(counted: DataFrame, by_window, size: str) -> DataFrame:
     return agg.filter(F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 
-def hourly_sales_by_run(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly sales as the hourly stream publishes them: sales behind their run's watermark drop."""
-    _, marked = _sales_runs(spark, root)
+def _sales_runs_from(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    timed = _runs(_timed(sales))
+    return timed, with_run_watermark(timed, "run_hour", HOURLY_DELAY)
+
+
+def hourly_sales_by_run_from(sales: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per-run hourly sales over valid sales facts that carry their message's broker ``timestamp``."""
+    _, marked = _sales_runs_from(sales)
     summary = _closed_for_runs(marked.filter(~behind_watermark()), sales_by_window, "1 hour")
     cols = [c for c in SALES_SUMMARY_COLUMNS if c != "uniq_prods_sold"]
-    return with_city(summary, region_dimension(spark, root)).select(*cols)
+    return with_city(summary, regions).select(*cols)
+
+
+def hourly_sales_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly sales as the hourly stream publishes them: sales behind their run's watermark drop."""
+    return hourly_sales_by_run_from(sales_facts(spark, root), region_dimension(spark, root))
 
 
 def late_sales_excluded(spark: SparkSession, root: str) -> DataFrame:
     """Every valid sale the hourly stream drops for arriving behind the watermark."""
-    _, marked = _sales_runs(spark, root)
+    _, marked = _sales_runs_from(sales_facts(spark, root))
     late = marked.filter(behind_watermark())
     behind = F.floor((F.unix_micros("watermark") - F.unix_micros("event_time")) / 1_000_000).cast("long")
     return late.select("sales_id", "region_id", "sales_amount", "event_time", "run_hour", "watermark",
@@ -180,20 +185,25 @@ def hourly_expense_by_run(spark: SparkSession, root: str) -> DataFrame:
     return with_city(summary, region_dimension(spark, root)).select(*EXPENSE_SUMMARY_COLUMNS)
 
 
-def _profit_by_run(spark, root, size, delay) -> DataFrame:
-    led = _runs(_ledger(spark, root, extra=("timestamp",)))
+def profit_by_run_from(sales: DataFrame, expenses: DataFrame, regions: DataFrame, size: str,
+                       delay: str) -> DataFrame:
+    """Per-run profit over valid facts that carry their message's broker ``timestamp``: a row
+    counts unless its window had already closed when its run started."""
+    led = _runs(ledger(_timed(sales), _timed(expenses), extra=("timestamp",)))
     marked = with_run_watermark(led, "run_hour", delay)
     windowed = marked.withColumn("window_end", F.window("event_time", size).end)
     counted = windowed.filter(~window_closed_for_run()).drop("window_end")
     summary = _closed_for_runs(counted, profit_by_window, size)
-    return with_city(summary, region_dimension(spark, root)).select(*PROFIT_SUMMARY_COLUMNS)
+    return with_city(summary, regions).select(*PROFIT_SUMMARY_COLUMNS)
 
 
 def hourly_profit_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Hourly profit as the hourly stream publishes it: late rows count while their window is open."""
-    return _profit_by_run(spark, root, "1 hour", HOURLY_DELAY)
+    return profit_by_run_from(sales_facts(spark, root), expense_facts(spark, root), region_dimension(spark, root),
+                              "1 hour", HOURLY_DELAY)
 
 
 def daily_profit_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Daily profit as the hourly stream publishes it under a 12-hour watermark."""
-    return _profit_by_run(spark, root, "1 day", DAILY_DELAY)
+    return profit_by_run_from(sales_facts(spark, root), expense_facts(spark, root), region_dimension(spark, root),
+                              "1 day", DAILY_DELAY)

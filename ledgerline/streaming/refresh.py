@@ -92,23 +92,28 @@ class RefreshPipeline:
         return tables
 
     def week_to_date(self, regions: DataFrame, as_of: dt.date | None) -> str:
-        """Replace the week-to-date snapshot, reading only the week's date partitions of the facts."""
-        spark = self.spark
-        sales = read_facts(spark, self.path("clean", "sales"), "sales")
-        expenses = read_facts(spark, self.path("clean", "expenses"), "expenses")
+        """Replace the week-to-date snapshot from the fact tables."""
+        sales = read_facts(self.spark, self.path("clean", "sales"), "sales")
+        expenses = read_facts(self.spark, self.path("clean", "expenses"), "expenses")
         if as_of is None:
             as_of = sales.agg(F.max("event_date")).first()[0] or dt.date.today()
-        monday = as_of - dt.timedelta(days=as_of.weekday())
-        in_week = F.col("event_date").between(F.lit(monday), F.lit(as_of))
-        led = ledger(sales.filter(in_week), expenses.filter(in_week))
-        per = (led.groupBy("region_id").agg(F.sum("sales_amount").cast("long").alias("total_revenue"),
-                                            F.sum("expense_amount").cast("long").alias("total_expenses")))
-        per = (per.withColumn("profit", profit(F.col("total_revenue"), F.col("total_expenses")))
-                  .withColumn("profit_margin", profit_margin(F.col("total_revenue"), F.col("profit")))
-                  .withColumn("week_start_date", F.to_timestamp(F.lit(monday))))
-        out = join_lookup(per, regions.select("region_id", "city"), "region_id").select(
-            "week_start_date", "city", "total_revenue", "total_expenses", "profit", "profit_margin")
-        return versioned_replace(out, self.path("gold", "week_to_date"))
+        return versioned_replace(week_to_date_snapshot(sales, expenses, regions, as_of),
+                                 self.path("gold", "week_to_date"))
+
+
+def week_to_date_snapshot(sales: DataFrame, expenses: DataFrame, regions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Week-to-date profit per city over date-partitioned fact tables; the date filter prunes
+    the scan to the week's partitions."""
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    in_week = F.col("event_date").between(F.lit(monday), F.lit(as_of))
+    led = ledger(sales.filter(in_week), expenses.filter(in_week))
+    per = (led.groupBy("region_id").agg(F.sum("sales_amount").cast("long").alias("total_revenue"),
+                                        F.sum("expense_amount").cast("long").alias("total_expenses")))
+    per = (per.withColumn("profit", profit(F.col("total_revenue"), F.col("total_expenses")))
+              .withColumn("profit_margin", profit_margin(F.col("total_revenue"), F.col("profit")))
+              .withColumn("week_start_date", F.to_timestamp(F.lit(monday))))
+    return join_lookup(per, regions.select("region_id", "city"), "region_id").select(
+        "week_start_date", "city", "total_revenue", "total_expenses", "profit", "profit_margin")
 
 
 def _flat_schema() -> T.StructType:
