@@ -61,6 +61,18 @@ def normalize_expense_type(df: DataFrame) -> DataFrame:
     return df.withColumn("expense_type", normalize_label(F.col("expense_type")))
 
 
+def expense_counters(df: DataFrame, group_cols=()) -> DataFrame:
+    """Audit counters of parsed expense rows, in one pass."""
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    aggs = [F.count(F.lit(1)).alias("incoming_records"),
+            count_if(F.col("expense_id").isNull()).alias("null_expense_id"),
+            count_if(F.col("region_id").isNull()).alias("null_region_id"),
+            count_if(F.col("expense_amount").isNull()).alias("null_expense_amount"),
+            count_if(F.col("expense_amount") < 0).alias("negative_expense_amount")]
+    return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+
+
 def quality_counters(df: DataFrame, group_cols=()) -> DataFrame:
     """Audit counters of parsed sales rows, in one pass: rows in, null ids, negative amounts."""
     def count_if(cond):
