@@ -51,7 +51,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Batch read of a message feed (``sales``, ``expenses``, ``employees``, ``regions``)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, FEEDS[feed]))
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, FEEDS[feed])))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    A feed stored in a few large unsplittable files reads as fewer partitions than the
+    cluster has cores; such input is redistributed round-robin first. Inputs that
+    already split into enough partitions (any large feed) are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_pattern(path: str) -> str:
