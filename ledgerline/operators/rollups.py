@@ -18,6 +18,9 @@ SALES_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_or
                          "total_units_sold", "total_revenue", "aov", "avg_uts_per_order"]
 EXPENSE_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_expenses",
                            "total_spend", "avg_expense_per_event"]
+# Relative error of the distinct-product sketch: 2**11 registers (about 1.7 KB per group);
+# the coarser default (0.05) misses the +-2 products tolerance on some hourly groups.
+PRODUCT_COUNT_RSD = 0.02
 MAX_TIME = "_max_event_time"  # per-window largest event time, for the closing watermark
 PROFIT_SUMMARY_COLUMNS = ["date", "window_start", "window_end", "city", "total_revenue",
                           "total_expenses", "profit", "profit_margin"]
@@ -44,7 +47,7 @@ def window_bounds(df: DataFrame) -> DataFrame:
 def sales_by_window(sales: DataFrame, size: str, exact_products: bool = False, extra_keys=()) -> DataFrame:
     """Orders, distinct products, units, revenue and averages per window and region."""
     products = (F.count_distinct("product_id") if exact_products
-                else F.approx_count_distinct("product_id"))
+                else F.approx_count_distinct("product_id", PRODUCT_COUNT_RSD))
     agg = (sales.groupBy(F.window("event_time", size), "region_id", *extra_keys)
                 .agg(F.count(F.lit(1)).alias("total_orders"),
                      products.alias("uniq_prods_sold"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import day_start, hour_start, previous_week_start, week_start
-from ledgerline.operators.rollups import (EXPENSE_SUMMARY_COLUMNS, PROFIT_SUMMARY_COLUMNS,
+from ledgerline.operators.rollups import (EXPENSE_SUMMARY_COLUMNS, PRODUCT_COUNT_RSD, PROFIT_SUMMARY_COLUMNS,
                                           SALES_SUMMARY_COLUMNS, closed_by_watermark, expenses_by_window, ledger,
                                           profit_by, profit_by_window, sales_by_window, with_city)
 from ledgerline.operators.runs import (behind_watermark, window_closed_for_run, with_run_watermark)
@@ -126,7 +126,7 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
     """Estimated and exact distinct products per day and region, with a tolerance flag."""
     sales = sales_facts(spark, root).filter(F.col("event_date").isNotNull())
     out = (sales.groupBy("event_date", "region_id")
-                .agg(F.approx_count_distinct("product_id").alias("approx_products"),
+                .agg(F.approx_count_distinct("product_id", PRODUCT_COUNT_RSD).alias("approx_products"),
                      F.count_distinct("product_id").alias("exact_products")))
     tol = F.greatest(F.lit(2.0), F.col("exact_products") * 0.05)
     return out.withColumn("within_tolerance",

@@ -68,3 +68,54 @@ def test_week_to_date_bounds(spark, data_dir):
     assert wtd and all(r.week_start_date == dt.datetime(2026, 1, 12) for r in wtd)
     prev = summaries.previous_week_profit(spark, root, as_of=dt.date(2026, 1, 14)).collect()
     assert prev and all(r.week_start_date == dt.date(2026, 1, 5) for r in prev)
+
+
+def test_distinct_products_within_tolerance(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    est = summaries.approx_distinct_products(spark, root)
+    assert est.filter(~F.col("within_tolerance")).count() == 0
+    from ledgerline.operators.rollups import sales_by_window
+    from ledgerline.plans.cleaning import sales_facts
+    sales = sales_facts(spark, root).filter("event_time is not null")
+    a = sales_by_window(sales, "1 hour").select("window_start", "region_id", F.col("uniq_prods_sold").alias("a"))
+    e = sales_by_window(sales, "1 hour", exact_products=True).select(
+        "window_start", "region_id", F.col("uniq_prods_sold").alias("e"))
+    bad = a.join(e, ["window_start", "region_id"]).filter(
+        F.abs(F.col("a") - F.col("e")) > F.greatest(F.lit(2.0), F.col("e") * 0.05))
+    assert bad.count() == 0
+
+
+def test_hourly_stream_restarts_equal_uninterrupted_runs(spark, small):
+    import time
+    from ledgerline.plans.cleaning import region_dimension, sales_facts
+    from ledgerline.functions.calendar import hour_start
+    regions = region_dimension(spark, small)
+    facts = (sales_facts(spark, small).withColumn("run", hour_start(F.col("timestamp")))
+             .select("sales_id", "employee_id", "region_id", "product_id", "quantity", "sales_amount",
+                     "event_time", "timestamp", "run"))
+    runs = [r[0] for r in facts.select("run").distinct().orderBy("run").limit(8).collect()]
+    facts = facts.filter(F.col("run").isin(runs)).cache()
+    want = hourly_sales_by_run_from(facts.drop("run"), regions)
+    schema = facts.drop("run").schema
+
+    def play(work, stop_after):
+        for i, r in enumerate(runs):
+            facts.filter(F.col("run") == r).drop("run").coalesce(1).write.parquet(f"{work}/in/run_{i:03d}")
+            for delay in stop_after:   # stop the run part-way, then restart it
+                q = start_append(hourly_sales_stream(spark.readStream.schema(schema).parquet(f"{work}/in/*"),
+                                                     regions, with_products=False),
+                                 f"{work}/out", f"{work}/chk")
+                time.sleep(delay)
+                q.stop()
+            await_all([start_append(hourly_sales_stream(spark.readStream.schema(schema).parquet(f"{work}/in/*"),
+                                                        regions, with_products=False),
+                                    f"{work}/out", f"{work}/chk")], 300)
+        return spark.read.parquet(f"{work}/out")
+
+    base = tempfile.mkdtemp(prefix="restart-", dir=os.environ.get("TMPDIR", "/tmp"))
+    plain = play(f"{base}/plain", [])
+    stopped = play(f"{base}/stopped", [0.3, 1.0])
+    for got in (plain, stopped):
+        got = got.select(*want.columns)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
