@@ -134,3 +134,8 @@ def season_weight(d: Column, which: str) -> Column:
         cond = _in_season(md, s[0], s[1])
         out = F.when(cond, F.lit(s[idx])) if out is None else out.when(cond, F.lit(s[idx]))
     return out.otherwise(F.lit(OFF_SEASON[0 if which == "demand" else 1]))
+
+
+def epoch_ms_to_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds (number or numeric text) to a whole-second timestamp."""
+    return F.timestamp_seconds(F.floor(ms.cast("decimal(20,0)") / 1000).cast("long"))

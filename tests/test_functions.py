@@ -84,3 +84,33 @@ def test_surrogate_key(spark):
     want = [hashlib.sha256(b"1001||2025-11-24 09:00:00.0331||U").hexdigest(),
             hashlib.sha256(b"7||2025-11-24 09:00:00||I").hexdigest()]
     assert got == want
+
+
+def test_run_parameter_casts(spark):
+    from ledgerline.functions.calendar import epoch_ms_to_timestamp
+    from ledgerline.functions.keys import id_from_text
+    df = spark.createDataFrame([("1764547200999", " 42 "), ("0", "x1")], "ms string, rid string")
+    rows = df.select(epoch_ms_to_timestamp(F.col("ms")), id_from_text(F.col("rid"))).collect()
+    assert rows[0][0] == dt.datetime(2025, 12, 1, 0, 0, 0) and rows[0][1] == 42
+    assert rows[1][0] == dt.datetime(1970, 1, 1) and rows[1][1] is None
+
+
+def test_feed_marks_upsert_keeps_other_topics_and_replaces_atomically(spark, small, tmp_path):
+    from ledgerline.plans.feeds import feed_marks_upsert, replace_feed_marks
+    from ledgerline.sinks.tables import read_current
+    run_time = dt.datetime(2026, 1, 20)
+    marks = feed_marks_upsert(spark, small, run_time=run_time)
+    rows = {r.topic: r for r in marks.collect()}
+    assert set(rows) == {"sales_events", "expense_events", "employee_events", "returns_events"}
+    assert rows["returns_events"].updated_at != run_time and rows["sales_events"].updated_at == run_time
+    path = str(tmp_path / "marks")
+    replace_feed_marks(marks, path)
+    replace_feed_marks(feed_marks_upsert(spark, small, run_time=run_time), path)
+    again = read_current(spark, path, marks.schema)
+    assert sorted(again.collect()) == sorted(marks.collect())
+
+
+def test_preview_is_repeatable(spark):
+    from ledgerline.operators.preview import preview
+    df = spark.range(100).repartition(7)
+    assert [r.id for r in preview(df, 5, "id").collect()] == [0, 1, 2, 3, 4]
