@@ -1,9 +1,11 @@
 """Rebuild the clean facts for a range of event dates from the raw feed.
 
 Deduplication still spans the whole feed (a sale whose winning copy lies outside the
-range stays out of it), but only the date partitions inside the range are rewritten,
-in both the fact table and the quarantine. Partitions the rebuild leaves empty are
-emptied. Running it twice leaves the same tables.
+range stays out of it), but only the date partitions inside the range are replaced, in
+the fact table and the quarantine alike, and the id index is re-pointed for the ids
+whose kept copy lies in the range. Rebuilt rows go to one ``run=`` partition per date
+named after the range; the other run partitions of those dates are emptied. Running it
+twice leaves the same tables.
 """
 
 from __future__ import annotations
@@ -12,32 +14,47 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ledgerline.functions.calendar import event_date
 from ledgerline.sinks.tables import overwrite_partitions, read_or_empty
-from ledgerline.streaming.cleaning import SPECS, IncrementalCleaner
+from ledgerline.streaming.cleaning import (DEFAULT_BUCKET_BITS, PARTS, SPECS, CleaningTables, empty_partition,
+                                           id_bucket, index_schema, table_schema)
 
 
 def reprocess_dates(spark: SparkSession, messages: DataFrame, root: str, from_date: dt.date, to_date: dt.date,
-                    feed: str = "sales") -> None:
+                    feed: str = "sales", bucket_bits: int = DEFAULT_BUCKET_BITS) -> None:
     """Replace the ``[from_date, to_date]`` partitions of the cleaning tables under ``root``."""
-    spec = SPECS[feed]
-    cleaner = IncrementalCleaner(spark, feed, root)
+    spec, t, key = SPECS[feed], CleaningTables(root), SPECS[feed].key
+    run = f"rebuild-{from_date}-{to_date}"
     in_range = F.col("event_date").between(F.lit(from_date), F.lit(to_date))
-    kept = spec.kept_from(messages)
-    facts = spec.facts_from(kept).select(*spec.fact_columns).filter(in_range)
-    quarantine = (spec.quarantine_from(kept).withColumn("event_date", F.to_date("event_time"))
-                  .select(*spec.quarantine_columns, "event_date").filter(in_range))
-    for df, path, kind in ((facts, cleaner.tables.facts, "facts"),
-                           (quarantine, cleaner.tables.quarantine, "quarantine")):
-        schema = cleaner._fact_schema(kind)
-        before = {r[0] for r in read_or_empty(spark, path, schema).filter(in_range)
-                  .select(F.col("event_date").cast("string")).distinct().collect()}
-        staged = f"{root}/_staging/reprocess-{kind}-{from_date}-{to_date}"
-        df.write.mode("overwrite").partitionBy("event_date").parquet(staged)
-        rebuilt = spark.read.schema(schema).parquet(staged)
-        overwrite_partitions(rebuilt, path, ["event_date"])
-        after = {r[0] for r in rebuilt.select(F.col("event_date").cast("string")).distinct().collect()}
-        for day in sorted(before - after):
-            cols = T.StructType([f for f in schema.fields if f.name != "event_date"])
-            spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{path}/event_date={day}")
+    fact_schema, quar_schema = table_schema(spark, feed, "facts"), table_schema(spark, feed, "quarantine")
+
+    kept = spec.kept_from(messages).withColumn("event_date", event_date(F.col("event_time")))
+    facts = spec.facts_from(kept).filter(in_range).withColumn("run", F.lit(run)).select(*fact_schema.fieldNames())
+    quar = (spec.quarantine_from(kept).withColumn("event_date", F.to_date("event_time")).filter(in_range)
+            .withColumn("run", F.lit(run)).select(*quar_schema.fieldNames()))
+    valid_keys = facts.select(key).withColumn("valid", F.lit(True))
+    rebuilt_index = (kept.filter(F.col(key).isNotNull() & in_range).join(valid_keys, key, "left")
+                     .withColumn("valid", F.coalesce("valid", F.lit(False))).withColumn("run", F.lit(run))
+                     .withColumn("id_bucket", id_bucket(key, bucket_bits)).select(*index_schema(key).fieldNames()))
+
+    stage = f"{root}/_staging/{run}"
+    facts.write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
+    quar.write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/quarantine")
+    old_index = read_or_empty(spark, t.index, index_schema(key))
+    touched = [r[0] for r in rebuilt_index.select("id_bucket").unionByName(
+        old_index.filter(in_range).select("id_bucket")).distinct().collect()]
+    old_touched = old_index.filter(F.col("id_bucket").isin(touched))
+    index_out = (old_touched.filter(~F.coalesce(in_range, F.lit(False)))
+                 .join(rebuilt_index.select(key), key, "left_anti").unionByName(rebuilt_index))
+    index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
+
+    for part, path, schema in (("facts", t.facts, fact_schema), ("quarantine", t.quarantine, quar_schema)):
+        before = read_or_empty(spark, path, schema).filter(in_range).select(*PARTS).distinct().collect()
+        staged = spark.read.schema(schema).parquet(f"{stage}/{part}")
+        overwrite_partitions(staged, path, PARTS)
+        kept_parts = {(r[0], r[1]) for r in staged.select(*PARTS).distinct().collect()}
+        for day, old_run in ((r[0], r[1]) for r in before):
+            if (day, old_run) not in kept_parts:
+                empty_partition(spark, path, schema, day, old_run)
+    overwrite_partitions(spark.read.schema(index_schema(key)).parquet(f"{stage}/index"), t.index, ["id_bucket"])

@@ -1,19 +1,29 @@
 """Incremental cleaning of the sales or expense feed, one micro-batch per run.
 
+Tables under ``root``:
+
+* ``facts/`` and ``quarantine/`` partitioned by ``event_date`` and then ``run``: each run
+  appends its own ``run=`` partitions, so a run never rewrites the rows of a whole day;
+* ``index/``: one row per business id with where its kept copy lives (date, run,
+  valid or not), partitioned by an id-range bucket (ids rise with send time, so a run
+  touches few buckets);
+* ``accepted/``: facts accepted per run, append-only, for downstream streams;
+* ``audit/``: one audit row per run (sales); ``_runs/``: run markers.
+
 Each run:
 
-1. parses its messages, drops bus replays and keeps the latest copy per id inside
-   the run;
-2. looks up earlier copies of the same ids in an id index (``index/``, partitioned
-   by a hash bucket of the id, so only touched buckets are read);
-3. decides per id whether the new copy wins (latest event time, then offset);
-4. stages the new content of every touched fact, quarantine and index partition,
-   marks the run *staged*, applies the staged partitions with dynamic partition
-   overwrite, appends the audit row, and marks the run *committed*.
-
-A replayed committed run writes nothing. A run that crashed after staging is
-finished from its staged files; one that crashed before is recomputed. The fact
-table therefore always holds exactly one row per id, whatever the stop points.
+1. parses its messages, drops bus replays and keeps the latest copy per id in the run;
+2. reads the index buckets its ids fall in and decides per id whether the new copy
+   wins over the kept one (latest event time, then offset);
+3. stages its new ``run=`` partitions, the rewritten partitions that held displaced
+   copies (usually none; a correction touches only the small partition of the run
+   that kept the old copy) and the rewritten index buckets, marks the run *staged*,
+   applies the staged partitions with dynamic partition overwrite, and marks the run
+   *committed*.
+
+A replayed committed run writes nothing. A run that crashed after staging is finished
+from its staged files; one that crashed before is recomputed. The fact table therefore
+holds exactly one row per id, whatever the stop points.
 """
 
 from __future__ import annotations
@@ -26,15 +36,17 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.calendar import event_date, hour_start
 from ledgerline.operators.dedup import latest_per_key
+from ledgerline.operators.parse import parse_sales
 from ledgerline.operators.quality import quality_counters
 from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_COLUMNS, SALES_FACT_COLUMNS,
                                        SALES_QUARANTINE_COLUMNS, expense_facts_from, expense_quarantine_from,
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
-from ledgerline.operators.parse import parse_sales
 from ledgerline.sinks.tables import mark, marked, overwrite_partitions, read_or_empty
 
-DEFAULT_BUCKETS = 64
+# Ids per index bucket, as a power of two: 2**24 ids (about 16.7 million) per bucket.
+DEFAULT_BUCKET_BITS = 24
+PARTS = ["event_date", "run"]
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("run_hour", T.TimestampType()),
@@ -98,56 +110,71 @@ class CleaningTables:
         return f"{self.root}/_staging/run={run_id}"
 
 
-def _index_schema(key: str) -> T.StructType:
+def index_schema(key: str) -> T.StructType:
     return T.StructType([
         T.StructField(key, T.LongType()), T.StructField("event_time", T.TimestampType()),
         T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("event_date", T.DateType()), T.StructField("valid", T.BooleanType()),
-        T.StructField("id_bucket", T.IntegerType()),
+        T.StructField("event_date", T.DateType()), T.StructField("run", T.StringType()),
+        T.StructField("valid", T.BooleanType()), T.StructField("id_bucket", T.LongType()),
     ])
 
 
-def id_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def id_bucket(key: str, bits: int = DEFAULT_BUCKET_BITS):
+    return F.shiftright(F.col(key), bits)
+
+
+def table_schema(spark: SparkSession, feed: str, kind: str) -> T.StructType:
+    """Schema of the fact (``kind='facts'``) or quarantine table, partition columns included."""
+    spec = SPECS[feed]
+    kept = spec.kept_from(spark.createDataFrame([], _EMPTY_MESSAGES))
+    if kind == "facts":
+        df = spec.facts_from(kept).select(*spec.fact_columns)
+    else:
+        df = spec.quarantine_from(kept).withColumn("event_date", F.to_date("event_time")) \
+            .select(*spec.quarantine_columns, "event_date")
+    return T.StructType(df.schema.fields + [T.StructField("run", T.StringType())])
 
 
-def _in_values(col: str, values: list):
-    """Filter on a partition column for a collected list of values (null matched explicitly)."""
-    non_null = [v for v in values if v is not None]
-    cond = F.col(col).isin(non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
+def _pairs_filter(pairs):
+    """Rows in any of the given (event_date, run) partitions; the IN lists prune the scan."""
+    if not pairs:
+        return F.lit(False)
+    dates = sorted({d for d, _ in pairs if d is not None})
+    runs = sorted({r for _, r in pairs})
+    cond = F.col("run").isin(runs) & (F.col("event_date").isin(dates) if dates else F.lit(False))
+    if any(d is None for d, _ in pairs):
+        cond = cond | (F.col("run").isin(runs) & F.col("event_date").isNull())
     return cond
 
 
+def empty_partition(spark: SparkSession, path: str, schema: T.StructType, day, run: str) -> None:
+    """Overwrite one (event_date, run) partition with an empty file."""
+    name = str(day) if day is not None else "__HIVE_DEFAULT_PARTITION__"
+    cols = T.StructType([f for f in schema.fields if f.name not in PARTS])
+    spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{path}/event_date={name}/run={run}")
+
+
 class IncrementalCleaner:
     """foreachBatch handler that cleans one feed run by run."""
 
-    def __init__(self, spark: SparkSession, feed: str, root: str, buckets: int = DEFAULT_BUCKETS,
+    def __init__(self, spark: SparkSession, feed: str, root: str, bucket_bits: int = DEFAULT_BUCKET_BITS,
                  fail_at: str | None = None):
         self.spark = spark
         self.spec = SPECS[feed]
         self.feed = feed
         self.tables = CleaningTables(root)
-        self.buckets = buckets
+        self.bits = bucket_bits
         self.fail_at = fail_at  # test hook: raise at a named step to emulate a crash
-
-    # -- schemas of existing tables ---------------------------------------------------------
-    def _fact_schema(self, kind: str) -> T.StructType:
-        sample = self.spark.createDataFrame([], _EMPTY_MESSAGES)
-        kept = self.spec.kept_from(sample)
-        df = self.spec.facts_from(kept) if kind == "facts" else self.spec.quarantine_from(kept)
-        cols = self.spec.fact_columns if kind == "facts" else self.spec.quarantine_columns + ["event_date"]
-        return df.withColumn("event_date", F.to_date("event_time")).select(*cols).schema
+        self.fact_schema = table_schema(spark, feed, "facts")
+        self.quarantine_schema = table_schema(spark, feed, "quarantine")
 
     def _maybe_fail(self, step: str) -> None:
         if self.fail_at == step:
             self.fail_at = None
             raise RuntimeError(f"injected stop at {step}")
 
-    # -- the run ------------------------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = str(batch_id)
+        run_id = f"{batch_id:08d}"
         t = self.tables
         if marked(self.spark, t.markers, run_id):
             return
@@ -162,103 +189,93 @@ class IncrementalCleaner:
     def _stage(self, batch: DataFrame, run_id: str) -> None:
         spark, spec, t, key = self.spark, self.spec, self.tables, self.spec.key
         stage = t.staging(run_id)
-        # The run's deduplicated rows feed five outputs; keep them cached for the run.
-        kept = (spec.kept_from(batch).withColumn("id_bucket", id_bucket(key, self.buckets))
-                .withColumn("event_date", event_date(F.col("event_time"))).persist())
-        facts_new = spec.facts_from(kept)
+        # The run's deduplicated rows feed several outputs; keep them cached for the run.
+        kept = (spec.kept_from(batch).withColumn("id_bucket", id_bucket(key, self.bits))
+                .withColumn("event_date", event_date(F.col("event_time")))
+                .withColumn("run", F.lit(run_id)).persist())
+        facts_new = spec.facts_from(kept).withColumn("run", F.lit(run_id))
         valid_keys = facts_new.select(key).withColumn("valid", F.lit(True))
-        cand = (kept.filter(F.col(key).isNotNull())
-                    .join(valid_keys, key, "left")
-                    .withColumn("valid", F.coalesce("valid", F.lit(False))))
-        cand_index = cand.select(*_index_schema(key).fieldNames())
-
-        touched = [r[0] for r in cand_index.select("id_bucket").distinct().collect()]  # at most `buckets`
-        old = read_or_empty(spark, t.index, _index_schema(key)).filter(_in_values("id_bucket", touched))
-        both = (old.withColumn("_old", F.lit(True))
-                   .unionByName(cand_index.withColumn("_old", F.lit(False))))
-        winners = latest_per_key(both, key)
-        new_win = winners.filter(~F.col("_old")).select(key)
+        cand = (kept.filter(F.col(key).isNotNull()).join(valid_keys, key, "left")
+                    .withColumn("valid", F.coalesce("valid", F.lit(False)))
+                    .select(*index_schema(key).fieldNames()))
+
+        touched = [r[0] for r in cand.select("id_bucket").distinct().collect()]  # few id ranges per run
+        old = read_or_empty(spark, t.index, index_schema(key)).filter(F.col("id_bucket").isin(touched))
+        both = old.withColumn("_old", F.lit(True)).unionByName(cand.withColumn("_old", F.lit(False)))
+        new_win = latest_per_key(both, key).filter(~F.col("_old")).select(key)
         displaced = old.join(new_win, key, "left_semi")
-        index_out = (old.join(new_win, key, "left_anti")
-                        .unionByName(cand_index.join(new_win, key, "left_semi")))
+        index_out = old.join(new_win, key, "left_anti").unionByName(cand.join(new_win, key, "left_semi"))
 
-        fact_rows = facts_new.join(new_win, key, "left_semi").select(*spec.fact_columns)
-        quarantine_new = spec.quarantine_from(kept)
-        quar_rows = (quarantine_new.filter(F.col(key).isNull())
-                     .unionByName(quarantine_new.filter(F.col(key).isNotNull()).join(new_win, key, "left_semi"))
+        fact_rows = facts_new.join(new_win, key, "left_semi").select(*self.fact_schema.fieldNames())
+        quar_new = spec.quarantine_from(kept).withColumn("run", F.lit(run_id))
+        quar_rows = (quar_new.filter(F.col(key).isNull())
+                     .unionByName(quar_new.filter(F.col(key).isNotNull()).join(new_win, key, "left_semi"))
                      .withColumn("event_date", F.to_date("event_time"))
-                     .select(*spec.quarantine_columns, "event_date"))
+                     .select(*self.quarantine_schema.fieldNames()))
 
-        # Dates whose fact or quarantine partitions change; bounded by the days the run touches.
-        fact_dates = [r[0] for r in displaced.filter("valid").select("event_date")
-                      .unionByName(fact_rows.select("event_date")).distinct().collect()]
-        quar_dates = [r[0] for r in displaced.filter(~F.col("valid")).select("event_date")
-                      .unionByName(quar_rows.select("event_date")).distinct().collect()]
+        # Partitions that held displaced copies: bounded by the corrections in this run.
+        moved = displaced.select("event_date", "run", "valid").distinct().collect()
+        fact_parts = [(r.event_date, r.run) for r in moved if r.valid]
+        quar_parts = [(r.event_date, r.run) for r in moved if not r.valid]
         gone = displaced.select(key)
-
-        facts_old = read_or_empty(spark, t.facts, self._fact_schema("facts")).filter(_in_values("event_date", fact_dates))
-        facts_out = facts_old.join(gone, key, "left_anti").unionByName(fact_rows)
-        quar_old = read_or_empty(spark, t.quarantine, self._fact_schema("quarantine")).filter(
-            _in_values("event_date", quar_dates))
-        quar_keep = quar_old.filter(F.col(key).isNull()).unionByName(
+        facts_left = (read_or_empty(spark, t.facts, self.fact_schema).filter(_pairs_filter(fact_parts))
+                      .join(gone, key, "left_anti"))
+        quar_old = read_or_empty(spark, t.quarantine, self.quarantine_schema).filter(_pairs_filter(quar_parts))
+        quar_left = quar_old.filter(F.col(key).isNull()).unionByName(
             quar_old.filter(F.col(key).isNotNull()).join(gone, key, "left_anti"))
-        quar_out = quar_keep.unionByName(quar_rows)
 
-        facts_out.write.mode("overwrite").partitionBy("event_date").parquet(f"{stage}/facts")
-        quar_out.write.mode("overwrite").partitionBy("event_date").parquet(f"{stage}/quarantine")
+        facts_left.unionByName(fact_rows).write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
+        quar_left.unionByName(quar_rows).write.mode("overwrite").partitionBy(*PARTS).parquet(
+            f"{stage}/quarantine")
         index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
-        fact_rows.write.mode("overwrite").parquet(f"{stage}/accepted")
-        affected = ([("facts", str(d) if d is not None else None) for d in fact_dates]
-                    + [("quarantine", str(d) if d is not None else None) for d in quar_dates])
-        spark.createDataFrame(affected, "part string, value string").coalesce(1) \
-             .write.mode("overwrite").parquet(f"{stage}/affected")
-        self._stage_audit(batch, kept, fact_rows, quar_rows, run_id, stage)
+        fact_rows.drop("run").write.mode("overwrite").parquet(f"{stage}/accepted")
+        rewritten = ([("facts", str(d) if d is not None else None, r) for d, r in fact_parts]
+                     + [("quarantine", str(d) if d is not None else None, r) for d, r in quar_parts])
+        spark.createDataFrame(rewritten, "part string, day string, run string").coalesce(1) \
+             .write.mode("overwrite").parquet(f"{stage}/rewritten")
+        self._stage_audit(batch, f"{stage}/facts", f"{stage}/quarantine", run_id, stage)
         kept.unpersist()
 
-    def _stage_audit(self, batch, kept, fact_rows, quar_rows, run_id, stage) -> None:
+    def _stage_audit(self, batch, facts_stage, quar_stage, run_id, stage) -> None:
         if self.feed != "sales":
             return
         parsed = parse_sales(batch.dropDuplicates(["topic", "partition", "offset"]), keep=("timestamp",))
-        counters = quality_counters(parsed.withColumn("_h", hour_start(F.col("timestamp")))).withColumn(
-            "run_hour", F.lit(None).cast("timestamp"))
+        counters = quality_counters(parsed)
         hour = parsed.agg(F.min(hour_start(F.col("timestamp")))).first()[0]
+        accepted = self.spark.read.schema(self.fact_schema).parquet(facts_stage).filter(F.col("run") == run_id)
+        rejected = self.spark.read.schema(self.quarantine_schema).parquet(quar_stage).filter(F.col("run") == run_id)
         row = counters.select(
             F.lit(run_id).alias("run_id"), F.lit(hour).cast("timestamp").alias("run_hour"),
             "incoming_records", "null_sales_id", "null_employee_id", "null_region_id", "negative_sales_amount",
-            F.lit(fact_rows.count()).cast("long").alias("output_records"),
-            F.lit(quar_rows.count()).cast("long").alias("quarantined_records"),
+            F.lit(accepted.count()).cast("long").alias("output_records"),
+            F.lit(rejected.count()).cast("long").alias("quarantined_records"),
             F.lit("success").alias("status"), F.current_timestamp().alias("processed_time"))
         row.coalesce(1).write.mode("overwrite").parquet(f"{stage}/audit")
 
     def _apply(self, run_id: str) -> None:
         spark, t = self.spark, self.tables
         stage = t.staging(run_id)
-        affected = spark.read.parquet(f"{stage}/affected").collect()
-        for part, path, schema in (("facts", t.facts, self._fact_schema("facts")),
-                                   ("quarantine", t.quarantine, self._fact_schema("quarantine"))):
+        rewritten = spark.read.parquet(f"{stage}/rewritten").collect()
+        for part, path, schema in (("facts", t.facts, self.fact_schema),
+                                   ("quarantine", t.quarantine, self.quarantine_schema)):
             staged = spark.read.schema(schema).parquet(f"{stage}/{part}")
-            overwrite_partitions(staged, path, ["event_date"])
+            overwrite_partitions(staged, path, PARTS)
             self._maybe_fail("between_writes")
-            present = {r[0] for r in staged.select(F.col("event_date").cast("string")).distinct().collect()}
-            for a in affected:
-                if a.part == part and a.value not in present:
-                    self._empty_partition(path, a.value, schema)
-        index = spark.read.schema(_index_schema(self.spec.key)).parquet(f"{stage}/index")
+            present = {(str(r[0]) if r[0] is not None else None, r[1])
+                       for r in staged.select("event_date", "run").distinct().collect()}
+            for a in rewritten:
+                if a.part == part and (a.day, a.run) not in present:
+                    empty_partition(spark, path, schema, a.day, a.run)
+        index = spark.read.schema(index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
-        accepted = spark.read.schema(self._fact_schema("facts")).parquet(f"{stage}/accepted")
+        accepted = spark.read.schema(T.StructType([f for f in self.fact_schema.fields if f.name != "run"])) \
+            .parquet(f"{stage}/accepted")
         overwrite_partitions(accepted.withColumn("run", F.lit(run_id)), t.accepted, ["run"])
         if self.feed == "sales":
             audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{stage}/audit")
             # The audit row is keyed by run id: re-applying a staged run replaces it, never doubles it.
             overwrite_partitions(audit.withColumn("run", F.col("run_id")), t.audit, ["run"])
 
-    def _empty_partition(self, path: str, value: str | None, schema: T.StructType) -> None:
-        """A date partition left with no rows is overwritten by an empty file."""
-        name = value if value is not None else "__HIVE_DEFAULT_PARTITION__"
-        cols = [f for f in schema.fields if f.name != "event_date"]
-        self.spark.createDataFrame([], T.StructType(cols)).write.mode("overwrite").parquet(
-            f"{path}/event_date={name}")
-
 
 _EMPTY_MESSAGES = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
@@ -270,27 +287,24 @@ _EMPTY_MESSAGES = T.StructType([
 
 def read_facts(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
     """The fact table of a cleaning job (one row per id)."""
-    cleaner = IncrementalCleaner(spark, feed, root)
-    return read_or_empty(spark, cleaner.tables.facts, cleaner._fact_schema("facts")).select(
+    return read_or_empty(spark, CleaningTables(root).facts, table_schema(spark, feed, "facts")).select(
         *SPECS[feed].fact_columns)
 
 
 def read_quarantine(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
-    cleaner = IncrementalCleaner(spark, feed, root)
-    return read_or_empty(spark, cleaner.tables.quarantine, cleaner._fact_schema("quarantine")).select(
+    return read_or_empty(spark, CleaningTables(root).quarantine, table_schema(spark, feed, "quarantine")).select(
         *SPECS[feed].quarantine_columns)
 
 
 def accepted_schema(spark: SparkSession, feed: str) -> T.StructType:
     """Schema of the accepted-facts log (fact columns plus the run id)."""
-    base = IncrementalCleaner(spark, feed, "unused")._fact_schema("facts")
-    return T.StructType(base.fields + [T.StructField("run", T.StringType())])
+    return table_schema(spark, feed, "facts")
 
 
 def start_cleaning(spark: SparkSession, messages: DataFrame, feed: str, root: str, checkpoint: str,
-                   buckets: int = DEFAULT_BUCKETS, fail_at: str | None = None):
+                   bucket_bits: int = DEFAULT_BUCKET_BITS, fail_at: str | None = None):
     """Start the drain-and-stop cleaning query over a message stream."""
-    handler = IncrementalCleaner(spark, feed, root, buckets, fail_at)
+    handler = IncrementalCleaner(spark, feed, root, bucket_bits, fail_at)
     return (messages.writeStream.foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -29,7 +29,7 @@ from ledgerline.operators.parse import flatten_changes
 from ledgerline.operators.rollups import ledger
 from ledgerline.plans.cleaning import region_dimension_from
 from ledgerline.sinks.tables import overwrite, versioned_replace
-from ledgerline.streaming.cleaning import accepted_schema, read_facts, start_cleaning
+from ledgerline.streaming.cleaning import DEFAULT_BUCKET_BITS, accepted_schema, read_facts, start_cleaning
 from ledgerline.streaming.control import await_all
 from ledgerline.streaming.history import CHANGE_SCHEMA, DimensionUpkeep, start_upkeep
 from ledgerline.streaming.landing import as_messages, land_feeds, read_raw, stream_raw
@@ -40,8 +40,9 @@ SUMMARIES = ("hourly_sales", "hourly_expenses", "hourly_profit", "daily_profit")
 
 class RefreshPipeline:
     def __init__(self, spark: SparkSession, sources: dict[str, str], root: str, timeout_s: float = 3600,
-                 buckets: int = 64):
-        self.spark, self.sources, self.root, self.timeout_s, self.buckets = spark, sources, root, timeout_s, buckets
+                 bucket_bits: int = DEFAULT_BUCKET_BITS, dimension_buckets: int = 16):
+        self.spark, self.sources, self.root, self.timeout_s = spark, sources, root, timeout_s
+        self.bucket_bits, self.dimension_buckets = bucket_bits, dimension_buckets
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -57,7 +58,7 @@ class RefreshPipeline:
         overwrite(regions, self.path("dims", "regions"))
 
         cleaning = [start_cleaning(spark, as_messages(stream_raw(spark, raw[f])), f, self.path("clean", f),
-                                   self._chk(f"clean_{f}"), self.buckets) for f in ("sales", "expenses")]
+                                   self._chk(f"clean_{f}"), self.bucket_bits) for f in ("sales", "expenses")]
         flat = (flatten_changes(as_messages(stream_raw(spark, raw["employees"])),
                                 keep=("partition", "offset", "timestamp"))
                 .withColumn("processed_time", F.current_timestamp()))
@@ -65,7 +66,8 @@ class RefreshPipeline:
         await_all(cleaning + [flatten_q], self.timeout_s)
 
         change_stream = spark.readStream.schema(_flat_schema()).parquet(self.path("changes")).drop("processed_time")
-        await_all([start_upkeep(spark, change_stream, self.path("dims", "employees"), self._chk("employees"))],
+        await_all([start_upkeep(spark, change_stream, self.path("dims", "employees"), self._chk("employees"),
+                                self.dimension_buckets)],
                   self.timeout_s)
 
         region_lookup = spark.read.parquet(self.path("dims", "regions"))

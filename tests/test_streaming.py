@@ -43,7 +43,7 @@ def test_cleaning_survives_stops_and_equals_batch(spark, small):
     _split_by_month(spark, read_feed(spark, small, "sales"), f"{work}/in")
     for stop in ["after_stage", "between_writes", "after_apply", None]:
         q = start_cleaning(spark, stream_feed(spark, f"{work}/in/*", 1), "sales", f"{work}/out", f"{work}/chk",
-                           buckets=4, fail_at=stop)
+                           bucket_bits=8, fail_at=stop)
         try:
             await_all([q], 600)
             break
@@ -77,8 +77,8 @@ def test_dimension_upkeep_is_independent_of_batches(spark, data_dir):
 def test_refresh_end_to_end(spark, small):
     work = _work("refresh")
     sources = {feed: table_path(small, table) for feed, table in FEEDS.items()}
-    tables = RefreshPipeline(spark, sources, work, buckets=4).run()
-    facts = spark.read.parquet(tables["sales_facts"]).drop("processed_time")
+    tables = RefreshPipeline(spark, sources, work, bucket_bits=8, dimension_buckets=4).run()
+    facts = spark.read.parquet(tables["sales_facts"]).drop("processed_time", "run")
     want = cleaning.clean_sales(spark, small).drop("processed_time")
     assert facts.exceptAll(want.select(*facts.columns)).count() == 0 and facts.count() == want.count()
     hourly = spark.read.parquet(tables["hourly_profit"])
@@ -86,5 +86,5 @@ def test_refresh_end_to_end(spark, small):
     assert hourly.select(*batch.columns).exceptAll(batch).count() == 0
     assert batch.exceptAll(hourly.select(*batch.columns)).count() == 0
     # a second call finds no new messages and publishes nothing twice
-    RefreshPipeline(spark, sources, work, buckets=4).run()
+    RefreshPipeline(spark, sources, work, bucket_bits=8, dimension_buckets=4).run()
     assert spark.read.parquet(tables["hourly_profit"]).count() == hourly.count()
