@@ -139,9 +139,9 @@ def malformed(messages: DataFrame, feed: str) -> DataFrame:
     doc = json_document(text)
     has_field = has_any_field(doc, feed_field_names(feed))
     reason = F.coalesce(json_status(text), F.when(~has_field, F.lit("no_fields")))
-    return (messages
-            .select("topic", "partition", "offset",
-                    decode_text(F.col("key")).alias("key_text"),
-                    reason.alias("reason"),
-                    decode_text(F.col("value")).alias("raw_text"))
-            .filter(F.col("reason").isNotNull()))
+    # Exploding the (empty or one-element) reason list drops readable messages without a
+    # filter, which the optimizer would otherwise push below the projection and so
+    # parse every payload twice.
+    reasons = F.filter(F.array(reason), lambda r: r.isNotNull())
+    return messages.select("topic", "partition", "offset", decode_text(F.col("key")).alias("key_text"),
+                           F.explode(reasons).alias("reason"), decode_text(F.col("value")).alias("raw_text"))

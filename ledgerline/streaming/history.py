@@ -16,7 +16,8 @@ from ledgerline.operators.history import DIMENSION_COLUMNS, full_history, usable
 from ledgerline.operators.parse import IMAGE_FIELDS
 from ledgerline.sinks.tables import overwrite_partitions, read_or_empty
 
-DEFAULT_BUCKETS = 16
+# Key buckets of the change log; a batch of a few changes rewrites only a few of them.
+DEFAULT_BUCKETS = 256
 _KINDS = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "date": T.DateType()}
 
 CHANGE_SCHEMA = T.StructType(

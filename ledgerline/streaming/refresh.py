@@ -40,7 +40,7 @@ SUMMARIES = ("hourly_sales", "hourly_expenses", "hourly_profit", "daily_profit")
 
 class RefreshPipeline:
     def __init__(self, spark: SparkSession, sources: dict[str, str], root: str, timeout_s: float = 3600,
-                 bucket_bits: int = DEFAULT_BUCKET_BITS, dimension_buckets: int = 16):
+                 bucket_bits: int = DEFAULT_BUCKET_BITS, dimension_buckets: int = 256):
         self.spark, self.sources, self.root, self.timeout_s = spark, sources, root, timeout_s
         self.bucket_bits, self.dimension_buckets = bucket_bits, dimension_buckets
 
