@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import day_start, hour_start, previous_week_start, week_start
+from ledgerline.functions.calendar import day_start, hour_start, week_start
 from ledgerline.operators.rollups import (EXPENSE_SUMMARY_COLUMNS, PRODUCT_COUNT_RSD, PROFIT_SUMMARY_COLUMNS,
                                           SALES_SUMMARY_COLUMNS, closed_by_watermark, expenses_by_window, ledger,
                                           profit_by, profit_by_window, sales_by_window, with_city)

@@ -31,7 +31,7 @@ from ledgerline.plans.cleaning import region_dimension_from
 from ledgerline.sinks.tables import overwrite, versioned_replace
 from ledgerline.streaming.cleaning import DEFAULT_BUCKET_BITS, accepted_schema, read_facts, start_cleaning
 from ledgerline.streaming.control import await_all
-from ledgerline.streaming.history import CHANGE_SCHEMA, DimensionUpkeep, start_upkeep
+from ledgerline.streaming.history import CHANGE_SCHEMA, start_upkeep
 from ledgerline.streaming.landing import as_messages, land_feeds, read_raw, stream_raw
 from ledgerline.streaming.summaries import hourly_expense_stream, hourly_sales_stream, profit_stream, start_append
 

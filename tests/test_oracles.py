@@ -2,7 +2,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from ledgerline.plans import cleaning, employees, feeds, reports, summaries
+from ledgerline.plans import cleaning, feeds, reports, summaries
 from ledgerline.plans.duckdb_sql import ORACLES
 
 QUERIES = {
