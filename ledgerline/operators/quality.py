@@ -73,15 +73,16 @@ def expense_counters(df: DataFrame, group_cols=()) -> DataFrame:
     return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
 
-def quality_counters(df: DataFrame, group_cols=()) -> DataFrame:
-    """Audit counters of parsed sales rows, in one pass: rows in, null ids, negative amounts."""
+def quality_counters(df: DataFrame, group_cols=(), extra=()) -> DataFrame:
+    """Audit counters of parsed sales rows, in one pass: rows in, null ids, negative amounts
+    (plus any ``extra`` aggregate columns)."""
     def count_if(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
     aggs = [F.count(F.lit(1)).alias("incoming_records"),
             count_if(F.col("sales_id").isNull()).alias("null_sales_id"),
             count_if(F.col("employee_id").isNull()).alias("null_employee_id"),
             count_if(F.col("region_id").isNull()).alias("null_region_id"),
-            count_if(F.col("sales_amount") < 0).alias("negative_sales_amount")]
+            count_if(F.col("sales_amount") < 0).alias("negative_sales_amount"), *extra]
     if group_cols:
         return df.groupBy(*group_cols).agg(*aggs)
     return df.agg(*aggs)

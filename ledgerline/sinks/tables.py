@@ -62,8 +62,13 @@ def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
 
 
 def marked(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> bool:
+    return stage in marks_of(spark, markers_path, run_id)
+
+
+def marks_of(spark: SparkSession, markers_path: str, run_id: str) -> set[str]:
+    """Stages recorded for a run (for example {"staged", "committed"})."""
     m = read_or_empty(spark, markers_path, MARKER_SCHEMA)
-    return not m.filter((F.col("run_id") == run_id) & (F.col("stage") == stage)).isEmpty()
+    return {r[0] for r in m.filter(F.col("run_id") == run_id).select("stage").distinct().collect()}
 
 
 def mark(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> None:

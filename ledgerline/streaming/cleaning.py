@@ -42,7 +42,7 @@ from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_
                                        SALES_QUARANTINE_COLUMNS, expense_facts_from, expense_quarantine_from,
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
-from ledgerline.sinks.tables import mark, marked, overwrite_partitions, read_or_empty
+from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
 
 # Ids per index bucket, as a power of two: 2**24 ids (about 16.7 million) per bucket.
 DEFAULT_BUCKET_BITS = 24
@@ -176,9 +176,10 @@ class IncrementalCleaner:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run_id = f"{batch_id:08d}"
         t = self.tables
-        if marked(self.spark, t.markers, run_id):
+        done = marks_of(self.spark, t.markers, run_id)
+        if "committed" in done:
             return
-        if not marked(self.spark, t.markers, run_id, "staged"):
+        if "staged" not in done:
             self._stage(batch, run_id)
             mark(self.spark, t.markers, run_id, "staged")
         self._maybe_fail("after_stage")
@@ -202,8 +203,9 @@ class IncrementalCleaner:
         touched = [r[0] for r in cand.select("id_bucket").distinct().collect()]  # few id ranges per run
         old = read_or_empty(spark, t.index, index_schema(key)).filter(F.col("id_bucket").isin(touched))
         both = old.withColumn("_old", F.lit(True)).unionByName(cand.withColumn("_old", F.lit(False)))
-        new_win = latest_per_key(both, key).filter(~F.col("_old")).select(key)
-        displaced = old.join(new_win, key, "left_semi")
+        # Ids whose new copy wins, and the kept copies they displace: small, reused by four writes.
+        new_win = latest_per_key(both, key).filter(~F.col("_old")).select(key).persist()
+        displaced = old.join(new_win, key, "left_semi").persist()
         index_out = old.join(new_win, key, "left_anti").unionByName(cand.join(new_win, key, "left_semi"))
 
         fact_rows = facts_new.join(new_win, key, "left_semi").select(*self.fact_schema.fieldNames())
@@ -234,23 +236,29 @@ class IncrementalCleaner:
         spark.createDataFrame(rewritten, "part string, day string, run string").coalesce(1) \
              .write.mode("overwrite").parquet(f"{stage}/rewritten")
         self._stage_audit(batch, f"{stage}/facts", f"{stage}/quarantine", run_id, stage)
-        kept.unpersist()
+        for cached in (kept, new_win, displaced):
+            cached.unpersist()
 
     def _stage_audit(self, batch, facts_stage, quar_stage, run_id, stage) -> None:
         if self.feed != "sales":
             return
+        spark = self.spark
         parsed = parse_sales(batch.dropDuplicates(["topic", "partition", "offset"]), keep=("timestamp",))
-        counters = quality_counters(parsed)
-        hour = parsed.agg(F.min(hour_start(F.col("timestamp")))).first()[0]
-        accepted = self.spark.read.schema(self.fact_schema).parquet(facts_stage).filter(F.col("run") == run_id)
-        rejected = self.spark.read.schema(self.quarantine_schema).parquet(quar_stage).filter(F.col("run") == run_id)
-        row = counters.select(
-            F.lit(run_id).alias("run_id"), F.lit(hour).cast("timestamp").alias("run_hour"),
-            "incoming_records", "null_sales_id", "null_employee_id", "null_region_id", "negative_sales_amount",
-            F.lit(accepted.count()).cast("long").alias("output_records"),
-            F.lit(rejected.count()).cast("long").alias("quarantined_records"),
-            F.lit("success").alias("status"), F.current_timestamp().alias("processed_time"))
-        row.coalesce(1).write.mode("overwrite").parquet(f"{stage}/audit")
+        counters = quality_counters(parsed.withColumn("_hour", hour_start(F.col("timestamp"))),
+                                    extra=[F.min("_hour").alias("run_hour")])
+        runs = F.col("run") == run_id
+        accepted = spark.read.schema(self.fact_schema).parquet(facts_stage).filter(runs).select(
+            F.lit(1).alias("a"), F.lit(0).alias("q"))
+        rejected = spark.read.schema(self.quarantine_schema).parquet(quar_stage).filter(runs).select(
+            F.lit(0).alias("a"), F.lit(1).alias("q"))
+        n_out, n_bad = accepted.unionByName(rejected).agg(
+            F.coalesce(F.sum("a"), F.lit(0)), F.coalesce(F.sum("q"), F.lit(0))).first()  # two counters
+        counters.select(F.lit(run_id).alias("run_id"), "run_hour", "incoming_records", "null_sales_id",
+                        "null_employee_id", "null_region_id", "negative_sales_amount",
+                        F.lit(n_out).cast("long").alias("output_records"),
+                        F.lit(n_bad).cast("long").alias("quarantined_records"),
+                        F.lit("success").alias("status"), F.current_timestamp().alias("processed_time")) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{stage}/audit")
 
     def _apply(self, run_id: str) -> None:
         spark, t = self.spark, self.tables
@@ -261,10 +269,13 @@ class IncrementalCleaner:
             staged = spark.read.schema(schema).parquet(f"{stage}/{part}")
             overwrite_partitions(staged, path, PARTS)
             self._maybe_fail("between_writes")
+            mine = [a for a in rewritten if a.part == part]
+            if not mine:  # the usual case: no earlier copy was displaced
+                continue
             present = {(str(r[0]) if r[0] is not None else None, r[1])
                        for r in staged.select("event_date", "run").distinct().collect()}
-            for a in rewritten:
-                if a.part == part and (a.day, a.run) not in present:
+            for a in mine:
+                if (a.day, a.run) not in present:
                     empty_partition(spark, path, schema, a.day, a.run)
         index = spark.read.schema(index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
