@@ -297,6 +297,213 @@ SELECT employee_id, coalesce(orders, 0) AS orders, CAST(coalesce(revenue, 0) AS
        CASE WHEN coalesce(revenue, 0) <> 0 THEN CAST(coalesce(expenses, 0) AS DOUBLE) / revenue END AS cost_ratio
 FROM s FULL JOIN e USING (employee_id)"""
 
+
+def _date(name: str, path: str, doc: str = "j") -> str:
+    t = f"json_extract_string({doc}, '{path}')"
+    return (f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' AND regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') "
+            f"THEN TRY_CAST({t} AS DATE) END AS {name}")
+
+
+def _image(side: str) -> str:
+    return ", ".join([
+        _str(f"{side}_employee_name", path=f"$.{side}.employee_name"), _str(f"{side}_role", path=f"$.{side}.role"),
+        _str(f"{side}_department", path=f"$.{side}.department"),
+        _int(f"{side}_region_id", "INTEGER", path=f"$.{side}.region_id"),
+        _date(f"{side}_joining_date", f"$.{side}.joining_date"),
+        _int(f"{side}_salary", "BIGINT", path=f"$.{side}.salary")])
+
+
+CHANGES = f"""
+emp_doc AS ({_doc('employee_messages')}),
+emp_flat AS (
+  SELECT "partition", "offset", broker_time, {_str('event_id')}, {_int('employee_id', 'BIGINT')},
+         {_image('before')}, {_image('after')}, {_str('operation')}, {_ts('event_time')}
+  FROM emp_doc WHERE j IS NOT NULL),
+changes AS (
+  SELECT * FROM emp_flat
+  WHERE employee_id IS NOT NULL AND event_time IS NOT NULL AND operation IN ('I', 'U', 'D')
+  QUALIFY row_number() OVER (PARTITION BY employee_id, event_time, operation ORDER BY "offset", "partition") = 1),
+history AS (
+  SELECT sha256(CAST(employee_id AS VARCHAR) || '||' || CAST(event_time AS VARCHAR) || '||' || operation) AS surrogate_key,
+         employee_id, after_employee_name AS employee_name, after_role AS role, after_department AS department,
+         after_region_id AS region_id, after_joining_date AS joining_date, after_salary AS salary,
+         CAST(event_time AS DATE) AS start_date, CAST(next_time AS DATE) AS end_date,
+         next_time IS NULL AS is_curr, coalesce(next_op = 'D', false) AS is_del
+  FROM (SELECT *, lead(event_time) OVER w AS next_time, lead(operation) OVER w AS next_op
+        FROM changes WINDOW w AS (PARTITION BY employee_id ORDER BY event_time, "offset"))
+  WHERE operation IN ('I', 'U')),
+active AS (SELECT * FROM history WHERE is_curr AND NOT is_del)"""
+
+EMPLOYEE_HISTORY_SQL = f"""
+WITH {CHANGES}
+SELECT * FROM history"""
+
+CURRENT_EMPLOYEES_SQL = f"""
+WITH {CHANGES}
+SELECT employee_id, employee_name, role, department, region_id, joining_date, salary FROM active"""
+
+HEADCOUNT_BY_DEPARTMENT_SQL = f"""
+WITH {CHANGES}
+SELECT department, region_id, count(*) AS headcount, CAST(coalesce(sum(salary), 0) AS BIGINT) AS total_salary
+FROM active GROUP BY ALL"""
+
+DISTINCT_EMPLOYEES_SQL = f"""
+WITH {CHANGES}
+SELECT employee_id, count(*) AS versions, bool_or(is_del) AS ever_deleted, bool_or(is_curr AND NOT is_del) AS active,
+       min(start_date) AS first_start
+FROM history GROUP BY ALL"""
+
+EMPLOYEE_SNAPSHOT_ASOF_SQL = f"""
+WITH {CHANGES}
+SELECT employee_id, employee_name, role, department, region_id, joining_date, salary, start_date FROM history
+WHERE start_date <= DATE '2025-12-31' AND (end_date IS NULL OR DATE '2025-12-31' < end_date)"""
+
+PAYROLL_RUN_SQL = f"""
+WITH {CHANGES},
+v AS (SELECT *, CAST(trunc(coalesce(salary, 80000) / 12) AS BIGINT) AS monthly_salary,
+             CASE region_id WHEN 1 THEN 0.85 WHEN 2 THEN 1.15 WHEN 3 THEN 1.20 WHEN 4 THEN 1.10
+                            WHEN 5 THEN 0.90 WHEN 6 THEN 0.80 ELSE 1.0 END::DECIMAL(10, 4) AS rate
+      FROM history WHERE start_date <= DATE '2025-12-30' AND (end_date IS NULL OR DATE '2025-12-30' < end_date))
+SELECT DATE '2025-12-30' AS pay_date, employee_id, region_id, monthly_salary,
+       CAST(trunc(CAST(monthly_salary AS DECIMAL(28, 0)) * rate) AS BIGINT) AS payroll_amount
+FROM v"""
+
+SALARY_BAND_CHECK_SQL = f"""
+WITH {CHANGES},
+b AS (SELECT employee_id, role, salary,
+             CASE WHEN contains(lower(role), 'associate') THEN 50 WHEN contains(lower(role), 'manager') THEN 140
+                  WHEN contains(lower(role), 'senior') THEN 110 WHEN contains(lower(role), 'lead') THEN 110
+                  WHEN contains(lower(role), 'coordinator') THEN 75 WHEN contains(lower(role), 'executive') THEN 70
+                  WHEN contains(lower(role), 'specialist') THEN 80 ELSE 60 END * 1000 AS band_min,
+             CASE WHEN contains(lower(role), 'associate') THEN 80 WHEN contains(lower(role), 'manager') THEN 200
+                  WHEN contains(lower(role), 'senior') THEN 160 WHEN contains(lower(role), 'lead') THEN 160
+                  WHEN contains(lower(role), 'coordinator') THEN 105 WHEN contains(lower(role), 'executive') THEN 110
+                  WHEN contains(lower(role), 'specialist') THEN 120 ELSE 100 END * 1000 AS band_max
+      FROM active)
+SELECT employee_id, role, salary, CAST(band_min AS BIGINT) AS band_min, CAST(band_max AS BIGINT) AS band_max,
+       salary BETWEEN band_min AND band_max AS in_band
+FROM b"""
+
+EMPLOYEE_CHANGE_AUDIT_SQL = f"""
+WITH {CHANGES}
+SELECT employee_id, event_time, event_id,
+       CASE WHEN before_region_id IS DISTINCT FROM after_region_id THEN 'transfer'
+            WHEN before_role IS DISTINCT FROM after_role THEN 'role_change'
+            WHEN before_salary IS DISTINCT FROM after_salary THEN 'raise' ELSE 'no_op' END AS change_type,
+       (before_employee_name IS DISTINCT FROM after_employee_name OR before_department IS DISTINCT FROM after_department
+        OR before_joining_date IS DISTINCT FROM after_joining_date) AS immutable_changed,
+       coalesce(after_salary > 250000, false) AS over_cap,
+       after_salary - before_salary AS salary_change
+FROM changes WHERE operation = 'U'"""
+
+TRANSFER_FLOWS_SQL = f"""
+WITH {CHANGES}
+SELECT before_region_id AS from_region_id, after_region_id AS to_region_id, count(*) AS transfers,
+       count(DISTINCT employee_id) AS employees
+FROM changes WHERE operation = 'U' AND before_region_id IS NOT NULL AND after_region_id IS NOT NULL
+  AND before_region_id <> after_region_id
+GROUP BY ALL"""
+
+MONTHLY_ATTRITION_SQL = f"""
+WITH {CHANGES},
+j AS (SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, after_department AS department FROM changes
+      WHERE operation = 'I'
+      QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY event_time, "offset", "partition") = 1),
+l AS (SELECT CAST(date_trunc('month', event_time) AS DATE) AS month, before_department AS department FROM changes
+      WHERE operation = 'D'),
+u AS (SELECT month, department, 1 AS j, 0 AS l FROM j UNION ALL SELECT month, department, 0, 1 FROM l)
+SELECT month, department, CAST(sum(j) AS BIGINT) AS joiners, CAST(sum(l) AS BIGINT) AS leavers FROM u GROUP BY ALL"""
+
+SALES_BY_DEPARTMENT_ASOF_SQL = f"""
+WITH {SALES_PARSED}, {CHANGES}
+SELECT s.event_date, h.department, count(*) AS orders, CAST(sum(s.sales_amount) AS BIGINT) AS revenue
+FROM sales_valid s LEFT JOIN history h
+  ON s.employee_id = h.employee_id AND h.start_date <= s.event_date AND (h.end_date IS NULL OR s.event_date < h.end_date)
+WHERE s.event_date IS NOT NULL
+GROUP BY ALL"""
+
+TOP_PRODUCTS_BY_REGION_SQL = f"""
+WITH {SALES_PARSED},
+per AS (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start_date, region_id, product_id,
+               CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(sum(sales_amount) AS BIGINT) AS revenue
+        FROM sales_valid WHERE event_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start_date, region_id
+                                   ORDER BY units DESC, revenue DESC, product_id) AS rank FROM per)
+SELECT week_start_date, region_id, CAST(rank AS INTEGER) AS rank, product_id, c.product_name, units, revenue
+FROM r LEFT JOIN product_catalog c USING (product_id) WHERE rank <= 5"""
+
+REGION_REVENUE_SHARE_SQL = f"""
+WITH {SALES_PARSED}, {REGIONS},
+per AS (SELECT event_date, city, CAST(sum(sales_amount) AS BIGINT) AS revenue
+        FROM sales_valid JOIN regions USING (region_id) WHERE event_date IS NOT NULL GROUP BY ALL)
+SELECT event_date, city, revenue, revenue / sum(revenue) OVER (PARTITION BY event_date) AS share FROM per"""
+
+QUARANTINE_REASONS_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+r AS (
+  SELECT 'sales' AS feed, CAST(event_time AS DATE) AS event_date, unnest(list_filter([
+           CASE WHEN sales_id IS NULL THEN 'null_sales_id' END,
+           CASE WHEN employee_id IS NULL THEN 'null_employee_id' END,
+           CASE WHEN region_id IS NULL THEN 'null_region_id' END,
+           CASE WHEN NOT coalesce(sales_amount > 0, false) THEN 'non_positive_amount' END],
+         lambda x: x IS NOT NULL)) AS rule FROM sales_bad
+  UNION ALL
+  SELECT 'expenses', CAST(event_time AS DATE), unnest(list_filter([
+           CASE WHEN expense_id IS NULL THEN 'null_expense_id' END,
+           CASE WHEN region_id IS NULL THEN 'null_region_id' END,
+           CASE WHEN NOT coalesce(expense_amount > 0, false) THEN 'non_positive_amount' END],
+         lambda x: x IS NOT NULL)) FROM exp_bad)
+SELECT feed, event_date, rule, count(*) AS rows FROM r GROUP BY ALL"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+l AS (SELECT 'sales' AS feed, event_time, broker_time FROM sales_parsed WHERE event_time IS NOT NULL
+      UNION ALL SELECT 'expenses', event_time, broker_time FROM exp_parsed WHERE event_time IS NOT NULL),
+s AS (SELECT feed, CAST(event_time AS DATE) AS event_date,
+             epoch_us(broker_time) - epoch_us(event_time) AS lag_us FROM l)
+SELECT feed, event_date, count(*) AS messages,
+       count(*) FILTER (WHERE lag_us > 300000000) AS late_5m,
+       count(*) FILTER (WHERE lag_us > 7200000000) AS late_2h,
+       count(*) FILTER (WHERE lag_us > 43200000000) AS late_12h,
+       CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lateness_seconds
+FROM s GROUP BY ALL"""
+
+DUPLICATE_SALES_REPORT_SQL = f"""
+WITH {SALES_PARSED}
+SELECT sales_id, count(*) AS copies,
+       count(DISTINCT (event_id, employee_id, region_id, product_id, quantity, sales_amount, event_time)) AS variants,
+       count(DISTINCT (event_id, employee_id, region_id, product_id, quantity, sales_amount, event_time)) > 1
+         AS conflicting,
+       min("partition") AS "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       max(sales_amount) - min(sales_amount) AS amount_spread
+FROM sales_parsed WHERE sales_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+EXPENSE_BY_CATEGORY_DAILY_SQL = f"""
+WITH {EXPENSES_PARSED}
+SELECT event_date, region_id,
+       CASE expense_type WHEN 'Bonus' THEN 'Commission' WHEN 'Infra' THEN 'Infrastructure'
+            WHEN 'Support' THEN 'Customer Support' ELSE expense_type END AS category,
+       count(*) AS expenses, CAST(sum(expense_amount) AS BIGINT) AS spend, count(DISTINCT employee_id) AS employees
+FROM exp_valid WHERE event_date IS NOT NULL GROUP BY ALL"""
+
+SEASON_WEIGHTS_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+u AS (SELECT event_date, sales_amount AS r, 0 AS l FROM sales_valid WHERE event_date IS NOT NULL
+      UNION ALL SELECT event_date, 0, CASE WHEN expense_type = 'Logistics' THEN expense_amount ELSE 0 END
+      FROM exp_valid WHERE event_date IS NOT NULL),
+d AS (SELECT event_date, CAST(sum(r) AS BIGINT) AS revenue, CAST(sum(l) AS BIGINT) AS logistics_spend,
+             month(event_date) * 100 + day(event_date) AS md FROM u GROUP BY event_date)
+SELECT event_date,
+  CASE WHEN md BETWEEN 1015 AND 1115 THEN 2.5 WHEN md >= 1226 OR md <= 105 THEN 2.2 WHEN md BETWEEN 123 AND 126 THEN 1.8
+       WHEN md BETWEEN 310 AND 315 THEN 1.6 WHEN md BETWEEN 813 AND 815 THEN 2.0 WHEN md BETWEEN 920 AND 1010 THEN 2.3
+       ELSE 1.0 END::DOUBLE AS demand_weight,
+  CASE WHEN md BETWEEN 1015 AND 1115 THEN 2.2 WHEN md >= 1226 OR md <= 105 THEN 1.9 WHEN md BETWEEN 123 AND 126 THEN 1.0
+       WHEN md BETWEEN 310 AND 315 THEN 1.0 WHEN md BETWEEN 813 AND 815 THEN 1.6 WHEN md BETWEEN 920 AND 1010 THEN 2.0
+       ELSE 1.0 END::DOUBLE AS logistics_weight,
+  revenue, logistics_spend
+FROM d"""
+
+
 ORACLES = {
     "clean_sales": CLEAN_SALES_SQL,
     "quarantine_sales": QUARANTINE_SALES_SQL,
@@ -319,4 +526,22 @@ ORACLES = {
     "feed_volume_hourly": FEED_VOLUME_HOURLY_SQL,
     "orphan_region_facts": ORPHAN_REGION_FACTS_SQL,
     "employee_cost_vs_revenue": EMPLOYEE_COST_VS_REVENUE_SQL,
+    "employee_history": EMPLOYEE_HISTORY_SQL,
+    "current_employees": CURRENT_EMPLOYEES_SQL,
+    "headcount_by_department": HEADCOUNT_BY_DEPARTMENT_SQL,
+    "distinct_employees": DISTINCT_EMPLOYEES_SQL,
+    "employee_snapshot_asof": EMPLOYEE_SNAPSHOT_ASOF_SQL,
+    "payroll_run": PAYROLL_RUN_SQL,
+    "salary_band_check": SALARY_BAND_CHECK_SQL,
+    "employee_change_audit": EMPLOYEE_CHANGE_AUDIT_SQL,
+    "transfer_flows": TRANSFER_FLOWS_SQL,
+    "monthly_attrition": MONTHLY_ATTRITION_SQL,
+    "sales_by_department_asof": SALES_BY_DEPARTMENT_ASOF_SQL,
+    "top_products_by_region": TOP_PRODUCTS_BY_REGION_SQL,
+    "region_revenue_share": REGION_REVENUE_SHARE_SQL,
+    "quarantine_reasons": QUARANTINE_REASONS_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "duplicate_sales_report": DUPLICATE_SALES_REPORT_SQL,
+    "expense_by_category_daily": EXPENSE_BY_CATEGORY_DAILY_SQL,
+    "season_weights": SEASON_WEIGHTS_SQL,
 }

@@ -2,7 +2,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from ledgerline.plans import cleaning, feeds, reports, summaries
+from ledgerline.plans import cleaning, employees, feeds, reports, summaries
 from ledgerline.plans.duckdb_sql import ORACLES
 
 QUERIES = {
@@ -17,6 +17,24 @@ QUERIES = {
     "week_of_month": reports.week_of_month_report, "offset_gaps": feeds.offset_gaps,
     "feed_volume_hourly": feeds.feed_volume_hourly, "orphan_region_facts": reports.orphan_region_facts,
     "employee_cost_vs_revenue": reports.employee_cost_vs_revenue,
+    "employee_history": employees.employee_history,
+    "current_employees": employees.current_employees,
+    "headcount_by_department": employees.headcount_by_department,
+    "distinct_employees": employees.distinct_employees,
+    "employee_snapshot_asof": employees.employee_snapshot_asof,
+    "payroll_run": employees.payroll_run,
+    "salary_band_check": employees.salary_band_check,
+    "employee_change_audit": employees.employee_change_audit,
+    "transfer_flows": employees.transfer_flows,
+    "monthly_attrition": employees.monthly_attrition,
+    "sales_by_department_asof": employees.sales_by_department_asof,
+    "top_products_by_region": reports.top_products_by_region,
+    "region_revenue_share": reports.region_revenue_share,
+    "quarantine_reasons": cleaning.quarantine_reasons,
+    "late_arrival_report": feeds.late_arrival_report,
+    "duplicate_sales_report": feeds.duplicate_sales_report,
+    "expense_by_category_daily": reports.expense_by_category_daily,
+    "season_weights": reports.season_weights,
 }
 TABLES = ["sales_messages", "expense_messages", "employee_messages", "region_messages", "product_catalog"]
 
@@ -28,7 +46,7 @@ def _norm(df: pd.DataFrame):
         if str(s.dtype).startswith("datetime64"):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            df[c] = s.astype("datetime64[us]").astype(str)
+            df[c] = s.astype("datetime64[us]").map(lambda v: None if v is None or v != v or str(v) == "NaT" else str(v).removesuffix(" 00:00:00"))
         elif str(s.dtype).startswith("float"):
             df[c] = s.round(9)
         elif s.dtype == object:
