@@ -504,6 +504,175 @@ SELECT event_date,
 FROM d"""
 
 
+
+def _run_watermarks(rows: str, delay: str) -> str:
+    """CTEs ``runs``/``wm``: each run's watermark (max event time of earlier runs minus the delay)."""
+    return f"""
+runs AS (SELECT run, max(event_time) AS m FROM {rows} GROUP BY run),
+wm AS (SELECT run, max(m) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL {delay} AS watermark FROM runs)"""
+
+
+HOURLY_SALES_BY_RUN_SQL = f"""
+WITH {SALES_PARSED}, {REGIONS},
+s AS (SELECT *, date_trunc('hour', broker_time) AS run FROM sales_valid WHERE event_time IS NOT NULL),
+{_run_watermarks('s', '2 HOURS')},
+c AS (SELECT s.* FROM s JOIN wm USING (run) WHERE watermark IS NULL OR event_time >= watermark),
+agg AS (SELECT date_trunc('hour', event_time) AS window_start, region_id, count(*) AS total_orders,
+               CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_units_sold,
+               CAST(sum(sales_amount) AS BIGINT) AS total_revenue, avg(quantity) AS avg_uts_per_order
+        FROM c GROUP BY ALL)
+SELECT CAST(window_start AS DATE) AS date, window_start, window_start + INTERVAL 1 HOUR AS window_end, city,
+       total_orders, total_units_sold, total_revenue, total_revenue / total_orders AS aov, avg_uts_per_order
+FROM agg JOIN regions USING (region_id)
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM s) - INTERVAL 2 HOURS"""
+
+LATE_SALES_EXCLUDED_SQL = f"""
+WITH {SALES_PARSED},
+s AS (SELECT *, date_trunc('hour', broker_time) AS run FROM sales_valid WHERE event_time IS NOT NULL),
+{_run_watermarks('s', '2 HOURS')}
+SELECT sales_id, region_id, sales_amount, event_time, run AS run_hour, watermark,
+       CAST(floor((epoch_us(watermark) - epoch_us(event_time)) / 1000000) AS BIGINT) AS behind_seconds
+FROM s JOIN wm USING (run) WHERE event_time < watermark"""
+
+HOURLY_EXPENSE_BY_RUN_SQL = f"""
+WITH {EXPENSES_PARSED}, {REGIONS},
+e AS (SELECT *, date_trunc('hour', broker_time) AS run FROM exp_valid WHERE event_time IS NOT NULL),
+{_run_watermarks('e', '2 HOURS')},
+c AS (SELECT e.* FROM e JOIN wm USING (run) WHERE watermark IS NULL OR event_time >= watermark),
+agg AS (SELECT date_trunc('hour', event_time) AS window_start, region_id, count(*) AS total_expenses,
+               CAST(sum(expense_amount) AS BIGINT) AS total_spend FROM c GROUP BY ALL)
+SELECT CAST(window_start AS DATE) AS date, window_start, window_start + INTERVAL 1 HOUR AS window_end, city,
+       total_expenses, total_spend, total_spend / total_expenses AS avg_expense_per_event
+FROM agg JOIN regions USING (region_id)
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(event_time) FROM e) - INTERVAL 2 HOURS"""
+
+
+def _profit_by_run(unit: str, delay: str) -> str:
+    return f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED}, {REGIONS},
+l AS (SELECT region_id, event_time, date_trunc('hour', broker_time) AS run, sales_amount AS rev, 0 AS exp
+      FROM sales_valid WHERE event_time IS NOT NULL
+      UNION ALL
+      SELECT region_id, event_time, date_trunc('hour', broker_time), 0, expense_amount
+      FROM exp_valid WHERE event_time IS NOT NULL),
+{_run_watermarks('l', delay)},
+c AS (SELECT l.*, date_trunc('{unit}', event_time) AS window_start FROM l JOIN wm USING (run)
+      WHERE watermark IS NULL OR date_trunc('{unit}', event_time) + INTERVAL 1 {unit} > watermark),
+agg AS (SELECT window_start, region_id, CAST(sum(rev) AS BIGINT) AS total_revenue,
+               CAST(sum(exp) AS BIGINT) AS total_expenses FROM c GROUP BY ALL)
+SELECT CAST(window_start AS DATE) AS date, window_start, window_start + INTERVAL 1 {unit} AS window_end, city,
+       total_revenue, total_expenses, total_revenue - total_expenses AS profit,
+       {_margin('total_revenue', 'total_revenue - total_expenses')} AS profit_margin
+FROM agg JOIN regions USING (region_id)
+WHERE window_start + INTERVAL 1 {unit} <= (SELECT max(event_time) FROM l) - INTERVAL {delay}"""
+
+
+HOURLY_PROFIT_BY_RUN_SQL = _profit_by_run("hour", "2 hours")
+DAILY_PROFIT_BY_RUN_SQL = _profit_by_run("day", "12 hours")
+
+SALES_BATCH_AUDIT_SQL = f"""
+WITH {SALES_PARSED},
+inc AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS incoming_records,
+               count(*) FILTER (WHERE sales_id IS NULL) AS null_sales_id,
+               count(*) FILTER (WHERE employee_id IS NULL) AS null_employee_id,
+               count(*) FILTER (WHERE region_id IS NULL) AS null_region_id,
+               count(*) FILTER (WHERE sales_amount < 0) AS negative_sales_amount
+        FROM sales_parsed GROUP BY ALL),
+o AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS output_records FROM sales_valid GROUP BY ALL),
+q AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS quarantined_records FROM sales_bad GROUP BY ALL)
+SELECT run_hour, incoming_records, null_sales_id, null_employee_id, null_region_id, negative_sales_amount,
+       coalesce(output_records, 0) AS output_records, coalesce(quarantined_records, 0) AS quarantined_records,
+       'success' AS status
+FROM inc LEFT JOIN o USING (run_hour) LEFT JOIN q USING (run_hour)"""
+
+EXPENSE_BATCH_AUDIT_SQL = f"""
+WITH {EXPENSES_PARSED},
+inc AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS incoming_records,
+               count(*) FILTER (WHERE expense_id IS NULL) AS null_expense_id,
+               count(*) FILTER (WHERE region_id IS NULL) AS null_region_id,
+               count(*) FILTER (WHERE expense_amount IS NULL) AS null_expense_amount,
+               count(*) FILTER (WHERE expense_amount < 0) AS negative_expense_amount
+        FROM exp_parsed GROUP BY ALL),
+o AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS output_records FROM exp_valid GROUP BY ALL),
+q AS (SELECT date_trunc('hour', broker_time) AS run_hour, count(*) AS quarantined_records FROM exp_bad GROUP BY ALL)
+SELECT run_hour, incoming_records, null_expense_id, null_region_id, null_expense_amount, negative_expense_amount,
+       coalesce(output_records, 0) AS output_records, coalesce(quarantined_records, 0) AS quarantined_records,
+       'success' AS status
+FROM inc LEFT JOIN o USING (run_hour) LEFT JOIN q USING (run_hour)"""
+
+
+def _week_profit(start: str, end: str, start_expr: str) -> str:
+    return f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED}, {REGIONS},
+l AS (SELECT region_id, event_date, sales_amount AS rev, 0 AS exp FROM sales_valid
+      UNION ALL SELECT region_id, event_date, 0, expense_amount FROM exp_valid),
+agg AS (SELECT region_id, CAST(sum(rev) AS BIGINT) AS total_revenue, CAST(sum(exp) AS BIGINT) AS total_expenses
+        FROM l WHERE event_date BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY ALL)
+SELECT {start_expr} AS week_start_date, city, total_revenue, total_expenses, total_revenue - total_expenses AS profit,
+       {_margin('total_revenue', 'total_revenue - total_expenses')} AS profit_margin
+FROM agg JOIN regions USING (region_id)"""
+
+
+# As of 2026-01-14 (a Wednesday): its week starts 2026-01-12, the week before on 2026-01-05.
+WEEK_TO_DATE_PROFIT_SQL = _week_profit("2026-01-12", "2026-01-14", "TIMESTAMP '2026-01-12 00:00:00'")
+PREVIOUS_WEEK_PROFIT_SQL = _week_profit("2026-01-05", "2026-01-11", "DATE '2026-01-05'")
+
+TRADING_CALENDAR_FLAGS_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+u AS (SELECT date_trunc('hour', event_time) AS h, 1 AS o, 0 AS e FROM sales_valid WHERE event_time IS NOT NULL
+      UNION ALL SELECT date_trunc('hour', event_time), 0, 1 FROM exp_valid WHERE event_time IS NOT NULL),
+a AS (SELECT h, CAST(sum(o) AS BIGINT) AS orders, CAST(sum(e) AS BIGINT) AS expenses FROM u GROUP BY h),
+f AS (SELECT *, hour(h) BETWEEN 9 AND 17 AS is_daytime, isodow(h) >= 6 AS is_weekend,
+             day(h) BETWEEN 1 AND 5 AS is_salary_period, day(h) = 30 AS is_payroll_day,
+             CASE WHEN hour(h) BETWEEN 10 AND 15 THEN 1.0 WHEN hour(h) IN (9, 16, 17) THEN 0.8
+                  WHEN hour(h) BETWEEN 18 AND 21 THEN 0.9 ELSE 0.2 END::DOUBLE AS hour_weight FROM a)
+SELECT h AS hour_start, is_daytime, is_weekend, is_salary_period, is_payroll_day, hour_weight,
+       hour_weight * CASE WHEN is_weekend THEN 1.3 ELSE 1.0 END * CASE WHEN is_salary_period THEN 1.4 ELSE 1.0 END
+         AS sales_weight,
+       CASE WHEN is_daytime THEN 1.0 ELSE 0.5 END * CASE WHEN is_weekend THEN 0.9 ELSE 1.0 END AS expense_weight,
+       orders, expenses
+FROM f"""
+
+PAYROLL_VS_BOOKED_SALARY_SQL = f"""
+WITH {EXPENSES_PARSED}, {CHANGES},
+sal AS (SELECT * FROM exp_valid WHERE expense_type = 'Salary'),
+days AS (SELECT DISTINCT event_date AS pay_date FROM sal WHERE event_date IS NOT NULL),
+due AS (SELECT d.pay_date, h.employee_id,
+               CAST(trunc(CAST(CAST(trunc(coalesce(h.salary, 80000) / 12) AS BIGINT) AS DECIMAL(28, 0))
+                    * CASE h.region_id WHEN 1 THEN 0.85 WHEN 2 THEN 1.15 WHEN 3 THEN 1.20 WHEN 4 THEN 1.10
+                                       WHEN 5 THEN 0.90 WHEN 6 THEN 0.80 ELSE 1.0 END::DECIMAL(10, 4)) AS BIGINT)
+                 AS expected_amount
+        FROM days d JOIN history h ON h.start_date <= d.pay_date AND (h.end_date IS NULL OR d.pay_date < h.end_date)),
+booked AS (SELECT event_date AS pay_date, employee_id, CAST(sum(expense_amount) AS BIGINT) AS booked_amount,
+                  count(*) AS lines FROM sal GROUP BY ALL)
+SELECT coalesce(d.pay_date, b.pay_date) AS pay_date, coalesce(d.employee_id, b.employee_id) AS employee_id,
+       expected_amount, booked_amount, coalesce(lines, 0) AS lines,
+       coalesce(booked_amount, 0) - coalesce(expected_amount, 0) AS difference
+FROM due d FULL JOIN booked b ON d.pay_date = b.pay_date AND d.employee_id IS NOT DISTINCT FROM b.employee_id"""
+
+EMPLOYEE_HISTORY_BY_RUN_SQL = f"""
+WITH {CHANGES},
+c AS (SELECT *, date_trunc('hour', broker_time) AS batch FROM changes),
+b0 AS (SELECT min(batch) AS b FROM c WHERE operation = 'I'),
+boot AS (SELECT c.* FROM c, b0 WHERE c.batch = b0.b AND c.operation = 'I'
+         QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY event_time, "offset", "partition") = 1),
+later AS (SELECT c.* FROM c, b0 WHERE c.batch > b0.b
+          QUALIFY row_number() OVER (PARTITION BY employee_id, batch
+                                     ORDER BY event_time DESC, "offset" DESC, "partition" DESC) = 1),
+eff AS (SELECT * FROM boot UNION ALL SELECT * FROM later),
+nxt AS (SELECT *, first_value(CASE WHEN operation IN ('U', 'D') THEN {{'t': event_time, 'op': operation}} END
+                              IGNORE NULLS) OVER (PARTITION BY employee_id ORDER BY batch
+                                                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS e
+        FROM eff)
+SELECT sha256(CAST(employee_id AS VARCHAR) || '||' || CAST(event_time AS VARCHAR) || '||' || operation) AS surrogate_key,
+       employee_id, after_employee_name AS employee_name, after_role AS role, after_department AS department,
+       after_region_id AS region_id, after_joining_date AS joining_date, after_salary AS salary,
+       CAST(event_time AS DATE) AS start_date, CAST(e.t AS DATE) AS end_date, e IS NULL AS is_curr,
+       coalesce(e.op = 'D', false) AS is_del
+FROM nxt WHERE operation IN ('I', 'U')"""
+
+
 ORACLES = {
     "clean_sales": CLEAN_SALES_SQL,
     "quarantine_sales": QUARANTINE_SALES_SQL,
@@ -544,4 +713,16 @@ ORACLES = {
     "duplicate_sales_report": DUPLICATE_SALES_REPORT_SQL,
     "expense_by_category_daily": EXPENSE_BY_CATEGORY_DAILY_SQL,
     "season_weights": SEASON_WEIGHTS_SQL,
+    "hourly_sales_by_run": HOURLY_SALES_BY_RUN_SQL,
+    "late_sales_excluded": LATE_SALES_EXCLUDED_SQL,
+    "hourly_expense_by_run": HOURLY_EXPENSE_BY_RUN_SQL,
+    "hourly_profit_by_run": HOURLY_PROFIT_BY_RUN_SQL,
+    "daily_profit_by_run": DAILY_PROFIT_BY_RUN_SQL,
+    "sales_batch_audit": SALES_BATCH_AUDIT_SQL,
+    "expense_batch_audit": EXPENSE_BATCH_AUDIT_SQL,
+    "week_to_date_profit": WEEK_TO_DATE_PROFIT_SQL,
+    "previous_week_profit": PREVIOUS_WEEK_PROFIT_SQL,
+    "trading_calendar_flags": TRADING_CALENDAR_FLAGS_SQL,
+    "payroll_vs_booked_salary": PAYROLL_VS_BOOKED_SALARY_SQL,
+    "employee_history_by_run": EMPLOYEE_HISTORY_BY_RUN_SQL,
 }
