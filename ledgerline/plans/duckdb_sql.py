@@ -317,7 +317,7 @@ CHANGES = f"""
 emp_doc AS ({_doc('employee_messages')}),
 emp_flat AS (
   SELECT "partition", "offset", broker_time, {_str('event_id')}, {_int('employee_id', 'BIGINT')},
-         {_image('before')}, {_image('after')}, {_str('operation')}, {_ts('event_time')}
+         {_image('before')}, {_image('after')}, {_str('operation')}, {_ts('event_time')}, j AS emp_flat_j
   FROM emp_doc WHERE j IS NOT NULL),
 changes AS (
   SELECT * FROM emp_flat
@@ -673,6 +673,50 @@ SELECT sha256(CAST(employee_id AS VARCHAR) || '||' || CAST(event_time AS VARCHAR
 FROM nxt WHERE operation IN ('I', 'U')"""
 
 
+
+def _all_docs(table: str) -> str:
+    """Every message (replays kept), with the payload when it is one JSON object."""
+    return f"""
+    SELECT * EXCLUDE (t), CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+    FROM (SELECT *, try(decode(value)) AS t, "timestamp" AT TIME ZONE 'UTC' AS broker_time FROM {table})"""
+
+
+PARSE_SALES_FEED_SQL = f"""
+WITH d AS ({_all_docs('sales_messages')})
+SELECT {_str('event_id')}, {_int('sales_id', 'BIGINT')}, {_int('employee_id', 'BIGINT')},
+       {_int('region_id', 'INTEGER')}, {_int('product_id', 'INTEGER')}, {_int('quantity', 'INTEGER')},
+       {_int('sales_amount', 'BIGINT')}, {_ts('event_time')}, {_ts('ingestion_time')},
+       "partition", "offset", broker_time AS "timestamp"
+FROM d"""
+
+PARSE_EXPENSE_FEED_SQL = f"""
+WITH d AS ({_all_docs('expense_messages')})
+SELECT {_int('expense_id', 'BIGINT')}, {_int('employee_id', 'BIGINT')}, {_int('region_id', 'INTEGER')},
+       {_str('expense_type')}, {_int('expense_amount', 'BIGINT')}, {_ts('event_time')}, {_ts('ingestion_time')},
+       "partition", "offset", broker_time AS "timestamp"
+FROM d"""
+
+FLATTEN_EMPLOYEE_CHANGES_SQL = f"""
+WITH {CHANGES}
+SELECT event_id, employee_id, before_employee_name, before_role, before_department, before_region_id,
+       before_joining_date, before_salary, after_employee_name, after_role, after_department, after_region_id,
+       after_joining_date, after_salary, operation, event_time, "offset"
+FROM emp_flat
+WHERE len(list_intersect(json_keys(emp_flat_j), ['event_id', 'employee_id', 'before', 'after', 'operation',
+                                                'event_time', 'ingestion_time'])) > 0"""
+
+HOURLY_DAILY_RECONCILIATION_SQL = f"""
+WITH hourly AS ({HOURLY_PROFIT_SUMMARY_SQL}),
+daily AS ({DAILY_PROFIT_SUMMARY_SQL}),
+h AS (SELECT date, city, count(*) AS hourly_windows, CAST(sum(total_revenue) AS BIGINT) AS hourly_revenue,
+             CAST(sum(total_expenses) AS BIGINT) AS hourly_expenses FROM hourly GROUP BY ALL)
+SELECT d.date, d.city, coalesce(hourly_windows, 0) AS hourly_windows, coalesce(hourly_revenue, 0) AS hourly_revenue,
+       d.total_revenue AS daily_revenue, coalesce(hourly_expenses, 0) AS hourly_expenses,
+       d.total_expenses AS daily_expenses,
+       coalesce(hourly_revenue, 0) = d.total_revenue AND coalesce(hourly_expenses, 0) = d.total_expenses AS matches
+FROM daily d LEFT JOIN h USING (date, city)"""
+
+
 ORACLES = {
     "clean_sales": CLEAN_SALES_SQL,
     "quarantine_sales": QUARANTINE_SALES_SQL,
@@ -725,4 +769,8 @@ ORACLES = {
     "trading_calendar_flags": TRADING_CALENDAR_FLAGS_SQL,
     "payroll_vs_booked_salary": PAYROLL_VS_BOOKED_SALARY_SQL,
     "employee_history_by_run": EMPLOYEE_HISTORY_BY_RUN_SQL,
+    "parse_sales_feed": PARSE_SALES_FEED_SQL,
+    "parse_expense_feed": PARSE_EXPENSE_FEED_SQL,
+    "flatten_employee_changes": FLATTEN_EMPLOYEE_CHANGES_SQL,
+    "hourly_daily_reconciliation": HOURLY_DAILY_RECONCILIATION_SQL,
 }
