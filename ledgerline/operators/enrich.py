@@ -1,8 +1,10 @@
 """Joins with lookup tables.
 
-A lookup is broadcast only after its row count has been checked against a limit;
-beyond the limit the join is left to Spark's planner (sort-merge, which AQE can
-still turn into a broadcast or split on skew at run time).
+A lookup read from a small table is broadcast only after its row count has been
+checked against a limit; beyond the limit the join is left to Spark's planner
+(sort-merge, which AQE can still turn into a broadcast or split on skew at run time).
+Lookups derived from the facts themselves are not counted up front (that would run
+their whole plan twice); their joins rely on AQE's runtime size check instead.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.enrich import join_lookup
 
 
 def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:
@@ -33,8 +32,13 @@ def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_t
 
 
 def with_run_watermark(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:
-    """Attach each row's run watermark."""
-    return join_lookup(rows, run_watermarks(rows, run_col, delay, ts), run_col, "left")
+    """Attach each row's run watermark.
+
+    The per-run table comes out of a shuffle, so adaptive execution measures its real
+    size and broadcasts it when small (one row per hour of data); counting it up front
+    would run the whole upstream plan twice.
+    """
+    return rows.join(run_watermarks(rows, run_col, delay, ts), run_col, "left")
 
 
 def behind_watermark(ts: str = "event_time"):
