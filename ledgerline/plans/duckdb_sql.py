@@ -717,6 +717,16 @@ SELECT d.date, d.city, coalesce(hourly_windows, 0) AS hourly_windows, coalesce(h
 FROM daily d LEFT JOIN h USING (date, city)"""
 
 
+PRODUCT_DAILY_VELOCITY_SQL = f"""
+WITH {SALES_PARSED},
+per AS (SELECT product_id, event_date, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) AS orders
+        FROM sales_valid WHERE event_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+SELECT product_id, event_date, units, orders,
+       sum(units) OVER (PARTITION BY product_id ORDER BY event_date
+                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS trailing_avg_units
+FROM per"""
+
+
 ORACLES = {
     "clean_sales": CLEAN_SALES_SQL,
     "quarantine_sales": QUARANTINE_SALES_SQL,
@@ -773,4 +783,5 @@ ORACLES = {
     "parse_expense_feed": PARSE_EXPENSE_FEED_SQL,
     "flatten_employee_changes": FLATTEN_EMPLOYEE_CHANGES_SQL,
     "hourly_daily_reconciliation": HOURLY_DAILY_RECONCILIATION_SQL,
+    "product_daily_velocity": PRODUCT_DAILY_VELOCITY_SQL,
 }

@@ -197,3 +197,20 @@ def week_of_month_report(spark: SparkSession, root: str) -> DataFrame:
     d = F.col("event_date")
     return dates.select("event_date", day_name(d).alias("day"), week_of_month(d).alias("week_of_month"),
                         week_of_month_legacy(d).alias("week_of_month_legacy"))
+
+
+def product_daily_velocity(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Units sold per product and day, with the average over the trailing ``days`` calendar
+    days (days without sales count as zero), to spot products that stop selling.
+
+    Sales are rolled up per product and day first; the trailing window then runs per
+    product over at most one row per day.
+    """
+    per = (_dated_sales(spark, root).filter(F.col("product_id").isNotNull())
+           .groupBy("product_id", "event_date")
+           .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+                F.count(F.lit(1)).alias("orders")))
+    day_no = F.unix_date(F.col("event_date"))
+    trailing = Window.partitionBy("product_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
+    return per.select("product_id", "event_date", "units", "orders",
+                      (F.sum("units").over(trailing) / F.lit(float(days))).alias("trailing_avg_units"))

@@ -51,6 +51,7 @@ QUERIES = {
     "parse_expense_feed": feeds.parse_expense_feed,
     "flatten_employee_changes": employees.flatten_employee_changes,
     "hourly_daily_reconciliation": summaries.hourly_daily_reconciliation,
+    "product_daily_velocity": reports.product_daily_velocity,
 }
 TABLES = ["sales_messages", "expense_messages", "employee_messages", "region_messages", "product_catalog"]
 
