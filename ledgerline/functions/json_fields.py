@@ -47,10 +47,6 @@ def json_status(text: Column) -> Column:
             .when(wrapped.isNull() | ~single | ~is_object, F.lit("bad_json")))
 
 
-def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
-
-
 def node(doc: Column, *names: str) -> Column:
     """Sub-document at a chain of field names (null when absent)."""
     path = "$" + "".join("['" + n.replace("'", "\\'") + "']" for n in names)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.calendar import week_start
 from ledgerline.functions.money import profit, profit_margin
 from ledgerline.operators.enrich import join_lookup
 
@@ -107,6 +106,3 @@ def with_city(df: DataFrame, regions: DataFrame) -> DataFrame:
     """Inner join to the region lookup: swaps region_id for city; unknown regions drop."""
     return join_lookup(df, regions.select("region_id", "city"), "region_id", "inner")
 
-
-def week_start_of(date_col: str = "event_date") -> Column:
-    return week_start(F.col(date_col))

@@ -74,3 +74,23 @@ def test_region_dimension_latest_wins(spark, small):
     rows = cleaning.region_dimension(spark, small).collect()
     assert len(rows) == len({r.region_id for r in rows})
     assert all(r.region_id is not None for r in rows)
+
+
+def test_publish_round_trip(spark, small, tmp_path):
+    from ledgerline.sinks.publish import SALES_MESSAGE_FIELDS, to_keyed_json, write_topic_folder
+    facts = cleaning.sales_facts(spark, small).select(*SALES_MESSAGE_FIELDS)
+    path = str(tmp_path / "topic")
+    for _ in range(2):  # a re-run publishes each sale once
+        write_topic_folder(to_keyed_json(facts), path)
+    back = spark.read.parquet(path)
+    assert back.count() == facts.count()
+    schema = ("sales_id bigint, employee_id bigint, region_id int, product_id int, quantity int, "
+              "sales_amount bigint, event_time timestamp")
+    decoded = back.select(F.col("key").cast("string").alias("key"),
+                          F.from_json(F.col("value").cast("string"), schema).alias("v")).select("key", "v.*")
+    assert decoded.filter(F.col("key") != F.col("sales_id").cast("string")).count() == 0
+    assert decoded.drop("key").exceptAll(facts).count() == 0 and facts.exceptAll(decoded.drop("key")).count() == 0
+    text = back.select(F.col("value").cast("string").alias("v"))
+    assert text.filter(~F.col("v").rlike(r'"event_time":"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}"')).count() == 0
+    nulls = facts.filter(F.col("product_id").isNull()).count()
+    assert nulls > 0 and text.filter(F.col("v").contains('"product_id":null')).count() == nulls
