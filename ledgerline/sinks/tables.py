@@ -53,14 +53,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite(df: DataFrame, path: str, partition_by=()) -> None:
-    """Replace the whole table."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def marked(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> bool:
     return stage in marks_of(spark, markers_path, run_id)
 

@@ -28,7 +28,7 @@ from ledgerline.operators.enrich import join_lookup
 from ledgerline.operators.parse import flatten_changes
 from ledgerline.operators.rollups import ledger
 from ledgerline.plans.cleaning import region_dimension_from
-from ledgerline.sinks.tables import overwrite, versioned_replace
+from ledgerline.sinks.tables import read_current, versioned_replace
 from ledgerline.streaming.cleaning import DEFAULT_BUCKET_BITS, accepted_schema, read_facts, start_cleaning
 from ledgerline.streaming.control import await_all
 from ledgerline.streaming.history import CHANGE_SCHEMA, start_upkeep
@@ -55,7 +55,7 @@ class RefreshPipeline:
         raw = land_feeds(spark, self.sources, self.path("raw"), self.path("_checkpoints", "raw"), self.timeout_s)
 
         regions = region_dimension_from(as_messages(read_raw(spark, raw["regions"])))
-        overwrite(regions, self.path("dims", "regions"))
+        versioned_replace(regions.coalesce(1), self.path("dims", "regions"))
 
         cleaning = [start_cleaning(spark, as_messages(stream_raw(spark, raw[f])), f, self.path("clean", f),
                                    self._chk(f"clean_{f}"), self.bucket_bits) for f in ("sales", "expenses")]
@@ -70,7 +70,7 @@ class RefreshPipeline:
                                 self.dimension_buckets)],
                   self.timeout_s)
 
-        region_lookup = spark.read.parquet(self.path("dims", "regions"))
+        region_lookup = read_current(spark, self.path("dims", "regions"), regions.schema)
         sales = spark.readStream.schema(accepted_schema(spark, "sales")).parquet(self.path("clean", "sales", "accepted"))
         expenses = spark.readStream.schema(accepted_schema(spark, "expenses")).parquet(
             self.path("clean", "expenses", "accepted"))
@@ -86,7 +86,7 @@ class RefreshPipeline:
         self.week_to_date(region_lookup, as_of)
         tables = {f"raw_{k}": v for k, v in raw.items()}
         tables.update({
-            "regions": self.path("dims", "regions"), "sales_facts": self.path("clean", "sales", "facts"),
+            "sales_facts": self.path("clean", "sales", "facts"),
             "expense_facts": self.path("clean", "expenses", "facts"), "changes": self.path("changes"),
             "employees": self.path("dims", "employees", "dimension"),
             **{name: self.path("gold", name) for name in SUMMARIES},
