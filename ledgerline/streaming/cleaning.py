@@ -135,23 +135,23 @@ def table_schema(spark: SparkSession, feed: str, kind: str) -> T.StructType:
     return T.StructType(df.schema.fields + [T.StructField("run", T.StringType())])
 
 
-def _pairs_filter(pairs):
-    """Rows in any of the given (event_date, run) partitions; the IN lists prune the scan."""
+def _partition_dir(day) -> str:
+    return str(day) if day is not None else "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, pairs) -> DataFrame:
+    """Rows of the given (event_date, run) partitions only, read from their own folders so
+    the table's other partitions are not even listed."""
     if not pairs:
-        return F.lit(False)
-    dates = sorted({d for d, _ in pairs if d is not None})
-    runs = sorted({r for _, r in pairs})
-    cond = F.col("run").isin(runs) & (F.col("event_date").isin(dates) if dates else F.lit(False))
-    if any(d is None for d, _ in pairs):
-        cond = cond | (F.col("run").isin(runs) & F.col("event_date").isNull())
-    return cond
+        return spark.createDataFrame([], schema)
+    folders = sorted({f"{path}/event_date={_partition_dir(d)}/run={r}" for d, r in pairs})
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def empty_partition(spark: SparkSession, path: str, schema: T.StructType, day, run: str) -> None:
     """Overwrite one (event_date, run) partition with an empty file."""
-    name = str(day) if day is not None else "__HIVE_DEFAULT_PARTITION__"
     cols = T.StructType([f for f in schema.fields if f.name not in PARTS])
-    spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{path}/event_date={name}/run={run}")
+    spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{path}/event_date={_partition_dir(day)}/run={run}")
 
 
 class IncrementalCleaner:
@@ -220,9 +220,8 @@ class IncrementalCleaner:
         fact_parts = [(r.event_date, r.run) for r in moved if r.valid]
         quar_parts = [(r.event_date, r.run) for r in moved if not r.valid]
         gone = displaced.select(key)
-        facts_left = (read_or_empty(spark, t.facts, self.fact_schema).filter(_pairs_filter(fact_parts))
-                      .join(gone, key, "left_anti"))
-        quar_old = read_or_empty(spark, t.quarantine, self.quarantine_schema).filter(_pairs_filter(quar_parts))
+        facts_left = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_anti")
+        quar_old = read_partitions(spark, t.quarantine, self.quarantine_schema, quar_parts)
         quar_left = quar_old.filter(F.col(key).isNull()).unionByName(
             quar_old.filter(F.col(key).isNotNull()).join(gone, key, "left_anti"))
 

@@ -88,3 +88,32 @@ def test_refresh_end_to_end(spark, small):
     # a second call finds no new messages and publishes nothing twice
     RefreshPipeline(spark, sources, work, bucket_bits=8, dimension_buckets=4).run()
     assert spark.read.parquet(tables["hourly_profit"]).count() == hourly.count()
+
+
+def test_corrections_in_later_runs_replace_earlier_copies(spark):
+    import datetime as dt
+    from helpers import messages, sale
+    from ledgerline.streaming.cleaning import IncrementalCleaner
+    # Made-up runs: sale 1 is corrected to a later day, sale 2 is later refunded, sale 3 is replayed.
+    runs = [[sale(1, amount=100, event_time="2025-12-01 10:00:00"), sale(2, amount=200, event_time="2025-12-01 11:00:00"),
+             sale(3, amount=300, event_time="2025-12-01 12:00:00")],
+            [sale(1, amount=110, event_time="2025-12-02 09:00:00"), sale(3, amount=300, event_time="2025-12-01 12:00:00")],
+            [sale(2, amount=-200, event_time="2025-12-01 11:30:00")]]
+    work = _work("corrections")
+    handler = IncrementalCleaner(spark, "sales", work, bucket_bits=1)
+    offset, every = 0, []
+    for i, run in enumerate(runs):
+        batch = messages(spark, run, start=dt.datetime(2025, 12, 3, i))
+        batch = batch.withColumn("offset", F.col("offset") + offset)
+        offset += len(run)
+        every.append(batch)
+        handler(batch, i)
+        handler(batch, i)  # a replayed run writes nothing twice
+    got = read_facts(spark, work).drop("processed_time")
+    assert sorted((r.sales_id, r.sales_amount, str(r.event_date)) for r in got.collect()) == \
+        [(1, 110, "2025-12-02"), (3, 300, "2025-12-01")]
+    bad = read_quarantine(spark, work).collect()
+    assert [(r.sales_id, r.sales_amount, list(r.failed_rules)) for r in bad] == [(2, -200, ["non_positive_amount"])]
+    union = every[0].unionByName(every[1]).unionByName(every[2])
+    want = cleaning.sales_facts_from(cleaning.kept_sales_from(union)).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
