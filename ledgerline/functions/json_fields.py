@@ -1,10 +1,10 @@
-"""Strict, typed access to JSON payload fields.
+"""JSON payload helpers on Spark's VARIANT type, all JVM-side.
 
-A payload counts only when it is valid UTF-8 holding exactly one JSON object.
-Each field is then read by exact name, and only when its JSON type matches:
-a string where a number is expected, a fractional number where an integer is
-expected, or an integer out of range all give null for that field alone.
-Parsing goes through Spark's VARIANT type so that everything stays JVM-side.
+A payload counts only when it is valid UTF-8 holding exactly one JSON object
+(``json_document``); ``json_status`` says why it does not. ``node`` and
+``json_type`` give a field's JSON type, so that a text field can be accepted only
+when the JSON value really is a string. The typed reading of fields lives in
+``ledgerline.operators.parse``.
 """
 
 from __future__ import annotations
@@ -65,36 +65,3 @@ def has_any_field(doc: Column, names) -> Column:
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT node: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT<...>, VOID."""
     return F.schema_of_variant(value)
-
-
-def as_string(value: Column) -> Column:
-    return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
-
-
-def as_long(value: Column) -> Column:
-    return F.when(json_type(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-
-
-def as_int(value: Column) -> Column:
-    return F.when(json_type(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
-
-
-def as_timestamp(value: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS[.ffffff]`` text read as a UTC timestamp; other text gives null."""
-    text = as_string(value)
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
-
-
-def as_date(value: Column) -> Column:
-    """``YYYY-MM-DD`` text read as a date; other text gives null."""
-    text = as_string(value)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-READERS = {"string": as_string, "bigint": as_long, "int": as_int,
-           "timestamp": as_timestamp, "date": as_date}
-
-
-def field(doc: Column, kind: str, *names: str) -> Column:
-    """Typed field at ``names`` inside ``doc``; ``kind`` is a key of READERS."""
-    return READERS[kind](node(doc, *names))
