@@ -229,7 +229,6 @@ class IncrementalCleaner:
         quar_left.unionByName(quar_rows).write.mode("overwrite").partitionBy(*PARTS).parquet(
             f"{stage}/quarantine")
         index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
-        fact_rows.drop("run").write.mode("overwrite").parquet(f"{stage}/accepted")
         rewritten = ([("facts", str(d) if d is not None else None, r) for d, r in fact_parts]
                      + [("quarantine", str(d) if d is not None else None, r) for d, r in quar_parts])
         spark.createDataFrame(rewritten, "part string, day string, run string").coalesce(1) \
@@ -278,9 +277,9 @@ class IncrementalCleaner:
                     empty_partition(spark, path, schema, a.day, a.run)
         index = spark.read.schema(index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
-        accepted = spark.read.schema(T.StructType([f for f in self.fact_schema.fields if f.name != "run"])) \
-            .parquet(f"{stage}/accepted")
-        overwrite_partitions(accepted.withColumn("run", F.lit(run_id)), t.accepted, ["run"])
+        # This run's own fact partitions are exactly the facts it accepted.
+        accepted = spark.read.schema(self.fact_schema).parquet(f"{stage}/facts").filter(F.col("run") == run_id)
+        overwrite_partitions(accepted, t.accepted, ["run"])
         if self.feed == "sales":
             audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{stage}/audit")
             # The audit row is keyed by run id: re-applying a staged run replaces it, never doubles it.
