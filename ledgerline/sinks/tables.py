@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
+# Run markers live in one folder per run (``run_id=<id>``), one row per recorded stage.
+STAGE_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("marked_at", T.TimestampType()),
 ])
+MARKER_SCHEMA = T.StructType([T.StructField("run_id", T.StringType())] + STAGE_SCHEMA.fields)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -58,15 +59,17 @@ def marked(spark: SparkSession, markers_path: str, run_id: str, stage: str = "co
 
 
 def marks_of(spark: SparkSession, markers_path: str, run_id: str) -> set[str]:
-    """Stages recorded for a run (for example {"staged", "committed"})."""
-    m = read_or_empty(spark, markers_path, MARKER_SCHEMA)
-    return {r[0] for r in m.filter(F.col("run_id") == run_id).select("stage").distinct().collect()}
+    """Stages recorded for a run (for example {"staged", "committed"}). Only the run's own
+    marker folder is read, however many runs came before."""
+    m = read_or_empty(spark, f"{markers_path}/run_id={run_id}", STAGE_SCHEMA)
+    return {r[0] for r in m.select("stage").distinct().collect()}
 
 
 def mark(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> None:
-    """Append one marker row; called only after the run's writes for ``stage`` succeeded."""
-    row = [(run_id, stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(markers_path)
+    """Record one stage of a run; called only after the run's writes for ``stage`` succeeded."""
+    row = [(stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, STAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{markers_path}/run_id={run_id}")
 
 
 def versioned_replace(df: DataFrame, path: str) -> str:
