@@ -14,7 +14,8 @@ from ledgerline.streaming.cleaning import accepted_schema, start_cleaning
 from ledgerline.streaming.control import await_all
 from ledgerline.streaming.landing import land_feeds
 from ledgerline.streaming.refresh import RefreshPipeline
-from ledgerline.streaming.summaries import hourly_sales_stream, start_append
+from ledgerline.streaming.summaries import (hourly_expense_stream, hourly_sales_stream, profit_stream,
+                                             start_append)
 
 
 def _sources(root: str) -> dict[str, str]:
@@ -57,3 +58,48 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("table"), "rows", F.lit(path).alias("path"))
         out = df if out is None else out.unionByName(df)
     return out
+
+
+METRICS_SCHEMA = ("stream string, batch_id bigint, input_rows bigint, processed_rows_per_second double, "
+                  "state_operator string, state_rows bigint, state_memory_bytes bigint")
+
+
+def progress_rows(name: str, query) -> list[tuple]:
+    """One row per micro-batch and state operator from a finished query's progress reports."""
+    out = []
+    for p in query.recentProgress:
+        ops = p.stateOperators or []
+        base = (name, p.batchId, p.numInputRows, float(p.processedRowsPerSecond or 0.0))
+        if not ops:
+            out.append(base + (None, None, None))
+        for op in ops:
+            out.append(base + (op.operatorName, op.numRowsTotal, op.memoryUsedBytes))
+    return out
+
+
+def stream_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Clean both fact feeds in one run, then run the four summary streams once over the
+    accepted facts; report each micro-batch's input rows and rate, and the rows and memory
+    held by each state store after it. Watch state_rows across runs to see deduplication
+    state grow (``dropDuplicates``) or stay bounded (``dropDuplicatesWithinWatermark``)."""
+    use_utc(spark)
+    work = fresh_dir(spark, "stream-metrics")
+    cleaners = [start_cleaning(spark, stream_feed(spark, table_path(root, FEEDS[f])), f, f"{work}/clean/{f}",
+                               f"{work}/_checkpoints/clean_{f}") for f in ("sales", "expenses")]
+    await_all(cleaners, 1800)
+    sales = spark.readStream.schema(accepted_schema(spark, "sales")).parquet(f"{work}/clean/sales/accepted")
+    expenses = spark.readStream.schema(accepted_schema(spark, "expenses")).parquet(
+        f"{work}/clean/expenses/accepted")
+    regions = region_dimension(spark, root)
+    streams = {
+        "hourly_sales": hourly_sales_stream(sales, regions),
+        "hourly_sales_bounded_dedup": hourly_sales_stream(sales, regions, dedupe="watermark"),
+        "hourly_expenses": hourly_expense_stream(expenses, regions),
+        "hourly_profit": profit_stream(sales, expenses, regions, "1 hour", "2 hours"),
+        "daily_profit": profit_stream(sales, expenses, regions, "1 day", "12 hours"),
+    }
+    queries = {n: start_append(df, f"{work}/out/{n}", f"{work}/_checkpoints/{n}") for n, df in streams.items()}
+    await_all(list(queries.values()), 1800)
+    rows = [r for n, q in queries.items() for r in progress_rows(n, q)]
+    # a handful of rows per stream (one per micro-batch and state store), built from the progress reports
+    return spark.createDataFrame(rows, METRICS_SCHEMA)

@@ -117,3 +117,14 @@ def test_corrections_in_later_runs_replace_earlier_copies(spark):
     union = every[0].unionByName(every[1]).unionByName(every[2])
     want = cleaning.sales_facts_from(cleaning.kept_sales_from(union)).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watermark_bounded_dedup_state_stays_small(spark, small):
+    from ledgerline.streaming.jobs import stream_run_metrics
+    m = stream_run_metrics(spark, small)
+    last = {r.stream: r for r in m.filter(F.col("state_operator").startswith("dedupe")).collect()
+            if r.batch_id == m.filter(F.col("stream") == r.stream).agg(F.max("batch_id")).first()[0]}
+    facts = cleaning.clean_sales(spark, small).count()
+    assert last["hourly_sales"].state_rows == facts          # every id is kept
+    assert last["hourly_sales_bounded_dedup"].state_rows < facts / 10  # old ids are evicted
+    assert m.filter((F.col("stream") == "hourly_sales") & (F.col("batch_id") == 0)).first().input_rows == facts
