@@ -35,7 +35,7 @@ def test_profit_margin_is_exact_at_halves(spark):
     assert got == [float(half_away(r, p)) for r, p in pairs]
 
 
-def test_calendar_reference_cases(spark):
+def test_calendar_known_dates(spark):
     df = spark.createDataFrame([(dt.date(2026, 5, 10),), (dt.date(2026, 6, 9),), (dt.date(2024, 1, 15),),
                                 (dt.date(2024, 12, 30),)], "d date")
     rows = df.select(week_of_month(F.col("d")), week_of_month_legacy(F.col("d")), day_name(F.col("d")),
