@@ -32,3 +32,11 @@ def test_week_to_date_reads_only_the_week_partitions(spark, small):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-01-12" in plan
     want = summaries.week_to_date_profit(spark, small, as_of=dt.date(2026, 1, 14))
     assert df.exceptAll(want).count() == 0 and want.exceptAll(df).count() == 0
+
+
+def test_per_run_table_is_broadcast_at_run_time(spark, small):
+    df = summaries.hourly_sales_by_run(spark, small)
+    df.collect()  # adaptive execution settles the final plan while running
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    assert plan.count("BroadcastHashJoin") >= 2  # the per-run table and the region lookup
