@@ -50,3 +50,41 @@ def test_flatten_changes(spark):
     assert len(rows) == 2  # neither the heartbeat nor the non-JSON value gives a row
     assert rows[0].before_employee_name is None and rows[0].after_joining_date == dt.date(2025, 11, 24)
     assert rows[1].after_salary is None and rows[1].before_salary == 60000
+
+
+def test_malformed_messages_match_brute_force(spark, odd):
+    import json
+
+    import brute
+    from ledgerline.operators.parse import feed_field_names
+    from ledgerline.plans.feeds import malformed_messages
+    tables = {"sales": "sales_messages", "expenses": "expense_messages", "employees": "employee_messages",
+              "regions": "region_messages"}
+    want = set()
+    for feed, table in tables.items():
+        names, seen = set(feed_field_names(feed)), set()
+        for m in brute.load(odd, table):
+            ident = (m["topic"], m["partition"], m["offset"])
+            if ident in seen:
+                continue
+            seen.add(ident)
+            v = m["value"]
+            reason = None
+            if v is None:
+                reason = "null_value"
+            else:
+                try:
+                    obj = json.loads(bytes(v).decode("utf-8"))
+                    if not isinstance(obj, dict):
+                        reason = "bad_json"
+                    elif not names & set(obj):
+                        reason = "no_fields"
+                except UnicodeDecodeError:
+                    reason = "bad_encoding"
+                except ValueError:
+                    reason = "bad_json"
+            if reason:
+                text = bytes(v).decode("utf-8", "replace") if v is not None else None
+                want.add(ident + (reason, text))
+    got = {(r.topic, r.partition, r.offset, r.reason, r.raw_text) for r in malformed_messages(spark, odd).collect()}
+    assert got == want and len(want) > 0
