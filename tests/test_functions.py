@@ -114,3 +114,14 @@ def test_preview_is_repeatable(spark):
     from ledgerline.operators.preview import preview
     df = spark.range(100).repartition(7)
     assert [r.id for r in preview(df, 5, "id").collect()] == [0, 1, 2, 3, 4]
+
+
+def test_feed_marks_default_run_time_is_the_newest_broker_time(spark, small):
+    import brute
+    from ledgerline.plans.feeds import feed_marks_upsert
+    newest = max(m["timestamp"] for t in ("sales_messages", "expense_messages", "employee_messages")
+                 for m in brute.load(small, t)).replace(tzinfo=None)
+    rows = {r.topic: r for r in feed_marks_upsert(spark, small).collect()}
+    parsed = brute.parse(small, "sales_messages", brute.SALES)
+    assert rows["sales_events"].last_id == max(r["sales_id"] for r in parsed if r["sales_id"] is not None)
+    assert all(rows[t].updated_at == newest for t in ("sales_events", "expense_events", "employee_events"))
