@@ -197,17 +197,19 @@ def _light_links(sets: DataFrame) -> DataFrame:
 
 def _heavy_links(docs: DataFrame, sets: DataFrame, firsts: DataFrame, threshold: Threshold) -> DataFrame:
     """Links between large sets, as many as keep connected what is connected."""
-    rows = sets.select("set_key", F.explode("parts").alias("part"))
+    rows = sets.select("set_key", F.explode("parts").alias("part")).where("set_key is not null and part is not null")
+    rows = rows.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")  # one shuffle for minima and join
     shared = rows.groupBy("part").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low <> high")
     candidates = rows.join(shared, "part").select(F.col("set_key").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
     groups = connected_components(candidates)
 
-    # One document stands for each set; its text is read again, so sets needn't be stored.
+    # One document stands for each set; its text is read again, so sets needn't be stored. Candidates grow
+    # with the documents, so a broadcast would suit small inputs alone.
     members = saved(groups.withColumnRenamed("node", "set_key").join(firsts, "set_key").select("set_key", "component", "first.row"), "candidates")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
     pairs = F.explode(F.expr("transform(sequence(0, blocks - 1), x -> struct(least(x, block) as x, greatest(x, block) as y))"))
-    texts = docs.join(members, "row").select("set_key", "component", "block", "blocks", "text")
+    texts = docs.join(members.hint("merge"), "row").select("set_key", "component", "block", "blocks", "text")
     texts = texts.withColumn("pair", pairs).select("set_key", "component", "block", "pair.x", "pair.y", "text")
     return texts.groupBy("component", "x", "y").applyInPandas(lambda rows: _linked(rows, threshold), "a long, b long")
 
