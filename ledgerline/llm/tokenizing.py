@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +11,6 @@ from ledgerline.llm.words import blank_bytes, split_words
 
 #: Words that are remembered before the memory starts anew.
 REMEMBERED = 1_000_000
-_SPECIAL = "<|startoftext|>"
 
 
 class WordTokenizer:
@@ -40,6 +38,7 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self._known: dict[int, int] = {}
+        self._known_parts: dict[str, list[int]] = {}
         self._ids, self._begins = np.empty(0, np.uint16), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +62,35 @@ class WordTokenizer:
         return np.insert(ids, ends[1:], end), ends + np.arange(len(ends))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their number for each word. Words are encoded together, parted by a special token."""
-        plain = [not re.search(r"<\|", w) for w in words]
-        joined = self._tokenizer.encode(f" {_SPECIAL} ".join([w for w, ok in zip(words, plain, strict=True) if ok]), add_special_tokens=False).ids
-        joined, mark = np.array(joined, np.int64), self._tokenizer.token_to_id(_SPECIAL)
-        parts = iter(np.split(joined, np.flatnonzero(joined == mark)))
-        out = []
-        for i, (word, ok) in enumerate(zip(words, plain, strict=True)):
-            ids = next(parts) if ok else np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.int64)
-            out.append(ids[1:] if ok and len(ids) and ids[0] == mark else ids)
-        return np.concatenate(out).astype(np.uint16), np.array([len(x) for x in out])
+        """Ids of all words in one run, and their number for each."""
+        flat: list[int] = []
+        lengths = []
+        for word in words:
+            before = len(flat)
+            if "<|" in word:  # may hold a special token
+                flat += self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                for part in self._parts(word):
+                    if (ids := self._known_parts.get(part)) is None:
+                        ids = self._known_parts[part] = [token.id for token in self._tokenizer.model.tokenize(part)]
+                    flat += ids
+            lengths.append(len(flat) - before)
+        return np.array(flat, np.uint16), np.array(lengths, np.int64)
+
+    def _parts(self, word: str) -> list[str]:
+        """What the tokenizer's normaliser and splitter make of a word; plain words needn't ask them."""
+        if self._plain_letters and word.isascii():
+            if word.isalpha():
+                return [word.lower()]
+            if word[-1] in ".,;:!?" and word[:-1].isalpha():
+                return [word[:-1].lower(), word[-1]]
+        if self._tokenizer.normalizer:
+            word = self._tokenizer.normalizer.normalize_str(word)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+
+    @cached_property
+    def _plain_letters(self) -> bool:
+        """Whether this tokenizer lower-cases ASCII letters and splits a word only before its punctuation."""
+        sample, normalizer = "AbcdefghijklmNOPQRSTUVWXYz", self._tokenizer.normalizer
+        split = lambda word: [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word))]
+        return bool(normalizer) and all(split(sample + mark) == [sample.lower(), *mark] for mark in ("", *".,;:!?"))
