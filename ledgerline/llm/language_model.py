@@ -23,7 +23,7 @@ from ledgerline.llm.tables import saved
 from ledgerline.llm.words import blank_bytes, slices, split_words
 
 #: A word counts as frequent from 1/FREQUENT of all training words on, so there are at most so many.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
 #: Distinct words that one task learns from; its tables are as large for fewer.
 WORDS_PER_TASK = 1_000_000
 #: Slots of a table that are added up together.
@@ -102,7 +102,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learned(words: DataFrame, n_words: int) -> ByteMixer:
     """The model: tables are summed over tasks, weights averaged."""
     context = words.sparkSession.sparkContext
-    parts = words.where("tables + weights > 0").repartition(-(-n_words // WORDS_PER_TASK) or 1, "token")
+    parts = words.where("tables + weights > 0").coalesce(-(-n_words // WORDS_PER_TASK) or 1)
     tables = parts.select("word", "tables").mapInArrow(_bit_counts, "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
     odds = np.zeros((len(ORDERS), SLOTS), np.float32)
     for row in tables.toLocalIterator():
