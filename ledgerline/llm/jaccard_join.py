@@ -11,6 +11,10 @@ nine tenths or another ratio. Sets are handled by size:
   Documents that share a part form a candidate group; within the group every set scans the
   inverted lists of its shingles and so counts its exact overlap with all others.
 
+The lower the threshold, the smaller are the parts, and the more documents share one by chance or by a
+common passage. For thresholds well below nine tenths, candidate groups can instead come from a
+``sketch``: groups of minimal hashes, which sets agree in about as often as they are similar.
+
 The boundary is the size at which enumerating subsets starts to cost more than scanning
 lists. No candidate is dropped; large candidate groups are cut into blocks, and each task
 compares two blocks.
@@ -41,6 +45,8 @@ BLOCK_SETS = 2000
 #: Times that a set with empty parts is dealt out.
 _DEALS = 6
 _SPREAD = np.uint64(0xD1342543DE82EF95)
+#: A sketch has so many groups of so many minimal hashes.
+SKETCH = (16, 5)
 
 
 @dataclass(frozen=True)
@@ -74,7 +80,7 @@ class Threshold:
         return n
 
 
-def jaccard_groups(docs: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
+def jaccard_groups(docs: DataFrame, threshold: Threshold = Threshold(), sketch: bool = False) -> DataFrame:
     """(row, doc_id, n_shingles, component_id, first_row) for every row of ``docs`` (doc_id: long, text).
 
     Words are runs of anything but blanks, with A-Z in lower case. Shingles are runs of
@@ -84,10 +90,12 @@ def jaccard_groups(docs: DataFrame, threshold: Threshold = Threshold()) -> DataF
     doc_id stays null unless its links lead to a numbered document. ``row`` identifies a document's id
     and text; first_row is that of the group's document with the smallest id.
 
-    Shingles and sets are told apart by 64-bit hashes.
+    All links are found, unless ``sketch`` is set: then each link between large sets with a similarity of 0.8
+    is missed with a chance of 1 in 600, more similar ones less often. Shingles and sets are told apart by
+    64-bit hashes.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
-    keyed = docs.mapInArrow(lambda b: _keyed_sets(b, threshold), "row long, doc_id long, n_shingles int, set_key long, subsets array<long>, parts array<long>")
+    keyed = docs.mapInArrow(lambda b: _keyed_sets(b, threshold, sketch), "row long, doc_id long, n_shingles int, set_key long, subsets array<long>, parts array<long>")
     sets = saved(keyed, "shingle-sets")
     firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.expr(_FIRST)).alias("first"))
     links = connected_components(_light_links(sets).union(_heavy_links(docs, sets, firsts, threshold)))
@@ -117,7 +125,7 @@ def _set_key(shingles: np.ndarray) -> np.ndarray:
     return mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0]
 
 
-def _keyed_sets(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
+def _keyed_sets(batches: Iterator[pa.RecordBatch], threshold: Threshold, sketch: bool) -> Iterator[pa.RecordBatch]:
     light = threshold.light
     heavy = threshold.partners(light + 1)[0]
     for batch in slices(batches):
@@ -127,7 +135,7 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iter
             sizes.append(n)
             keys.append(_set_key(s))
             subsets.append(_subset_keys(s, threshold) if 0 < n <= light else None)
-            parts.append(_part_keys(s, threshold, heavy) if n >= heavy else None)
+            parts.append(None if n < heavy else _sketch_keys(s) if sketch else _part_keys(s, threshold, heavy))
         yield pa.RecordBatch.from_arrays(
             [batch["row"], batch["doc_id"], pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()), pa.array(subsets, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int64()))],
             ["row", "doc_id", "n_shingles", "set_key", "subsets", "parts"],
@@ -187,6 +195,17 @@ def _part_keys(s: np.ndarray, threshold: Threshold, lowest: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+@lru_cache
+def _multipliers() -> np.ndarray:
+    return mix(np.arange(1, SKETCH[0] * SKETCH[1] + 1, dtype=np.uint64) * _SPREAD) | np.uint64(1)
+
+
+def _sketch_keys(s: np.ndarray) -> np.ndarray:
+    """Keys of groups of minimal hashes, each under another order of the shingles."""
+    lowest = np.array([(s * m).min() for m in _multipliers()]).reshape(SKETCH)
+    return mix(grams(lowest.T.copy(), SKETCH[1])[0] + np.arange(1, SKETCH[0] + 1, dtype=np.uint64) * _SPREAD).view(np.int64)
+
+
 def _light_links(sets: DataFrame) -> DataFrame:
     """Ties each set to the smallest set in the other role that shares one of its subsets."""
     rows = sets.select("set_key", F.explode("subsets").alias("key")).select("set_key", F.expr("key & ~1L").alias("subset"), F.expr("(key & 1L) = 1").alias("larger")).distinct()

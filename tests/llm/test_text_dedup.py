@@ -49,6 +49,13 @@ def test_groups_of_all_sizes_equal_pairwise_comparison(spark, threshold):
     assert found_groups(docs, threshold) == expected_groups(docs.collect(), threshold)
 
 
+def test_sketch_finds_similar_documents(spark):
+    texts = [edited(gibberish(200, n, 5000), k, n + k) for n in range(30) for k in (0, 1, 3)]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    found = Counter(map(tuple, jaccard_groups(docs, Threshold(80, 5), sketch=True).select("doc_id", "n_shingles", "component_id").collect()))
+    assert sum((found & expected_groups(docs.collect(), Threshold(80, 5))).values()) >= 0.97 * len(texts)
+
+
 def test_groups_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert found_groups(docs, Threshold()) == expected_groups(docs.collect(), Threshold())
