@@ -28,7 +28,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles: that with the smallest id."""
-    groups = jaccard_groups(docs, Threshold(percent=80, shingle_words=5))
+    groups = jaccard_groups(docs, Threshold(percent=80, shingle_words=5), sketch=True)
     first = groups.where("row = first_row").select("row").distinct()
     return unfolded(folded(docs).join(first, "row").dropDuplicates(["row"]), docs.columns)
 
