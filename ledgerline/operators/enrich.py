@@ -1,30 +1,15 @@
-"""Joins with lookup tables.
-
-A lookup read from a small table is broadcast only after its row count has been
-checked against a limit; beyond the limit the join is left to Spark's planner
-(sort-merge, which AQE can still turn into a broadcast or split on skew at run time).
-Lookups derived from the facts themselves are not counted up front (that would run
-their whole plan twice); their joins rely on AQE's runtime size check instead.
-"""
+"""Joins with lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup broadcast to every task, in rows.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``facts`` to a lookup, broadcasting the lookup only when it is small enough.
+def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a lookup of any size.
 
-    The check counts the lookup's rows (a small job over the lookup alone). For a
-    streaming fact side the lookup is the static side of a stream-static join.
+    Spark broadcasts the lookup if its size in bytes, as estimated or as measured at run
+    time, is under ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides are
+    shuffled, and skewed keys are split.
     """
-    if lookup.isStreaming:
-        return facts.join(lookup, on, how)
-    small = lookup.limit(row_limit + 1).count() <= row_limit
-    side = F.broadcast(lookup) if small else lookup
-    return facts.join(side, on, how)
+    return facts.join(lookup, on, how)

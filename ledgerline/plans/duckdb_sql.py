@@ -720,11 +720,16 @@ FROM daily d LEFT JOIN h USING (date, city)"""
 PRODUCT_DAILY_VELOCITY_SQL = f"""
 WITH {SALES_PARSED},
 per AS (SELECT product_id, event_date, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(*) AS orders
-        FROM sales_valid WHERE event_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+        FROM sales_valid WHERE event_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+days AS (SELECT product_id, CAST(unnest(generate_series(min(event_date), (SELECT max(event_date) FROM sales_valid),
+                                                        INTERVAL 1 DAY)) AS DATE) AS event_date
+         FROM per GROUP BY product_id),
+daily AS (SELECT product_id, event_date, coalesce(units, 0) AS units, coalesce(orders, 0) AS orders
+          FROM days LEFT JOIN per USING (product_id, event_date))
 SELECT product_id, event_date, units, orders,
        sum(units) OVER (PARTITION BY product_id ORDER BY event_date
                         RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS trailing_avg_units
-FROM per"""
+FROM daily"""
 
 
 ORACLES = {

@@ -21,7 +21,6 @@ from ledgerline.sources.messages import read_feed
 DEFAULT_SNAPSHOT_DATE = dt.date(2025, 12, 31)
 DEFAULT_PAY_DATE = dt.date(2025, 12, 30)
 DEFAULT_SALARY = 80000
-MAX_PAY_DATES = 36_600  # one per day over a century
 
 
 def _date(v) -> dt.date:
@@ -100,22 +99,22 @@ def payroll_vs_booked_salary(spark: SparkSession, root: str) -> DataFrame:
     booked = (salary.groupBy(F.col("event_date").alias("pay_date"), "employee_id")
                     .agg(F.sum("expense_amount").cast("long").alias("booked_amount"),
                          F.count(F.lit(1)).alias("lines")))
-    # Pay dates are calendar days, so the list is bounded by the span of the feed
-    # (at most a few thousand values) and travels to the tasks as a literal.
-    days = [r[0] for r in salary.select("event_date").where(F.col("event_date").isNotNull())
-            .distinct().orderBy("event_date").limit(MAX_PAY_DATES + 1).collect()]
-    if len(days) > MAX_PAY_DATES:
-        raise ValueError(f"more than {MAX_PAY_DATES} distinct pay dates")
-    dim = employee_history(spark, root)
-    pay_dates = F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")
-    due = dim.withColumn("pay_date", F.explode(F.filter(
-        pay_dates, lambda d: (F.col("start_date") <= d) & (F.col("end_date").isNull() | (d < F.col("end_date"))))))
-    expected = _payroll(due).select("pay_date", "employee_id", F.col("payroll_amount").alias("expected_amount"))
-    j = expected.join(booked, (expected.pay_date == booked.pay_date)
-                      & expected.employee_id.eqNullSafe(booked.employee_id), "full")
+    # Versions meet the pay dates of each month that they cover, so the join has a key to go by.
+    month = lambda day: F.trunc(day, "month")
+    dates = salary.select(F.col("event_date").alias("pay_date")).where("pay_date is not null").distinct()
+    dates = dates.withColumn("month", month(F.col("pay_date")))
+    last = dates.agg(F.max("pay_date").alias("last_pay_date"))
+    until = F.least(F.coalesce("end_date", "last_pay_date"), F.col("last_pay_date"))
+    dim = employee_history(spark, root).join(F.broadcast(last)).where(F.col("start_date") <= until)  # last is one row
+    due = (dim.withColumn("month", F.explode(F.sequence(month(F.col("start_date")), month(until), F.expr("interval 1 month"))))
+              .join(dates, "month")
+              .where("start_date <= pay_date and (end_date is null or pay_date < end_date)"))
+    expected = _payroll(due).select(F.col("pay_date").alias("due_date"), F.col("employee_id").alias("due_id"),
+                                    F.col("payroll_amount").alias("expected_amount"))
+    j = expected.join(booked, F.expr("due_date = pay_date and due_id <=> employee_id"), "full")
     return j.select(
-        F.coalesce(expected.pay_date, booked.pay_date).alias("pay_date"),
-        F.coalesce(expected.employee_id, booked.employee_id).alias("employee_id"),
+        F.coalesce("due_date", "pay_date").alias("pay_date"),
+        F.coalesce("due_id", "employee_id").alias("employee_id"),
         "expected_amount", "booked_amount",
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         (F.coalesce("booked_amount", F.lit(0)) - F.coalesce("expected_amount", F.lit(0))).alias("difference"))

@@ -200,17 +200,20 @@ def week_of_month_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_daily_velocity(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
-    """Units sold per product and day, with the average over the trailing ``days`` calendar
-    days (days without sales count as zero), to spot products that stop selling.
+    """Units sold per product and day, with the average over the trailing ``days`` calendar days.
 
-    Sales are rolled up per product and day first; the trailing window then runs per
-    product over at most one row per day.
+    Each product has a row for every day from its first sale to the feed's last day, so one
+    that stops selling shows days without units and an average that falls to 0. Sales are
+    rolled up per product and day first; the window runs over one row per day.
     """
     per = (_dated_sales(spark, root).filter(F.col("product_id").isNotNull())
            .groupBy("product_id", "event_date")
-           .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-                F.count(F.lit(1)).alias("orders")))
-    day_no = F.unix_date(F.col("event_date"))
-    trailing = Window.partitionBy("product_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
-    return per.select("product_id", "event_date", "units", "orders",
-                      (F.sum("units").over(trailing) / F.lit(float(days))).alias("trailing_avg_units"))
+           .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("orders")))
+    last = _dated_sales(spark, root).agg(F.max("event_date").alias("last_day"))
+    calendar = (per.groupBy("product_id").agg(F.min("event_date").alias("first_day")).join(F.broadcast(last))  # one row
+                .select("product_id", F.explode(F.sequence("first_day", "last_day")).alias("event_date")))
+    daily = calendar.join(per, ["product_id", "event_date"], "left")
+    units, orders = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("units", "orders"))
+    daily = daily.select("product_id", "event_date", units, orders)
+    trailing = Window.partitionBy("product_id").orderBy("event_date").rowsBetween(-(days - 1), 0)
+    return daily.withColumn("trailing_avg_units", F.sum("units").over(trailing) / F.lit(float(days)))

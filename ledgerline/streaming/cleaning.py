@@ -221,6 +221,11 @@ class IncrementalCleaner:
         quar_parts = [(r.event_date, r.run) for r in moved if not r.valid]
         gone = displaced.select(key)
         facts_left = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_anti")
+        # Streams that add up accepted facts take back what a new copy replaces.
+        amount = "sales_amount" if self.feed == "sales" else "expense_amount"
+        replaced = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_semi")
+        replaced = replaced.withColumn(amount, -F.col(amount)).withColumn("run", F.lit(run_id))
+        replaced.select(*self.fact_schema.fieldNames()).write.mode("overwrite").parquet(f"{stage}/replaced")
         quar_old = read_partitions(spark, t.quarantine, self.quarantine_schema, quar_parts)
         quar_left = quar_old.filter(F.col(key).isNull()).unionByName(
             quar_old.filter(F.col(key).isNotNull()).join(gone, key, "left_anti"))
@@ -277,9 +282,10 @@ class IncrementalCleaner:
                     empty_partition(spark, path, schema, a.day, a.run)
         index = spark.read.schema(index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
-        # This run's own fact partitions are exactly the facts it accepted.
+        # This run's own fact partitions are exactly the facts it accepted; facts that they replace are reversed.
         accepted = spark.read.schema(self.fact_schema).parquet(f"{stage}/facts").filter(F.col("run") == run_id)
-        overwrite_partitions(accepted, t.accepted, ["run"])
+        replaced = spark.read.schema(self.fact_schema).parquet(f"{stage}/replaced")
+        overwrite_partitions(accepted.unionByName(replaced), t.accepted, ["run"])
         if self.feed == "sales":
             audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{stage}/audit")
             # The audit row is keyed by run id: re-applying a staged run replaces it, never doubles it.

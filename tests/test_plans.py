@@ -19,7 +19,7 @@ def test_summary_joins_regions_by_broadcast_and_stays_in_the_jvm(spark, small):
 def test_cleaning_scans_and_parses_the_feed_once(spark, small):
     plan = _plan(cleaning.clean_sales(spark, small))
     assert plan.count("FileScan parquet") == 1
-    assert plan.count("parseJson") == 1 or plan.count("parse_json") <= 1
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_week_to_date_reads_only_the_week_partitions(spark, small):

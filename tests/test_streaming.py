@@ -1,12 +1,14 @@
+import datetime as dt
 import os
 import tempfile
 
+from helpers import T0, messages, sale
 from pyspark.sql import functions as F
 
 from ledgerline.operators.history import DIMENSION_COLUMNS
 from ledgerline.plans import cleaning, employees, summaries
 from ledgerline.sources.messages import FEEDS, read_feed, stream_feed, table_path
-from ledgerline.streaming.cleaning import read_facts, read_quarantine, start_cleaning
+from ledgerline.streaming.cleaning import IncrementalCleaner, accepted_schema, read_facts, read_quarantine, start_cleaning
 from ledgerline.streaming.control import await_all
 from ledgerline.streaming.history import DimensionUpkeep
 from ledgerline.streaming.landing import land_feeds, read_raw
@@ -91,9 +93,6 @@ def test_refresh_end_to_end(spark, small):
 
 
 def test_corrections_in_later_runs_replace_earlier_copies(spark):
-    import datetime as dt
-    from helpers import messages, sale
-    from ledgerline.streaming.cleaning import IncrementalCleaner
     # Made-up runs: sale 1 is corrected to a later day, sale 2 is later refunded, sale 3 is replayed.
     runs = [[sale(1, amount=100, event_time="2025-12-01 10:00:00"), sale(2, amount=200, event_time="2025-12-01 11:00:00"),
              sale(3, amount=300, event_time="2025-12-01 12:00:00")],
@@ -128,3 +127,14 @@ def test_watermark_bounded_dedup_state_stays_small(spark, small):
     assert last["hourly_sales"].state_rows == facts          # every id is kept
     assert last["hourly_sales_bounded_dedup"].state_rows < facts / 10  # old ids are evicted
     assert m.filter((F.col("stream") == "hourly_sales") & (F.col("batch_id") == 0)).first().input_rows == facts
+
+
+def test_a_correction_and_a_refund_leave_streamed_revenue_right(spark, tmp_path):
+    # Made-up sales: the second run corrects sale 1 and refunds sale 2.
+    cleaner = IncrementalCleaner(spark, "sales", str(tmp_path), 4, None)
+    cleaner(messages(spark, [sale(1, amount=100), sale(2, amount=50), sale(3, amount=7)]), 0)
+    later = [sale(1, amount=110, event_time="2025-12-01 10:01:30"), sale(2, amount=-50, event_time="2025-12-01 10:01:30")]
+    cleaner(messages(spark, later, start=T0 + dt.timedelta(hours=1)), 1)
+    total = lambda df: df.agg(F.sum("sales_amount")).first()[0]
+    accepted = spark.read.schema(accepted_schema(spark, "sales")).parquet(f"{tmp_path}/accepted")
+    assert total(accepted) == total(read_facts(spark, str(tmp_path), "sales")) == 117
