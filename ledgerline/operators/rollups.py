@@ -44,26 +44,36 @@ def window_bounds(df: DataFrame) -> DataFrame:
 
 
 def sales_by_window(sales: DataFrame, size: str, exact_products: bool = False, extra_keys=()) -> DataFrame:
-    """Orders, distinct products, units, revenue and averages per window and region."""
+    """Orders, distinct products, units, revenue and averages per window and region.
+
+    Rows with a negative amount take back a sale that was counted before; a window left without
+    sales has no row. Products that only such a sale had stay in the distinct count.
+    """
     products = (F.count_distinct("product_id") if exact_products
                 else F.approx_count_distinct("product_id", PRODUCT_COUNT_RSD))
+    one = counted("sales_amount")
     agg = (sales.groupBy(F.window("event_time", size), "region_id", *extra_keys)
-                .agg(F.count(F.lit(1)).alias("total_orders"),
+                .agg(F.sum(one).alias("total_orders"),
                      products.alias("uniq_prods_sold"),
                      F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_units_sold"),
                      F.sum("sales_amount").cast("long").alias("total_revenue"),
-                     F.avg("quantity").alias("avg_uts_per_order"),
+                     F.try_divide(F.sum("quantity"), F.sum(F.when(F.col("quantity").isNotNull(), one))).alias("avg_uts_per_order"),
                      F.max("event_time").alias(MAX_TIME)))
-    agg = agg.withColumn("aov", F.col("total_revenue") / F.col("total_orders"))
+    agg = agg.filter("total_orders > 0").withColumn("aov", F.try_divide("total_revenue", "total_orders"))
     return window_bounds(agg)
 
 
+def counted(amount: str) -> Column:
+    """1 for a fact, -1 for one that takes back an earlier fact."""
+    return F.when(F.col(amount) < 0, -1).otherwise(1)
+
+
 def expenses_by_window(expenses: DataFrame, size: str, extra_keys=()) -> DataFrame:
     agg = (expenses.groupBy(F.window("event_time", size), "region_id", *extra_keys)
-                   .agg(F.count(F.lit(1)).alias("total_expenses"),
+                   .agg(F.sum(counted("expense_amount")).alias("total_expenses"),
                         F.sum("expense_amount").cast("long").alias("total_spend"),
                         F.max("event_time").alias(MAX_TIME)))
-    agg = agg.withColumn("avg_expense_per_event", F.col("total_spend") / F.col("total_expenses"))
+    agg = agg.filter("total_expenses > 0").withColumn("avg_expense_per_event", F.try_divide("total_spend", "total_expenses"))
     return window_bounds(agg)
 
 

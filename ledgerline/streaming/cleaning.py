@@ -210,7 +210,10 @@ class IncrementalCleaner:
 
         fact_rows = facts_new.join(new_win, key, "left_semi").select(*self.fact_schema.fieldNames())
         quar_new = spec.quarantine_from(kept).withColumn("run", F.lit(run_id))
-        quar_rows = (quar_new.filter(F.col(key).isNull())
+        # The index doesn't know messages without an id; their place on the bus tells whether an earlier run had them.
+        place = ["partition", "offset"]
+        had = read_or_empty(spark, t.quarantine, self.quarantine_schema).filter(F.col(key).isNull()).select(*place)
+        quar_rows = (quar_new.filter(F.col(key).isNull()).join(had, place, "left_anti")
                      .unionByName(quar_new.filter(F.col(key).isNotNull()).join(new_win, key, "left_semi"))
                      .withColumn("event_date", F.to_date("event_time"))
                      .select(*self.quarantine_schema.fieldNames()))
@@ -222,9 +225,9 @@ class IncrementalCleaner:
         gone = displaced.select(key)
         facts_left = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_anti")
         # Streams that add up accepted facts take back what a new copy replaces.
-        amount = "sales_amount" if self.feed == "sales" else "expense_amount"
+        measures = ["sales_amount", "quantity"] if self.feed == "sales" else ["expense_amount"]
         replaced = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_semi")
-        replaced = replaced.withColumn(amount, -F.col(amount)).withColumn("run", F.lit(run_id))
+        replaced = replaced.withColumns({m: -F.col(m) for m in measures}).withColumn("run", F.lit(run_id))
         replaced.select(*self.fact_schema.fieldNames()).write.mode("overwrite").parquet(f"{stage}/replaced")
         quar_old = read_partitions(spark, t.quarantine, self.quarantine_schema, quar_parts)
         quar_left = quar_old.filter(F.col(key).isNull()).unionByName(

@@ -4,17 +4,20 @@ The change log is the truth. Each micro-batch adds its changes to the log (kept
 hash bucket of the employee id) and rebuilds the full history of the touched buckets
 only. Rebuilding is a pure function of the log, so a replayed batch or a late change
 needs no special case and leaves the same dimension.
+
+The new buckets are staged and marked before they replace the old ones. A batch that
+stopped in between is finished from its staged copy, so no history is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.history import DIMENSION_COLUMNS, full_history, usable_changes
 from ledgerline.operators.parse import IMAGE_FIELDS
-from ledgerline.sinks.tables import overwrite_partitions, read_or_empty
+from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
 
 # Key buckets of the change log; a batch of a few changes rewrites only a few of them.
 DEFAULT_BUCKETS = 256
@@ -31,8 +34,13 @@ CHANGE_SCHEMA = T.StructType(
 class DimensionUpkeep:
     """foreachBatch handler maintaining ``log/`` and ``dimension/`` under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, fail_at: str | None = None):
         self.spark, self.root, self.buckets = spark, root, buckets
+        self.fail_at = fail_at  # test hook: raise at a named step to emulate a crash
+
+    @property
+    def markers(self):
+        return f"{self.root}/_runs"
 
     @property
     def log(self):
@@ -43,21 +51,37 @@ class DimensionUpkeep:
         return f"{self.root}/dimension"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        fresh = usable_changes(batch).withColumn(
-            "key_bucket", F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int"))
-        touched = [r[0] for r in fresh.select("key_bucket").distinct().collect()]  # at most `buckets`
-        if not touched:
+        run_id = f"{batch_id:08d}"
+        done = marks_of(self.spark, self.markers, run_id)
+        if "committed" in done:
             return
-        old = read_or_empty(spark, self.log, CHANGE_SCHEMA).filter(F.col("key_bucket").isin(touched))
-        merged = usable_changes(old.unionByName(fresh.select(*CHANGE_SCHEMA.fieldNames())))
-        stage = f"{self.root}/_staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{stage}/log")
-        staged = spark.read.schema(CHANGE_SCHEMA).parquet(f"{stage}/log")
+        stage = f"{self.root}/_staging/batch={run_id}"
+        if "staged" not in done:
+            self._stage(batch, stage)
+            mark(self.spark, self.markers, run_id, "staged")
+        self._maybe_fail("after_stage")
+        staged = self.spark.read.schema(CHANGE_SCHEMA).parquet(stage)
         overwrite_partitions(staged, self.log, ["key_bucket"])
-        dim = full_history(staged).withColumn(
-            "key_bucket", F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int"))
+        self._maybe_fail("between_writes")
+        dim = full_history(staged).withColumn("key_bucket", self._bucket())
         overwrite_partitions(dim.select(*DIMENSION_COLUMNS, "key_bucket"), self.dimension, ["key_bucket"])
+        mark(self.spark, self.markers, run_id)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int")
+
+    def _maybe_fail(self, step: str) -> None:
+        if self.fail_at == step:
+            self.fail_at = None
+            raise RuntimeError(f"injected stop at {step}")
+
+    def _stage(self, batch: DataFrame, stage: str) -> None:
+        """Write the touched buckets of the log, with the batch's changes, beside the log."""
+        fresh = usable_changes(batch).withColumn("key_bucket", self._bucket())
+        touched = [r[0] for r in fresh.select("key_bucket").distinct().collect()]  # at most `buckets`
+        old = read_or_empty(self.spark, self.log, CHANGE_SCHEMA).filter(F.col("key_bucket").isin(touched))
+        merged = usable_changes(old.unionByName(fresh.select(*CHANGE_SCHEMA.fieldNames())))
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(stage)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.dimension).select(*DIMENSION_COLUMNS)

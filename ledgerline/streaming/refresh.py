@@ -75,8 +75,8 @@ class RefreshPipeline:
         expenses = spark.readStream.schema(accepted_schema(spark, "expenses")).parquet(
             self.path("clean", "expenses", "accepted"))
         outs = {
-            "hourly_sales": hourly_sales_stream(sales, region_lookup),
-            "hourly_expenses": hourly_expense_stream(expenses, region_lookup),
+            "hourly_sales": hourly_sales_stream(sales, region_lookup, dedupe="none"),
+            "hourly_expenses": hourly_expense_stream(expenses, region_lookup, dedupe="none"),
             "hourly_profit": profit_stream(sales, expenses, region_lookup, "1 hour", "2 hours"),
             "daily_profit": profit_stream(sales, expenses, region_lookup, "1 day", "12 hours"),
         }

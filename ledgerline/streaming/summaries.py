@@ -4,6 +4,11 @@ Each window is written once, after the watermark (largest event time seen minus
 delay) passes its end. Deduplication on the business id runs ahead of the sales and
 expense aggregates; the profit summaries stack both feeds into one ledger so a single
 state store and a single watermark serve both (no stream-stream join).
+
+The log of accepted facts holds each fact once, and a row with negative amounts for each
+fact that a correction replaced. Streams over it need no deduplication (``dedupe="none"``);
+sums over both give the corrected figures as long as the window is open. A window that was
+written keeps its figures: what takes back or corrects its facts later is late and dropped.
 """
 
 from __future__ import annotations
@@ -41,7 +46,8 @@ def hourly_expense_stream(expenses: DataFrame, regions: DataFrame, delay: str =
 def profit_stream(sales: DataFrame, expenses: DataFrame, regions: DataFrame, size: str = "1 hour",
                   delay: str = "2 hours") -> DataFrame:
     led = ledger(sales.filter(F.col("event_time").isNotNull()), expenses.filter(F.col("event_time").isNotNull()))
-    summary = profit_by_window(led.withWatermark("event_time", delay), size)
+    # Facts have positive amounts, so a window of nothing but zeros had all of its facts taken back.
+    summary = profit_by_window(led.withWatermark("event_time", delay), size).filter("total_revenue <> 0 or total_expenses <> 0")
     return with_city(summary, regions).select(*PROFIT_SUMMARY_COLUMNS)
 
 

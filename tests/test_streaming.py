@@ -13,6 +13,7 @@ from ledgerline.streaming.control import await_all
 from ledgerline.streaming.history import DimensionUpkeep
 from ledgerline.streaming.landing import land_feeds, read_raw
 from ledgerline.streaming.refresh import RefreshPipeline
+from ledgerline.streaming.summaries import hourly_sales_stream, profit_stream, start_append
 
 
 def _work(tag):
@@ -129,6 +130,49 @@ def test_watermark_bounded_dedup_state_stays_small(spark, small):
     assert m.filter((F.col("stream") == "hourly_sales") & (F.col("batch_id") == 0)).first().input_rows == facts
 
 
+def test_dimension_upkeep_loses_nothing_to_stops(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = employees.change_rows(spark, root)
+    upkeep = DimensionUpkeep(spark, _work("dim-stops"), buckets=4)
+    early = F.col("offset") % 2 == 0
+    upkeep(rows.filter(early), 0)
+    for stop in ("after_stage", "between_writes", None):
+        upkeep.fail_at = stop
+        try:
+            upkeep(rows.filter(~early), 1)
+        except RuntimeError:
+            assert stop is not None
+    got = upkeep.read()
+    want = employees.employee_history(spark, root).select(*DIMENSION_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_messages_without_id_are_quarantined_once_across_runs(spark, tmp_path):
+    # Made-up sales without an id; the second run brings the first two again.
+    cleaner = IncrementalCleaner(spark, "sales", str(tmp_path), 4)
+    cleaner(messages(spark, [sale(None, amount=10), sale(None, amount=20)]), 0)
+    cleaner(messages(spark, [sale(None, amount=10), sale(None, amount=20), sale(None, amount=30)]), 1)
+    assert sorted(r.offset for r in read_quarantine(spark, str(tmp_path)).collect()) == [0, 1, 2]
+
+
+def test_streamed_summaries_follow_corrections_while_the_window_is_open(spark, tmp_path):
+    # Made-up sales: the second run corrects sale 1 and refunds sale 2; sale 4 closes their window.
+    regions = spark.createDataFrame([(1, "Aleppo")], "region_id int, city string")
+    cleaner = IncrementalCleaner(spark, "sales", f"{tmp_path}/clean", 4)
+    runs = [[sale(1, amount=100, quantity=3), sale(2, amount=50), sale(3, amount=7)],
+            [sale(1, amount=110, quantity=2, event_time="2025-12-01 10:01:30"), sale(2, amount=-50, event_time="2025-12-01 10:01:30"),
+             sale(4, event_time="2025-12-01 20:00:00")]]
+    for i, run in enumerate(runs):
+        cleaner(messages(spark, run, start=T0 + dt.timedelta(hours=i)), i)
+        sales = spark.readStream.schema(accepted_schema(spark, "sales")).parquet(f"{tmp_path}/clean/accepted")
+        expenses = spark.readStream.schema(accepted_schema(spark, "expenses")).parquet(f"{tmp_path}/clean/accepted").filter("false")
+        await_all([start_append(hourly_sales_stream(sales, regions, dedupe="none"), f"{tmp_path}/sales", f"{tmp_path}/chk-sales"),
+                   start_append(profit_stream(sales, expenses, regions), f"{tmp_path}/profit", f"{tmp_path}/chk-profit")], 600)
+    rows = spark.read.parquet(f"{tmp_path}/sales").collect()
+    assert [(r.total_orders, r.total_units_sold, r.total_revenue, r.aov, r.avg_uts_per_order) for r in rows] == [(2, 3, 117, 58.5, 1.5)]
+    assert [r.total_revenue for r in spark.read.parquet(f"{tmp_path}/profit").collect()] == [117]
+
+
 def test_a_correction_and_a_refund_leave_streamed_revenue_right(spark, tmp_path):
     # Made-up sales: the second run corrects sale 1 and refunds sale 2.
     cleaner = IncrementalCleaner(spark, "sales", str(tmp_path), 4, None)
