@@ -2,7 +2,8 @@
 
 Password assignments, access identifiers and long hexadecimal strings are reported wherever they
 stand. A bare key or an endpoint is weak evidence: it is reported only if the parts that
-complete a credential stand close by. All of it is DataFrame and SQL functions.
+complete a credential stand close by; an assigned secret is such a part too. All of it is
+DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ STRONG = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 WEAK = (
-    ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     ("endpoint", r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?", 0, 10),
 )
 KINDS = [kind for kind, *_ in STRONG + WEAK]
+#: Assignments that can be the secret part of a credential: those of anything but an access identifier.
+_ASSIGNED = ("assigned", STRONG[0][1].replace("([A-Za-z0-9+/_.=-]+)", "(?![A-Za-z0-9+/_.=-]*AKIA[A-Z0-9]{12})([A-Za-z0-9+/_.=-]+)"), *STRONG[0][2:])
 _SPAN = "array<struct<start: long, rank: int, end: long>>"
 
 
@@ -31,21 +34,23 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
 
     ``strong`` and ``linked`` are arrays of (start, rank, end), sorted, with places in code points, the
     end exclusive, and rank the place of the kind in ``KINDS``. ``linked`` has the bare keys that start
-    within ``scope`` characters of an access identifier, and the endpoints that are that close to both.
+    within ``scope`` characters of an access identifier, and the endpoints that are that close to an access
+    identifier and to a bare key or an assigned secret.
     ``row`` identifies a document's id and text; repeated rows each get a row. Null and empty texts
     hold no secrets.
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", text.alias("text"))
-    found = docs.select("row", "doc_id", F.concat(*(_spans(rank, *rule) for rank, rule in enumerate(STRONG))).alias("strong"), F.when(F.col("text").contains("AKIA"), F.concat(*(_spans(len(STRONG) + rank, *rule) for rank, rule in enumerate(WEAK)))).alias("weak"))
+    found = docs.select("row", "doc_id", F.concat(*(_spans(rank, *rule) for rank, rule in enumerate(STRONG))).alias("strong"), F.when(F.col("text").contains("AKIA"), F.concat(*(_spans(len(STRONG) + rank, *rule) for rank, rule in enumerate((*WEAK, _ASSIGNED))))).alias("weak"))
     found = saved(found.withColumn("strong", F.array_sort("strong")), "secrets")
 
     access, key, endpoint = (KINDS.index(k) for k in ("access", "key", "endpoint"))
+    assigned = len(KINDS)
     parts = found.where("size(weak) > 0").select("row", F.explode(F.concat(F.expr(f"filter(strong, s -> s.rank = {access})"), "weak")).alias("part")).select("row", "part.*").distinct()
     # A part's neighbours lie in its own stretch of the text or the next on either side; the ends of each stretch tell how near.
     parts = parts.withColumn("stretch", F.expr(f"start div {scope}"))
-    near = parts.where(F.col("rank") != endpoint).groupBy("row", "stretch").pivot("rank", [access, key]).agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    pairs = parts.where(F.col("rank") != access).withColumn("stretch", F.explode(F.expr("array(stretch - 1, stretch, stretch + 1)"))).join(near, ["row", "stretch"])
+    near = parts.where(F.col("rank") != endpoint).withColumn("rank", F.when(F.col("rank") == assigned, key).otherwise(F.col("rank"))).groupBy("row", "stretch").pivot("rank", [access, key]).agg(F.min("start").alias("low"), F.max("start").alias("high"))
+    pairs = parts.where(F.col("rank").isin(key, endpoint)).withColumn("stretch", F.explode(F.expr("array(stretch - 1, stretch, stretch + 1)"))).join(near, ["row", "stretch"])
     close = lambda kind: F.coalesce(F.max(F.expr(f"abs(`{kind}_low` - start) <= {scope} or abs(`{kind}_high` - start) <= {scope}")), F.lit(False))
     linked = pairs.groupBy("row", "start", "rank", "end").agg(close(access).alias("access"), close(key).alias("key")).where("access and key")
     linked = linked.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end"))).alias("linked"))
