@@ -93,6 +93,19 @@ def test_forest_finds_what_comparing_all_finds(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_large_group_of_near_copies_stays_together(spark):
+    """A group many times as large as a leaf keeps its links."""
+    random = np.random.default_rng(2)
+    centre = random.normal(size=16)
+    x = np.concatenate((centre + random.normal(size=(2000, 16)) * 0.15, random.normal(size=(4000, 16))))
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.93).sum(axis=1) - 1
+    found = {r.vec_id: r for r in near_duplicates(table, leaf=100).collect()}
+    assert 0.995 * links.sum() <= sum(r.n_links for r in found.values()) <= links.sum()
+    assert len({found[i].component_id for i in range(2000) if links[i] > 100}) == 1
+
+
 def test_search_is_exact(spark):
     table = vectors(spark, 1)
     able = [r for r in table.collect() if r.embedding and len(r.embedding) == 16 and None not in r.embedding and np.isfinite(r.embedding).all()]
