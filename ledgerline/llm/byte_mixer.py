@@ -1,10 +1,10 @@
-"""A model of words as bits, mixed from several predictors in the logistic domain.
+"""A model of texts as bits, mixed from several predictors in the logistic domain.
 
-Each word is spelled byte by byte, and each byte bit by bit. A predictor looks up the bits seen
-so far and some of the bytes before them in a hashed table of how often a 0 or a 1 followed.
-A mixer adds the predictors' log odds with weights; which weights apply depends on the
-longest context that the tables know and on the bit's place. The weights learn online,
-from words that the tables haven't counted.
+Each text is read byte by byte, and each byte bit by bit. A predictor looks up the bits seen
+so far and some of the bytes before them, across words, in a hashed table of how often a 0 or
+a 1 followed. A mixer adds the predictors' log odds with weights; which weights apply depends on
+the longest context that the tables know and on the bit's place. The weights are learned from
+texts that the tables haven't counted, and every text goes on adapting its own as it is read.
 """
 
 from __future__ import annotations
@@ -13,14 +13,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-#: Bytes of context of each predictor, within the word.
+from ledgerline.llm.words import blank_bytes, split_words
+
+#: Bytes of context of each predictor, within the text.
 ORDERS = (0, 1, 2, 3, 4, 6, 10)
 #: Slots of each predictor's table.
 SLOTS = 1 << 20
-#: Words end with a blank; a text's end is a word of its own, written as a line feed.
+#: Words end with a blank, texts with a line feed.
 WORD_END, TEXT_END = 32, 10
 _BATCH = 1 << 14
+#: Bytes of a text after which its weights adapt, texts that are read side by side, and the size of the steps.
+_STRETCH, _ABREAST, _RATE = 64, 256, 0.002
 _CONTEXT, _NODE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,45 +35,49 @@ class ByteMixer:
     weights: np.ndarray  # by known contexts and bit, then predictor and a constant
 
 
-def spell(words: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the words, each with its end, and where each begins. None stands for a text's end."""
-    spelled = [chr(TEXT_END).encode() if w is None else w.encode() + b" " for w in words]
-    return np.frombuffer(b"".join(spelled), np.uint8), np.concatenate(([0], np.cumsum([len(w) for w in spelled])))
+def spell(texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the texts' words in lower case, with the ends of words and texts, and where each text begins."""
+    words = split_words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), blank_bytes(), lower=True)
+    sizes, owner = words.ends - words.starts, words.text_of_word()
+    begins = np.cumsum(sizes + 1) - sizes - 1 + owner
+    starts = np.concatenate(([0], np.cumsum(np.bincount(owner, sizes + 1, len(words.first) - 1).astype(np.int64) + 1)))
+    data = np.full(starts[-1], WORD_END, np.uint8)
+    data[starts[1:] - 1] = TEXT_END
+    inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    data[np.repeat(begins, sizes) + inner] = words.data[np.repeat(words.starts, sizes) + inner]
+    return data, starts
 
 
-def _bits(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: its place, the bit of every byte, and the predictors' slots."""
-    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
-    codes, contexts, seen = data.astype(np.uint64) + np.uint64(1), [], np.zeros(len(data), np.uint64)
+def _bits(data: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of 8 bits of the bytes at some places, of which their texts have so many before: its place, the bits, and the predictors' slots."""
+    contexts, seen, here = [], np.zeros(len(at), np.uint64), data[at]
     for back in range(max(ORDERS) + 1):
         if back:
-            seen = seen * _CONTEXT
-            seen[back:] += np.where(place[back:] >= back, codes[:-back], np.uint64(0))
+            seen = seen * _CONTEXT + np.where(place >= back, data[at - np.minimum(back, place)].astype(np.uint64) + np.uint64(1), np.uint64(0))
         if back in ORDERS:
             contexts.append(seen * _NODE + np.uint64(back))
     for j in range(8):
-        node = ((np.uint64(1 << j) | (data >> np.uint8(8 - j) if j else data * np.uint8(0)).astype(np.uint64)) + np.uint64(1)) * _NODE
+        node = ((np.uint64(1 << j) | (here >> np.uint8(8 - j) if j else here * np.uint8(0)).astype(np.uint64)) + np.uint64(1)) * _NODE
         slots = []
         for context in contexts:
             key = context ^ node
             slots.append((((key ^ (key >> np.uint64(29))) * _CONTEXT) >> np.uint64(44)).astype(np.int64))
-        yield j, (data >> np.uint8(7 - j)) & np.uint8(1), np.stack(slots)
+        yield j, (here >> np.uint8(7 - j)) & np.uint8(1), np.stack(slots)
 
 
-def _batches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Runs of whole words of about ``_BATCH`` bytes: which words, their bytes, and where they begin."""
-    i = 0
-    while i < len(starts) - 1:
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + _BATCH, "right")) - 1)
-        yield slice(i, j), data[starts[i] : starts[j]], starts[i : j + 1] - starts[i]
-        i = j
+def _batches(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of ``_BATCH`` bytes: where they are, how many bytes their texts have before them, and which texts these are."""
+    for begin in range(0, int(starts[-1]), _BATCH):
+        at = np.arange(begin, min(begin + _BATCH, int(starts[-1])))
+        text = np.searchsorted(starts, at, "right") - 1
+        yield at, at - starts[text], text
 
 
 def count_bits(data: np.ndarray, starts: np.ndarray, times: np.ndarray, counts: np.ndarray) -> None:
-    """Add to counts[predictor, bit, slot] the bits of words that occur so many times."""
-    for chosen, part, begins in _batches(data, starts):
-        weight = np.repeat(times[chosen], np.diff(begins)).astype(np.float32)
-        for _, bit, slots in _bits(part, begins):
+    """Add to counts[predictor, bit, slot] the bits of texts that occur so many times."""
+    for at, place, text in _batches(starts):
+        weight = times[text].astype(np.float32)
+        for _, bit, slots in _bits(data, at, place):
             for k, slot in enumerate(slots):
                 np.add.at(counts[k].reshape(-1), slot + bit * np.int64(SLOTS), weight)
 
@@ -92,31 +101,46 @@ def _inputs(odds: np.ndarray, j: int, slots: np.ndarray) -> tuple[np.ndarray, np
     return inputs, known * 8 + j
 
 
-def learn_weights(odds: np.ndarray, data: np.ndarray, starts: np.ndarray, times: np.ndarray, rate: float = 0.5) -> np.ndarray:
-    """Weights after one pass over the words, with steps that shrink as a weight's gradients add up."""
-    weights = starting_weights()
+def learn_weights(odds: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.05) -> tuple[np.ndarray, int]:
+    """Weights after one pass over spelled texts, with steps that shrink as a weight's gradients add up; and the bytes read."""
+    weights, size = starting_weights(), 0
     steps = np.full_like(weights, 1e-3)
-    for chosen, part, begins in _batches(data, starts):
-        times_here = np.repeat(times[chosen], np.diff(begins)).astype(np.float32)
-        times_here /= max(times_here.sum(), 1)
-        for j, bit, slots in _bits(part, begins):
-            inputs, gate = _inputs(odds, j, slots)
-            chance = 1 / (1 + np.exp(-np.clip((inputs * weights[gate].T).sum(axis=0), -30, 30)))
-            error = (bit - chance) * times_here
-            change = np.stack([np.bincount(gate, error * x, minlength=len(weights)) for x in inputs], axis=1)
-            steps += change**2
-            weights += (rate * 0.1 * change / np.sqrt(steps)).astype(np.float32)
-    return weights
+    for data, starts in texts:
+        size += len(data)
+        for at, place, _ in _batches(starts):
+            for j, bit, slots in _bits(data, at, place):
+                inputs, gate = _inputs(odds, j, slots)
+                chance = 1 / (1 + np.exp(-np.clip((inputs * weights[gate].T).sum(axis=0), -30, 30)))
+                error = (bit - chance) / len(at)
+                change = np.stack([np.bincount(gate, error * x, minlength=len(weights)) for x in inputs], axis=1)
+                steps += change**2
+                weights += (rate * change / np.sqrt(steps)).astype(np.float32)
+    return weights, size
 
 
 def score_words(model: ByteMixer, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The log10 probability of each word, its end included."""
-    out = np.empty(len(starts) - 1)
-    for chosen, part, begins in _batches(data, starts):
-        total = np.zeros(len(part))
-        for j, bit, slots in _bits(part, begins):
-            inputs, gate = _inputs(model.odds, j, slots)
-            mixed = np.clip((inputs * model.weights[gate].T).sum(axis=0), -20, 20)
-            total -= np.log1p(np.exp(np.where(bit, -mixed, mixed)))
-        out[chosen] = np.add.reduceat(total, begins[:-1]) / np.log(10)
+    """The log10 probability of each text, its end included.
+
+    Weights adapt after each stretch of a text, by what was read of that text alone.
+    """
+    sizes, out = np.diff(starts), np.zeros(len(starts) - 1)
+    order, known = np.argsort(-sizes, kind="stable"), len(ORDERS) + 1
+    for first in range(0, len(order), _ABREAST):
+        texts = order[first : first + _ABREAST]
+        weights = np.repeat(model.weights.reshape(known, 8, -1).transpose(1, 0, 2)[:, None], len(texts), axis=1)
+        for begin in range(0, int(sizes[texts[0]]), _STRETCH):
+            n = int(np.searchsorted(-sizes[texts], -begin))  # the longest come first
+            lengths = np.minimum(sizes[texts[:n]] - begin, _STRETCH)
+            text = np.repeat(np.arange(n), lengths)
+            place = begin + np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            total = np.zeros(len(text))
+            for j, bit, slots in _bits(data, starts[texts[text]] + place, place):
+                inputs, gate = _inputs(model.odds, j, slots)
+                gate = text * known + gate // 8
+                mine = weights[j, :n].reshape(n * known, -1)
+                mixed = np.clip((inputs * mine[gate].T).sum(axis=0), -20, 20)
+                total -= np.log1p(np.exp(np.where(bit, -mixed, mixed)))
+                error = _RATE * (bit - 1 / (1 + np.exp(-mixed)))
+                mine += np.stack([np.bincount(gate, error * x, minlength=len(mine)) for x in inputs], axis=1).astype(np.float32)
+            out[texts[:n]] += np.bincount(text, total, n) / np.log(10)
     return out

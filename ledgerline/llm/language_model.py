@@ -1,10 +1,9 @@
 """Scores of texts by a mixed bit model and by word frequencies.
 
-The work follows the vocabulary, not the running text: words are counted over all texts, and each
-distinct word is scored once. The bit model's probability of its spelling serves as the prior
-for its frequency. In a text, this is refined as the words go by: by how often the word's
-ending follows the ending before it, and by how often the text has used the word so far.
-Frequent words reach the texts by a broadcast whose size has a fixed bound, others by a join.
+The bit model reads every text as a whole, so what it expects depends on the words before. It
+learns from running text too: most texts fill its tables, the others fit its weights. The word
+frequencies are a plain base to compare with. Frequent words reach the texts by a broadcast
+whose size has a fixed bound, others by a join.
 """
 
 from __future__ import annotations
@@ -24,17 +23,11 @@ from ledgerline.llm.words import blank_bytes, slices, split_words
 
 #: A word counts as frequent from 1/FREQUENT of all training words on, so there are at most so many.
 FREQUENT = 1 << 20
-#: Distinct words that one task learns from; its tables are as large for fewer.
-WORDS_PER_TASK = 1_000_000
+#: Bytes of text that one task learns from; its tables are as large for fewer.
+BYTES_PER_TASK = 48 << 20
 #: Slots of a table that are added up together.
 _BLOCK = SLOTS // 16
 _TEXT_END = 0
-#: Weight of a word's spelling against its count, as occurrences for each distinct word.
-_SPELLING = 5
-#: Share of the probability that goes to words used earlier in the text.
-_REUSE = 0.1
-#: Classes of word endings.
-_ENDINGS = 1024
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -48,77 +41,71 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ``bits_per_byte`` the same per byte of its words and their ends. Repeated rows each get a row.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    counted = docs.select("text", "learn", (F.pmod("row", F.lit(4)) == 0).alias("apart")).mapInArrow(_counted, "token long, word string, tables long, weights long")
-    words = saved(counted.groupBy("token").agg(F.min("word").alias("word"), F.sum("tables").alias("tables"), F.sum("weights").alias("weights")), "vocabulary")
-    total = words.agg(F.count("*").alias("words"), F.sum(F.expr("tables + weights")).alias("tokens"), F.count_if(F.expr("tables + weights > 0")).alias("known")).first()
-    model = _learned(words, total["words"] or 0)
-
+    words = saved(docs.mapInArrow(_counted, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
+    total = words.agg(F.sum("count").alias("tokens"), F.count_if(F.expr("count > 0")).alias("known")).first()
     n, v = total["tokens"] or 0, total["known"] or 0
-    base = F.log10((F.expr("tables + weights") + 0.5) / (n + 0.5 * (v + 1)))
-    context = docs.sparkSession.sparkContext
-    shared, endings = context.broadcast(model), context.broadcast(_ending_ratios(docs.where("learn")))
-    scores = words.withColumn("count", F.expr("tables + weights")).withColumn("base", base).select("token", "word", "count", "base")
-    scores = saved(scores.mapInArrow(lambda b: _scored(b, shared.value, n, _SPELLING * max(v, 1)), "token long, count long, base double, score double"), "word-scores")
+    words = words.withColumn("base", F.log10((F.col("count") + 0.5) / (n + 0.5 * (v + 1))))
 
-    frequent = scores.where(F.col("count") * FREQUENT >= max(n, 1)).toArrow().sort_by("token")
+    context = docs.sparkSession.sparkContext
+    model = context.broadcast(_learned(docs.where("learn and text is not null")))
+    frequent = words.where(F.col("count") * FREQUENT >= max(n, 1)).toArrow().sort_by("token")
     frequent = context.broadcast({c: frequent[c].to_numpy() for c in frequent.column_names})
-    partly = "row long, doc_id long, n_tokens long, n_bytes long, n_known long, base double, score double, rare array<struct<token: long, ratio: float, reuse: float>>"
-    texts = saved(docs.mapInArrow(lambda b: _summed(b, frequent.value, endings.value), partly), "text-scores")
-    rare = texts.select("row", F.explode("rare").alias("use")).select("row", "use.*").join(scores, "token")
-    refined = F.expr("if(reuse > 0, log10(ratio * pow(10, score) + reuse), log10(ratio) + score)")
-    rare = rare.groupBy("row").agg(F.count_if(F.expr("count > 0")).alias("more_known"), F.sum("base").alias("more_base"), F.sum(refined).alias("more_score"))
+    partly = "row long, doc_id long, n_tokens long, n_bytes long, n_known long, base double, score double, rare array<long>"
+    texts = saved(docs.mapInArrow(lambda b: _summed(b, frequent.value, model.value), partly), "text-scores")
+    rare = texts.select("row", F.explode("rare").alias("token")).join(words, "token")
+    rare = rare.groupBy("row").agg(F.count_if(F.expr("count > 0")).alias("more_known"), F.sum("base").alias("more_base"))
     # Repeated rows would count their rare words once each.
     copies = texts.groupBy("row").agg(F.count("*").alias("copies"))
     rare = rare.join(copies, "row")
     part = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0.0))
-    out = texts.join(rare, "row", "left").withColumn("total", F.col("score") + part("more_score"))
-    return out.select(
+    return texts.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + part("more_known")).cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + part("more_base")).alias("base_score"),
-        F.col("total").alias("score"),
-        (-F.col("total") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
+        "score",
+        (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens, ends included, and the text of each."""
+    words = split_words(texts, blank_bytes(), lower=True)
+    ends = np.arange(len(texts))
+    return np.concatenate((words.hashes.view(np.int64), np.full(len(ends), _TEXT_END))), np.concatenate((words.text_of_word(), ends))
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each slice, with counts over the texts that fill tables and those that fit weights."""
+    """Distinct tokens of each slice, with counts over the texts to learn from."""
     for batch in slices(batches):
-        words = split_words(batch["text"], blank_bytes(), lower=True)
-        tokens, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        learn, apart = (batch[c].to_numpy(zero_copy_only=False).astype(bool) for c in ("learn", "apart"))
-        owner = words.text_of_word()
-        counts = [np.bincount(which, (learn & part)[owner], len(tokens)).astype(np.int64) for part in (~apart, apart)]
-        spelled = [words.data[s:e].tobytes().decode() for s, e in zip(words.starts[first], words.ends[first], strict=True)]
-        ends = [np.count_nonzero(learn & ~apart), np.count_nonzero(learn & apart)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(tokens.view(np.int64), _TEXT_END)), pa.array([*spelled, None], pa.string()), *(pa.array(np.append(c, end)) for c, end in zip(counts, ends, strict=True))],
-            ["token", "word", "tables", "weights"],
-        )
+        tokens, owner = _tokens(batch["text"])
+        tokens, which = np.unique(tokens, return_inverse=True)
+        learn = batch["learn"].to_numpy(zero_copy_only=False).astype(bool)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(np.bincount(which, learn[owner], len(tokens)).astype(np.int64))], ["token", "count"])
 
 
-def _learned(words: DataFrame, n_words: int) -> ByteMixer:
+def _learned(docs: DataFrame) -> ByteMixer:
     """The model: tables are summed over tasks, weights averaged."""
-    context = words.sparkSession.sparkContext
-    parts = words.where("tables + weights > 0").coalesce(-(-n_words // WORDS_PER_TASK) or 1)
-    tables = parts.select("word", "tables").mapInArrow(_bit_counts, "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
+    context = docs.sparkSession.sparkContext
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, apart = docs.coalesce(size // BYTES_PER_TASK + 1), F.pmod("row", F.lit(4)) == 0
+    tables = parts.where(~apart).select("text").mapInArrow(_bit_counts, "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
     odds = np.zeros((len(ORDERS), SLOTS), np.float32)
     for row in tables.toLocalIterator():
         odds.reshape(-1, _BLOCK)[row["part"]] = np.frombuffer(row["odds"], np.float32)
     shared = context.broadcast(odds)
-    fitted = parts.select("word", "weights").mapInArrow(lambda b: _weights(b, shared.value), "at int, weight double, words long")
+    fitted = parts.where(apart).select("text").mapInArrow(lambda b: _weights(b, shared.value), "at int, weight double, size long")
     weights = byte_mixer.starting_weights()
-    for row in fitted.groupBy("at").agg((F.sum(F.expr("weight * words")) / F.sum("words")).alias("weight")).collect():
+    for row in fitted.groupBy("at").agg((F.sum(F.expr("weight * size")) / F.sum("size")).alias("weight")).collect():
         weights.reshape(-1)[row["at"]] = row["weight"]
     return ByteMixer(odds, weights)
 
 
 def _bit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(ORDERS), 2, SLOTS), np.float32)
-    for batch in batches:
-        byte_mixer.count_bits(*byte_mixer.spell(batch["word"].to_pylist()), batch["tables"].to_numpy(), counts)
+    for batch in slices(batches):
+        byte_mixer.count_bits(*byte_mixer.spell(batch["text"]), np.ones(batch.num_rows), counts)
     for part in range(len(ORDERS) * SLOTS // _BLOCK):
         k, at = divmod(part * _BLOCK, SLOTS)
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts[k, :, at : at + _BLOCK].tobytes()], pa.binary())], ["part", "counts"])
@@ -132,89 +119,25 @@ def _odds(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _weights(batches: Iterator[pa.RecordBatch], odds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    words = [b.filter(pa.compute.greater(b["weights"], 0)) for b in batches]
-    words = pa.Table.from_batches([b for b in words if b.num_rows] or words[:1]) if words else None
-    if words is not None and words.num_rows:
-        order = np.random.default_rng(0).permutation(words.num_rows)
-        words = words.take(order)
-        weights = byte_mixer.learn_weights(odds, *byte_mixer.spell(words["word"].to_pylist()), words["weights"].to_numpy()).reshape(-1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(np.float64)), pa.array(np.full(len(weights), words.num_rows))], ["at", "weight", "words"]
-        )
-
-
-def _scored(batches: Iterator[pa.RecordBatch], model: ByteMixer, total: int, prior: int) -> Iterator[pa.RecordBatch]:
-    """The log10 probability of each word from its count and its spelling."""
-    for batch in batches:
-        count, spelling = batch["count"].to_numpy(), byte_mixer.score_words(model, *byte_mixer.spell(batch["word"].to_pylist()))
-        seen = np.log10(np.maximum(count, 1) + prior * 10.0**spelling)
-        score = np.where(count > 0, seen, np.log10(prior) + spelling) - np.log10(total + prior)
-        yield pa.RecordBatch.from_arrays([batch["token"], batch["count"], batch["base"], pa.array(score)], ["token", "count", "base", "score"])
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens in order, ends included: hash, text, place in the text, class of ending and of the ending before; and each text's bytes."""
-    words = split_words(texts, blank_bytes(), lower=True)
-    n, owner = np.diff(words.first), words.text_of_word()
-    n_bytes = np.bincount(owner, words.ends - words.starts + 1, len(n)).astype(np.int64) + 1
-    last = words.data[words.ends - 1].astype(np.uint32)
-    last += np.where(words.ends - words.starts > 1, words.data[words.ends - 2], 0).astype(np.uint32) << np.uint32(8)
-    ending = 1 + ((last * np.uint32(0x9E3779B1)) >> np.uint32(12)) % np.uint32(_ENDINGS - 1)
-    begins = words.first[1:]
-    tokens, owner, ending = (np.insert(x, begins, y) for x, y in ((words.hashes.view(np.int64), _TEXT_END), (owner, np.arange(len(n))), (ending, 0)))
-    before = np.concatenate(([0], ending[:-1]))
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(n + 1) - n - 1, n + 1)
-    return tokens, owner, place, ending.astype(np.int64), before.astype(np.int64), n_bytes
-
-
-def _ending_ratios(learn: DataFrame) -> np.ndarray:
-    """How much likelier each class of ending is after each other one than anywhere."""
-    counts = np.zeros((_ENDINGS, _ENDINGS))
-    for row in learn.select("text").mapInArrow(_ending_counts, "part int, counts binary").groupBy("part").applyInPandas(_added, "part int, counts binary").toLocalIterator():
-        counts.reshape(16, -1)[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    overall = (counts.sum(axis=0) + 0.01) / (counts.sum() + 0.01 * _ENDINGS)
-    return ((counts + 200 * overall) / (counts.sum(axis=1, keepdims=True) + 200) / overall).astype(np.float32)
-
-
-def _ending_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_ENDINGS**2, np.int64)
-    for batch in slices(batches):
-        _, _, _, ending, before, _ = _tokens(batch["text"])
-        counts += np.bincount(before * _ENDINGS + ending, minlength=len(counts))
-    yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([part.tobytes() for part in counts.reshape(16, -1)], pa.binary())], ["part", "counts"])
-
-
-def _added(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [sum(np.frombuffer(c, np.int64) for c in rows["counts"]).tobytes()]})
-
-
-def _uses_before(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """How often each token's text has used it before."""
-    key = tokens ^ (owner * np.int64(0x1E3779B97F4A7C15))
-    order = np.argsort(key, kind="stable")
-    new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
-    begins = np.flatnonzero(new)
-    out = np.empty(len(key), np.int64)
-    out[order] = np.arange(len(key)) - np.repeat(begins, np.diff(np.append(begins, len(key))))
-    return out
+    weights, size = byte_mixer.learn_weights(odds, (byte_mixer.spell(b["text"]) for b in slices(batches)))
+    if size:
+        weights = weights.reshape(-1).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights), pa.array(np.full(len(weights), size))], ["at", "weight", "size"])
 
 
-def _summed(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray], ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums over each text's frequent tokens; its other ones are listed with what refines them."""
+def _summed(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray], model: ByteMixer) -> Iterator[pa.RecordBatch]:
+    """Each text's score, and sums over its frequent tokens; its other ones are listed."""
     keys = frequent["token"]
     for batch in slices(batches):
-        tokens, owner, place, ending, before, n_bytes = _tokens(batch["text"])
+        data, starts = byte_mixer.spell(batch["text"])
+        tokens, owner = _tokens(batch["text"])
         n = np.bincount(owner, minlength=batch.num_rows)
-        reuse = _REUSE * _uses_before(tokens, owner) / np.maximum(place, 1)
-        ratio = ratios[before, ending] * np.where(place > 0, 1 - _REUSE, 1)
         at = np.minimum(np.searchsorted(keys, tokens), max(len(keys) - 1, 0))
         hit = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-        at, text = at[hit], owner[hit]
-        refined = np.log10(ratio[hit] * 10 ** frequent["score"][at] + reuse[hit])
-        sums = [np.bincount(text, x, len(n)) for x in (frequent["count"][at] > 0, frequent["base"][at], refined)]
-        rest = pa.StructArray.from_arrays([pa.array(tokens[~hit]), *(pa.array(x[~hit].astype(np.float32)) for x in (ratio, reuse))], ["token", "ratio", "reuse"])
-        rare = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(np.bincount(owner[~hit], minlength=len(n))))).astype(np.int32), rest)
+        known, base = (np.bincount(owner[hit], x, len(n)) for x in (frequent["count"][at[hit]] > 0, frequent["base"][at[hit]]))
+        order = np.argsort(owner[~hit], kind="stable")
+        rare = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(np.bincount(owner[~hit], minlength=len(n))))).astype(np.int32), pa.array(tokens[~hit][order]))
         yield pa.RecordBatch.from_arrays(
-            [batch["row"], batch["doc_id"], pa.array(n), pa.array(n_bytes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), rare],
+            [batch["row"], batch["doc_id"], pa.array(n), pa.array(np.diff(starts)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(byte_mixer.score_words(model, data, starts)), rare],
             ["row", "doc_id", "n_tokens", "n_bytes", "n_known", "base", "score", "rare"],
         )
