@@ -32,17 +32,20 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, texts_per_language: int = 5000) -> LanguageModel:
     """Fit the model on ``labelled`` (text, lang); rows without text or lang are left out.
 
-    A language with more than ``texts_per_language`` texts is represented by a random sample of
-    about that many, chosen by a hash of the text. The model's size depends on the number of
+    A language with more than ``texts_per_language`` different texts is represented by a random
+    sample of about that many, chosen by a hash of the text; copies count only towards how frequent
+    the language is. The model's size depends on the number of
     languages alone. Without labelled rows it knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("copies"))
+    found = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect()
+    sizes, different = {r["lang"]: r["rows"] for r in found}, {r["lang"]: r["texts"] for r in found}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), np.empty((0, BUCKETS), np.float32), np.empty(0))
-    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))))
-    sample = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < shares[F.col("lang")])
+    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / different[lang]))))
+    sample = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < shares[F.col("lang")]).distinct()
     counts = sample.repartition(16).mapInArrow(_bucket_counts, "lang string, counts binary").groupBy("lang").applyInPandas(_summed, "lang string, counts binary")
     found = {r["lang"]: np.frombuffer(r["counts"], np.int64) for r in counts.collect()}
     table = np.stack([found.get(lang, np.zeros(BUCKETS, np.int64)) for lang in languages]) + 0.5
