@@ -14,8 +14,11 @@ from ledgerline.llm.embedding_neardup import near_duplicates
 from ledgerline.llm.jaccard_join import jaccard_groups
 from ledgerline.llm.language_id import identify_language, in_fold, learn_languages
 from ledgerline.llm.language_model import score_texts
+from ledgerline.llm.lexical_search import rank_documents
 from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.phrase_mining import mine_phrases
+from ledgerline.llm.piece_encoding import encode_pieces
 from ledgerline.llm.secret_scan import find_secrets, written
 from ledgerline.llm.source_mixing import mix_sources
 from ledgerline.llm.substring_dedup import digests, remove_repeats
@@ -104,3 +107,20 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return largest_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return mine_phrases(documents(spark, folder))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of sentence pieces in each document, with hashes of their ids and of the text that they decode to."""
+    pieces = encode_pieces(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return rank_documents(spark.read.parquet(f"{folder}/benchmark.parquet"), documents(spark, folder))
