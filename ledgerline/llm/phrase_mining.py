@@ -26,6 +26,8 @@ from ledgerline.llm.words import Words, grams, mix, slices, split_words
 
 #: Bits of the table that tells frequent pairs, as a power of two: 16 MB whatever the corpus.
 PAIR_BITS = 27
+#: Shares of a language's phrases that are ranked apart before the best are ranked together.
+SHARES = 64
 
 
 def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, contained_percent: int = 50) -> DataFrame:
@@ -67,9 +69,12 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, contained_pe
     # Decimals of 38 digits hold the products exactly. Of equal scores the first cut stays.
     score = "(1000000 * cast(a as decimal(15,0)) * a) div (cast(c.l as decimal(18,0)) * c.r)"
     scored = two.union(three).withColumn("cut", F.expr(f"array_min(transform(cuts, (c, k) -> struct(cast({score} as long) as score, k, c.l, c.r)))"))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best_first).cast("long")).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    # The best phrases are among the best of each share, so that no task sees all phrases of a language.
+    scored = scored.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    best_first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    ranked = scored.withColumn("rank", best_first("lang", "share")).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", best_first("lang")).where(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 
 @cache
