@@ -46,15 +46,16 @@ def test_lookup_is_broadcast_only_under_the_limit(spark):
     facts = spark.range(1000).withColumn("k", (F.col("id") % 5).cast("int"))
     lookup = spark.createDataFrame([(i, f"n{i}") for i in range(5)], "k int, name string")
     assert "BroadcastHashJoin" in _plan(join_lookup(facts, lookup, "k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     try:
-        big = join_lookup(facts, lookup, "k", row_limit=3)
-        assert "BroadcastHashJoin" not in _plan(big)
+        for limit in limits:
+            spark.conf.set(limit, "10")  # bytes: fewer than the lookup has
+        big = join_lookup(facts, lookup, "k")
         assert big.count() == 1000
+        assert "BroadcastHashJoin" not in _plan(big)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        for limit in limits:
+            spark.conf.unset(limit)
 
 
 def test_missing_table_counts_as_empty(spark, tmp_path):
