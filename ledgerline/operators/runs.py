@@ -9,15 +9,16 @@ running maximum, and each row looks up its run's watermark by equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:
+def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time",
+                   highest: Column | None = None) -> DataFrame:
     """(run, watermark, final_watermark): ``watermark`` is the max ``ts`` over strictly earlier
     runs minus ``delay`` (null for the first run); ``final_watermark`` is the one after the
-    last run, which decides the windows published by the end.
+    last run, which decides the windows published by the end. ``highest`` is the max ``ts`` of
+    runs that came before all of ``rows``.
 
     The table has one row per run (per hour of data), so the ordered window over it
     stays small however large the feed grows.
@@ -26,19 +27,21 @@ def run_watermarks(rows: DataFrame, run_col: str, delay: str, ts: str = "event_t
     earlier = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     delay_iv = F.expr(f"INTERVAL {delay}")
-    return (per_run.withColumn("watermark", F.max("_run_max").over(earlier) - delay_iv)
-                   .withColumn("final_watermark", F.max("_run_max").over(every) - delay_iv)
+    latest = lambda runs: F.greatest(F.max("_run_max").over(runs), F.lit(None).cast("timestamp") if highest is None else highest)
+    return (per_run.withColumn("watermark", latest(earlier) - delay_iv)
+                   .withColumn("final_watermark", latest(every) - delay_iv)
                    .select(run_col, "watermark", "final_watermark"))
 
 
-def with_run_watermark(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time") -> DataFrame:
+def with_run_watermark(rows: DataFrame, run_col: str, delay: str, ts: str = "event_time",
+                       highest: Column | None = None) -> DataFrame:
     """Attach each row's run watermark.
 
     The per-run table comes out of a shuffle, so adaptive execution measures its real
     size and broadcasts it when small (one row per hour of data); counting it up front
     would run the whole upstream plan twice.
     """
-    return rows.join(run_watermarks(rows, run_col, delay, ts), run_col, "left")
+    return rows.join(run_watermarks(rows, run_col, delay, ts, highest), run_col, "left")
 
 
 def behind_watermark(ts: str = "event_time"):

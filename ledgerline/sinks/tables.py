@@ -49,8 +49,11 @@ def append(df: DataFrame, path: str, partition_by=()) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; other partitions stay.
+
+    Rows are gathered by partition first, so that each gets few files; Spark splits large partitions.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 

@@ -43,6 +43,7 @@ from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
 from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
+from ledgerline.streaming.control import start_batches
 
 # Ids per index bucket, as a power of two: 2**24 ids (about 16.7 million) per bucket.
 DEFAULT_BUCKET_BITS = 24
@@ -165,6 +166,7 @@ class IncrementalCleaner:
         self.tables = CleaningTables(root)
         self.bits = bucket_bits
         self.fail_at = fail_at  # test hook: raise at a named step to emulate a crash
+        self.counts: dict[int, tuple[int, int]] = {}  # messages read, facts and quarantined rows written, per batch
         self.fact_schema = table_schema(spark, feed, "facts")
         self.quarantine_schema = table_schema(spark, feed, "quarantine")
 
@@ -180,14 +182,14 @@ class IncrementalCleaner:
         if "committed" in done:
             return
         if "staged" not in done:
-            self._stage(batch, run_id)
+            self.counts[batch_id] = self._stage(batch, run_id)
             mark(self.spark, t.markers, run_id, "staged")
         self._maybe_fail("after_stage")
         self._apply(run_id)
         self._maybe_fail("after_apply")
         mark(self.spark, t.markers, run_id)
 
-    def _stage(self, batch: DataFrame, run_id: str) -> None:
+    def _stage(self, batch: DataFrame, run_id: str) -> tuple[int, int]:
         spark, spec, t, key = self.spark, self.spec, self.tables, self.spec.key
         stage = t.staging(run_id)
         # The run's deduplicated rows feed several outputs; keep them cached for the run.
@@ -233,32 +235,28 @@ class IncrementalCleaner:
         quar_left = quar_old.filter(F.col(key).isNull()).unionByName(
             quar_old.filter(F.col(key).isNotNull()).join(gone, key, "left_anti"))
 
-        facts_left.unionByName(fact_rows).write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
-        quar_left.unionByName(quar_rows).write.mode("overwrite").partitionBy(*PARTS).parquet(
+        facts_left.unionByName(fact_rows).hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
+        quar_left.unionByName(quar_rows).hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(
             f"{stage}/quarantine")
         index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
         rewritten = ([("facts", str(d) if d is not None else None, r) for d, r in fact_parts]
                      + [("quarantine", str(d) if d is not None else None, r) for d, r in quar_parts])
         spark.createDataFrame(rewritten, "part string, day string, run string").coalesce(1) \
              .write.mode("overwrite").parquet(f"{stage}/rewritten")
-        self._stage_audit(batch, f"{stage}/facts", f"{stage}/quarantine", run_id, stage)
+        n_out, n_bad = (spark.read.schema(schema).parquet(f"{stage}/{part}").where(F.col("run") == run_id).count()
+                        for part, schema in (("facts", self.fact_schema), ("quarantine", self.quarantine_schema)))
+        self._stage_audit(batch, n_out, n_bad, run_id, stage)
         for cached in (kept, new_win, displaced):
             cached.unpersist()
+        return batch.count(), n_out + n_bad
 
-    def _stage_audit(self, batch, facts_stage, quar_stage, run_id, stage) -> None:
+    def _stage_audit(self, batch, n_out: int, n_bad: int, run_id, stage) -> None:
         if self.feed != "sales":
             return
-        spark = self.spark
         parsed = parse_sales(batch.dropDuplicates(["topic", "partition", "offset"]), keep=("timestamp",))
         counters = quality_counters(parsed.withColumn("_hour", hour_start(F.col("timestamp"))),
                                     extra=[F.min("_hour").alias("run_hour")])
         runs = F.col("run") == run_id
-        accepted = spark.read.schema(self.fact_schema).parquet(facts_stage).filter(runs).select(
-            F.lit(1).alias("a"), F.lit(0).alias("q"))
-        rejected = spark.read.schema(self.quarantine_schema).parquet(quar_stage).filter(runs).select(
-            F.lit(0).alias("a"), F.lit(1).alias("q"))
-        n_out, n_bad = accepted.unionByName(rejected).agg(
-            F.coalesce(F.sum("a"), F.lit(0)), F.coalesce(F.sum("q"), F.lit(0))).first()  # two counters
         counters.select(F.lit(run_id).alias("run_id"), "run_hour", "incoming_records", "null_sales_id",
                         "null_employee_id", "null_region_id", "negative_sales_amount",
                         F.lit(n_out).cast("long").alias("output_records"),
@@ -323,6 +321,4 @@ def start_cleaning(spark: SparkSession, messages: DataFrame, feed: str, root: st
                    bucket_bits: int = DEFAULT_BUCKET_BITS, fail_at: str | None = None):
     """Start the drain-and-stop cleaning query over a message stream."""
     handler = IncrementalCleaner(spark, feed, root, bucket_bits, fail_at)
-    return (messages.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start_batches(messages, handler, checkpoint)

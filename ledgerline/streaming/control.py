@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -31,3 +32,9 @@ def await_all(queries: list[StreamingQuery], timeout_s: float) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def start_batches(rows: DataFrame, handler, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Start a query that hands its batches to ``handler`` until its input is drained, then stops."""
+    writer = rows.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return (writer.queryName(name) if name else writer).start()

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.history import DIMENSION_COLUMNS, full_history, usable_changes
 from ledgerline.operators.parse import IMAGE_FIELDS
 from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
+from ledgerline.streaming.control import start_batches
 
 # Key buckets of the change log; a batch of a few changes rewrites only a few of them.
 DEFAULT_BUCKETS = 256
@@ -37,6 +38,7 @@ class DimensionUpkeep:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, fail_at: str | None = None):
         self.spark, self.root, self.buckets = spark, root, buckets
         self.fail_at = fail_at  # test hook: raise at a named step to emulate a crash
+        self.counts: dict[int, tuple[int, int]] = {}  # changes read, and changes in the buckets rewritten for them, per batch
 
     @property
     def markers(self):
@@ -66,6 +68,7 @@ class DimensionUpkeep:
         dim = full_history(staged).withColumn("key_bucket", self._bucket())
         overwrite_partitions(dim.select(*DIMENSION_COLUMNS, "key_bucket"), self.dimension, ["key_bucket"])
         mark(self.spark, self.markers, run_id)
+        self.counts[batch_id] = batch.count(), staged.count()
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int")
@@ -90,5 +93,4 @@ class DimensionUpkeep:
 def start_upkeep(spark: SparkSession, changes: DataFrame, root: str, checkpoint: str,
                  buckets: int = DEFAULT_BUCKETS):
     """Drain-and-stop upkeep over a stream of flattened changes (with partition, offset, timestamp)."""
-    return (changes.writeStream.foreachBatch(DimensionUpkeep(spark, root, buckets))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return start_batches(changes, DimensionUpkeep(spark, root, buckets), checkpoint)

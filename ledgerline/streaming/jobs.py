@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.cleaning import region_dimension
+from ledgerline.plans.summaries import DEFAULT_AS_OF
 from ledgerline.session import fresh_dir, use_utc
 from ledgerline.sources.messages import FEEDS, RAW_SCHEMA, stream_feed, table_path
 from ledgerline.streaming.cleaning import accepted_schema, start_cleaning
@@ -60,6 +61,34 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole pipeline once over the feeds; its log, with a row for every batch of each step."""
+    use_utc(spark)
+    pipeline = RefreshPipeline(spark, _sources(root), fresh_dir(spark, "refresh-log"))
+    pipeline.run()
+    return pipeline.log()
+
+
+def refresh_from_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole pipeline over streams of the feeds; rows and revenue of every table that it keeps."""
+    use_utc(spark)
+    streams = {feed: stream_feed(spark, path) for feed, path in _sources(root).items()}
+    pipeline = RefreshPipeline(spark, streams, fresh_dir(spark, "refresh-streams"))
+    pipeline.run(DEFAULT_AS_OF)
+    return table_totals(pipeline.tables())
+
+
+def table_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows, revenue); revenue is null for tables without a column of sales amounts."""
+    out = None
+    for name, df in tables.items():
+        amount = next((c for c in ("sales_amount", "total_revenue") if c in df.columns), None)
+        revenue = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
+        one = df.agg(F.count("*").alias("rows"), revenue.cast("long").alias("revenue")).select(F.lit(name).alias("table_name"), "rows", "revenue")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 METRICS_SCHEMA = ("stream string, batch_id bigint, input_rows bigint, processed_rows_per_second double, "
                   "state_operator string, state_rows bigint, state_memory_bytes bigint")
 

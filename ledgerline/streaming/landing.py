@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from ledgerline.sources.messages import RAW_SCHEMA, land, stream_feed
 from ledgerline.streaming.control import await_all
+from ledgerline.streaming.run_log import counted
 
 
 def start_landing(messages: DataFrame, table: str, checkpoint: str, name: str | None = None):
-    w = (land(messages).writeStream.format("parquet").outputMode("append")
+    w = (counted(land(messages)).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         w = w.queryName(name)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.rollups import (EXPENSE_SUMMARY_COLUMNS, PROFIT_SUMMARY_COLUMNS, SALES_SUMMARY_COLUMNS,
                                           expenses_by_window, ledger, profit_by_window, sales_by_window, with_city)
+from ledgerline.streaming.run_log import counted
 
 
 def _dedupe(df: DataFrame, key: str, mode: str) -> DataFrame:
@@ -53,7 +54,7 @@ def profit_stream(sales: DataFrame, expenses: DataFrame, regions: DataFrame, siz
 
 def start_append(df: DataFrame, table: str, checkpoint: str, name: str | None = None):
     """Append-mode Parquet sink, drain-and-stop; the sink's commit log makes retries idempotent."""
-    w = (df.writeStream.format("parquet").outputMode("append")
+    w = (counted(df).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         w = w.queryName(name)
