@@ -61,12 +61,39 @@ def history_by_run(changes: DataFrame, batch_col: str = "batch") -> DataFrame:
     The outcome is computed in closed form: each key contributes at most one effective
     change per batch, so ordering a key's effective changes stays small.
     """
+    return _versions_by_run(_first_inserts_then_latest(changes, batch_col), batch_col)
+
+
+def merge_changes(stored: DataFrame, changes: DataFrame, batch_col: str = "batch") -> DataFrame:
+    """A dimension that isn't empty after the next batches by the merge rule: each key's current rows are
+    expired by its first update or delete, and inserts and updates add their rows, all in one step.
+
+    ``changes`` are new ones from ``usable_changes``, of one batch or of several that follow each other.
+    """
+    latest = _latest_per_run(changes, batch_col)
+    end = F.min_by(F.struct("event_time", "operation"), batch_col)
+    ends = latest.where(F.col("operation").isin("U", "D")).groupBy("employee_id").agg(end.alias("_end"))
+    ended = F.col("is_curr") & F.col("_end").isNotNull()
+    kept = stored.join(ends, "employee_id", "left").withColumns({
+        "end_date": F.when(ended, F.to_date("_end.event_time")).otherwise(F.col("end_date")),
+        "is_del": F.when(ended, F.col("_end.operation") == "D").otherwise(F.col("is_del")),
+        "is_curr": F.col("is_curr") & ~ended})
+    return kept.select(*DIMENSION_COLUMNS).unionByName(_versions_by_run(latest, batch_col))
+
+
+def _latest_per_run(changes: DataFrame, batch_col: str) -> DataFrame:
+    return one_per_key(changes, ["employee_id", batch_col], latest_first("event_time", ("offset", "partition")), pick="max")
+
+
+def _first_inserts_then_latest(changes: DataFrame, batch_col: str) -> DataFrame:
+    """What counts for an empty dimension: the earliest inserts of the first batch that has any, then each key's latest changes."""
     first_batch = changes.filter(F.col("operation") == "I").agg(F.min(batch_col)).scalar()
     boot = one_per_key(changes.filter((F.col(batch_col) == first_batch) & (F.col("operation") == "I")),
                        ["employee_id"], earliest_first("event_time", ("offset", "partition")), pick="min")
-    later = one_per_key(changes.filter(F.col(batch_col) > first_batch), ["employee_id", batch_col],
-                        latest_first("event_time", ("offset", "partition")), pick="max")
-    effective = boot.unionByName(later)
+    return boot.unionByName(_latest_per_run(changes.filter(F.col(batch_col) > first_batch), batch_col))
+
+
+def _versions_by_run(effective: DataFrame, batch_col: str) -> DataFrame:
     following = Window.partitionBy("employee_id").orderBy(batch_col).rowsBetween(1, Window.unboundedFollowing)
     expiring = F.when(F.col("operation").isin("U", "D"), F.struct(F.col("event_time"), F.col("operation")))
     marked = effective.withColumn("_end", F.first(expiring, ignorenulls=True).over(following))
@@ -85,3 +112,18 @@ def current(dim: DataFrame, department: str | None = None) -> DataFrame:
     if department is not None:
         out = out.filter(F.lower(F.trim(F.col("department"))) == department.strip().lower())
     return out
+
+
+def employment(dim: DataFrame) -> DataFrame:
+    """One row per employee: ``hired`` is the first start date, ``gaps`` the spans without a version in force
+    after it, each from an exit to the next start (null: never back).
+
+    Starts and ends are counted per day first, so an employee has at most one row a day to put in order.
+    """
+    starts = dim.select("employee_id", F.col("start_date").alias("day"), F.lit(1).alias("change"))
+    ends = dim.where("end_date is not null").select("employee_id", F.col("end_date").alias("day"), F.lit(-1).alias("change"))
+    days = starts.unionByName(ends).groupBy("employee_id", "day").agg(F.sum("change").alias("change"))
+    in_turn = Window.partitionBy("employee_id").orderBy("day")
+    days = days.withColumns({"in_force": F.sum("change").over(in_turn), "next_day": F.lead("day").over(in_turn)})
+    gap = F.when(F.col("in_force") == 0, F.struct(F.col("day").alias("left_on"), F.col("next_day").alias("back_on")))
+    return days.groupBy("employee_id").agg(F.min("day").alias("hired"), F.collect_list(gap).alias("gaps"))

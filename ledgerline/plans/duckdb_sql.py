@@ -732,7 +732,78 @@ SELECT product_id, event_date, units, orders,
 FROM daily"""
 
 
+def _known(feed: str, key: str, amount: str, extra: str = "") -> str:
+    """Facts as cleaned from only the messages before each month's end (``at_close``) and from all (``now``)."""
+    kept = f"""QUALIFY row_number() OVER (PARTITION BY {key}, month ORDER BY event_time DESC NULLS LAST, "offset" DESC, "partition" DESC) = 1"""
+    valid = f"{key} IS NOT NULL AND region_id IS NOT NULL AND coalesce({amount} > 0, false){extra}"
+    return f"""
+{feed}_months AS (SELECT DISTINCT date_trunc('month', event_time)::DATE AS month FROM {feed}_parsed WHERE event_time IS NOT NULL),
+{feed}_at_close AS (SELECT * FROM (SELECT * FROM {feed}_parsed, {feed}_months WHERE broker_time < month + INTERVAL 1 MONTH {kept})
+                    WHERE {valid} AND date_trunc('month', event_time) = month),
+{feed}_now AS (SELECT * FROM (SELECT *, date_trunc('month', event_time)::DATE AS m, NULL AS month FROM {feed}_parsed {kept})
+               WHERE {valid} AND m IS NOT NULL),
+{feed}_first AS (SELECT {key}, min(broker_time) AS first_time FROM {feed}_parsed GROUP BY ALL),
+{feed}_states AS (
+  SELECT month, region_id, {amount} AS closed, 0 AS late, 0 AS now FROM {feed}_at_close
+  UNION ALL
+  SELECT m, region_id, 0, CASE WHEN first_time >= m + INTERVAL 1 MONTH THEN {amount} ELSE 0 END, {amount}
+  FROM {feed}_now JOIN {feed}_first USING ({key}))"""
+
+
+MONTH_END_CLOSE_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+{_known("sales", "sales_id", "sales_amount", " AND employee_id IS NOT NULL")}, {_known("exp", "expense_id", "expense_amount")},
+states AS (SELECT month, region_id, closed, late, now, 0 AS closed_e, 0 AS late_e, 0 AS now_e FROM sales_states
+           UNION ALL SELECT month, region_id, 0, 0, 0, closed, late, now FROM exp_states)
+SELECT month, region_id, sum(closed)::BIGINT AS closed_revenue, sum(late)::BIGINT AS late_revenue,
+       (sum(now) - sum(closed) - sum(late))::BIGINT AS corrected_revenue, sum(now)::BIGINT AS current_revenue,
+       sum(closed_e)::BIGINT AS closed_expenses, sum(late_e)::BIGINT AS late_expenses,
+       (sum(now_e) - sum(closed_e) - sum(late_e))::BIGINT AS corrected_expenses, sum(now_e)::BIGINT AS current_expenses
+FROM states GROUP BY ALL"""
+
+EMPLOYMENT_CHECK_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED}, {CHANGES},
+facts AS (SELECT 'sales' AS feed, sales_id AS fact_id, employee_id, event_date, sales_amount AS amount FROM sales_valid
+          UNION ALL SELECT 'expenses', expense_id, employee_id, event_date, expense_amount FROM exp_valid),
+near AS (SELECT f.*, (SELECT min(start_date) FROM history h WHERE h.employee_id = f.employee_id) AS hired,
+                (SELECT max(end_date) FROM history h WHERE h.employee_id = f.employee_id AND end_date <= f.event_date) AS gone
+         FROM facts f
+         WHERE employee_id IS NOT NULL AND event_date IS NOT NULL AND NOT EXISTS (
+           FROM history h WHERE h.employee_id = f.employee_id AND start_date <= event_date AND (end_date IS NULL OR event_date < end_date)))
+SELECT feed, fact_id, employee_id, event_date, amount,
+       CASE WHEN hired IS NULL THEN 'unknown' WHEN event_date < hired THEN 'before_hire' ELSE 'after_exit' END AS reason,
+       CASE WHEN event_date < hired THEN hired ELSE gone END AS nearest_date,
+       CAST(abs(event_date - CASE WHEN event_date < hired THEN hired ELSE gone END) AS INTEGER) AS days_off
+FROM near"""
+
+PRODUCT_PROFIT_SQL = f"""
+WITH {SALES_PARSED}, {EXPENSES_PARSED},
+sold AS (SELECT date_trunc('month', event_date)::DATE AS month, region_id, product_id, sum(quantity) AS units, sum(sales_amount) AS revenue
+         FROM sales_valid WHERE event_date IS NOT NULL GROUP BY ALL),
+spent AS (SELECT date_trunc('month', event_date)::DATE AS month, region_id, sum(expense_amount) AS expenses
+          FROM exp_valid WHERE event_date IS NOT NULL GROUP BY ALL),
+shares AS (
+  SELECT s.month, product_id, units, revenue,
+         coalesce(expenses, 0) * (revenue / sum(revenue) OVER (PARTITION BY s.month, s.region_id)) AS expenses
+  FROM sold s LEFT JOIN spent e USING (month, region_id)
+  UNION ALL SELECT month, NULL, 0, 0, expenses FROM spent ANTI JOIN sold USING (month, region_id)),
+earned AS (SELECT month, product_id, coalesce(sum(units), 0)::BIGINT AS units, sum(revenue)::BIGINT AS revenue, sum(expenses) AS shared_expenses
+           FROM shares GROUP BY ALL)
+SELECT month, product_id, product_name, units, revenue, shared_expenses, revenue - shared_expenses AS profit
+FROM earned LEFT JOIN product_catalog USING (product_id)"""
+
+ENRICHED_SALES_SQL = f"""
+WITH {SALES_PARSED}, {REGIONS}, {CHANGES}
+SELECT sales_id, event_time, event_date, s.region_id, s.product_id, s.employee_id, quantity, sales_amount, city, product_name, category,
+       employee_name AS seller_name, role AS seller_role, department AS seller_department, h.region_id AS seller_region_id
+FROM sales_valid s LEFT JOIN regions r ON r.region_id = s.region_id LEFT JOIN product_catalog p ON p.product_id = s.product_id
+LEFT JOIN history h ON h.employee_id = s.employee_id AND start_date <= event_date AND (end_date IS NULL OR event_date < end_date)"""
+
+
 ORACLES = {
+    "month_end_close": MONTH_END_CLOSE_SQL,
+    "employment_check": EMPLOYMENT_CHECK_SQL,
+    "enriched_sales": ENRICHED_SALES_SQL,
     "clean_sales": CLEAN_SALES_SQL,
     "quarantine_sales": QUARANTINE_SALES_SQL,
     "clean_expenses": CLEAN_EXPENSES_SQL,

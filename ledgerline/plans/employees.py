@@ -11,7 +11,7 @@ from ledgerline.functions.calendar import hour_start
 from ledgerline.functions.labels import regional_multiplier_text, salary_band
 from ledgerline.functions.money import scale_truncate
 from ledgerline.operators.dedup import drop_replays, earliest_per_key
-from ledgerline.operators.history import (ATTRIBUTES, DIMENSION_COLUMNS, current, full_history,
+from ledgerline.operators.history import (ATTRIBUTES, DIMENSION_COLUMNS, current, employment, full_history,
                                           history_by_run, usable_changes, valid_on)
 from ledgerline.operators.parse import flatten_changes
 from ledgerline.plans.cleaning import expense_facts, sales_facts
@@ -192,3 +192,21 @@ def flatten_employee_changes(spark: SparkSession, root: str) -> DataFrame:
     cols = ["event_id", "employee_id"] + [f"before_{a}" for a in ATTRIBUTES] + \
         [f"after_{a}" for a in ATTRIBUTES] + ["operation", "event_time", "offset"]
     return rows.select(*cols, F.current_timestamp().alias("processed_time"))
+
+
+def employment_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and expenses booked to people who weren't employed that day, with the nearest day on which they were
+    hired or left and how far off it is."""
+    def booked(facts: DataFrame, feed: str, key: str, amount: str) -> DataFrame:
+        return facts.where("employee_id is not null and event_date is not null").select(
+            F.lit(feed).alias("feed"), F.col(key).alias("fact_id"), "employee_id", "event_date", F.col(amount).alias("amount"))
+    facts = booked(sales_facts(spark, root), "sales", "sales_id", "sales_amount").unionByName(
+        booked(expense_facts(spark, root), "expenses", "expense_id", "expense_amount"))
+    away = F.filter("gaps", lambda g: (g.left_on <= F.col("event_date")) & (g.back_on.isNull() | (F.col("event_date") < g.back_on)))
+    off = (facts.join(employment(employee_history(spark, root)), "employee_id", "left")
+           .withColumn("left_on", F.get(away, F.lit(0)).left_on)
+           .withColumn("reason", F.expr("""case when hired is null then 'unknown' when event_date < hired then 'before_hire'
+                                                when left_on is not null then 'after_exit' end"""))
+           .where("reason is not null").withColumn("nearest_date", F.expr("if(reason = 'before_hire', hired, left_on)")))
+    return off.select("feed", "fact_id", "employee_id", "event_date", "amount", "reason", "nearest_date",
+                      F.abs(F.datediff("event_date", "nearest_date")).alias("days_off"))

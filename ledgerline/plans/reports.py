@@ -15,6 +15,9 @@ from ledgerline.operators.enrich import join_lookup
 from ledgerline.operators.rollups import with_city
 from ledgerline.plans.cleaning import (expense_facts, kept_sales, region_dimension, sales_facts,
                                        sales_quarantine_from)
+from ledgerline.plans.employees import employee_history
+from ledgerline.session import fresh_dir
+from ledgerline.sinks.tables import overwrite_partitions
 from ledgerline.sources.messages import read_table
 
 
@@ -217,3 +220,20 @@ def product_daily_velocity(spark: SparkSession, root: str, days: int = 7) -> Dat
     daily = daily.select("product_id", "event_date", units, orders)
     trailing = Window.partitionBy("product_id").orderBy("event_date").rowsBetween(-(days - 1), 0)
     return daily.withColumn("trailing_avg_units", F.sum("units").over(trailing) / F.lit(float(days)))
+
+
+def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean sale with its city, its product and the seller as they were on the sale date, from a table
+    partitioned by event_date that it writes."""
+    columns = ["sales_id", "event_time", "event_date", "region_id", "product_id", "employee_id", "quantity", "sales_amount"]
+    sellers = employee_history(spark, root).select(
+        F.col("employee_id").alias("seller_id"), "start_date", "end_date",
+        *[F.col(c).alias(f"seller_{c.removeprefix('employee_')}") for c in ("employee_name", "role", "department", "region_id")])
+    wide = join_lookup(sales_facts(spark, root).select(*columns), region_dimension(spark, root).select("region_id", "city"), "region_id", "left")
+    wide = join_lookup(wide, _catalog(spark, root).select("product_id", "product_name", "category"), "product_id", "left")
+    then = F.expr("employee_id = seller_id and start_date <= event_date and (end_date is null or event_date < end_date)")
+    wide = join_lookup(wide, sellers, then, "left").select(
+        *columns, "city", "product_name", "category", "seller_name", "seller_role", "seller_department", "seller_region_id")
+    path = fresh_dir(spark, "enriched-sales")
+    overwrite_partitions(wide, path, ["event_date"])
+    return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)

@@ -185,16 +185,20 @@ def hourly_expense_by_run(spark: SparkSession, root: str) -> DataFrame:
     return with_city(summary, region_dimension(spark, root)).select(*EXPENSE_SUMMARY_COLUMNS)
 
 
-def profit_by_run_from(sales: DataFrame, expenses: DataFrame, regions: DataFrame, size: str,
-                       delay: str) -> DataFrame:
-    """Per-run profit over valid facts that carry their message's broker ``timestamp``: a row
-    counts unless its window had already closed when its run started."""
+def profit_windows_by_run(sales: DataFrame, expenses: DataFrame, size: str, delay: str) -> DataFrame:
+    """Per-run profit by region over valid facts that carry their message's broker ``timestamp``:
+    a row counts unless its window had already closed when its run started."""
     led = _runs(ledger(_timed(sales), _timed(expenses), extra=("timestamp",)))
     marked = with_run_watermark(led, "run_hour", delay)
     windowed = marked.withColumn("window_end", F.window("event_time", size).end)
     counted = windowed.filter(~window_closed_for_run()).drop("window_end")
-    summary = _closed_for_runs(counted, profit_by_window, size)
-    return with_city(summary, regions).select(*PROFIT_SUMMARY_COLUMNS)
+    return _closed_for_runs(counted, profit_by_window, size)
+
+
+def profit_by_run_from(sales: DataFrame, expenses: DataFrame, regions: DataFrame, size: str,
+                       delay: str) -> DataFrame:
+    """The same by city, as published."""
+    return with_city(profit_windows_by_run(sales, expenses, size, delay), regions).select(*PROFIT_SUMMARY_COLUMNS)
 
 
 def hourly_profit_by_run(spark: SparkSession, root: str) -> DataFrame:

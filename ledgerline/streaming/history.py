@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.history import DIMENSION_COLUMNS, full_history, usable_changes
+from ledgerline.functions.calendar import hour_start
+from ledgerline.operators.history import DIMENSION_COLUMNS, full_history, history_by_run, merge_changes, usable_changes
 from ledgerline.operators.parse import IMAGE_FIELDS
-from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
+from ledgerline.sinks.tables import is_empty, mark, marks_of, overwrite_partitions, read_or_empty
 from ledgerline.streaming.control import start_batches
 
 # Key buckets of the change log; a batch of a few changes rewrites only a few of them.
@@ -30,6 +31,11 @@ CHANGE_SCHEMA = T.StructType(
     + [T.StructField("operation", T.StringType()), T.StructField("event_time", T.TimestampType()),
        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
        T.StructField("timestamp", T.TimestampType()), T.StructField("key_bucket", T.IntegerType())])
+DIMENSION_SCHEMA = T.StructType(
+    [T.StructField("surrogate_key", T.StringType()), T.StructField("employee_id", T.LongType())]
+    + [T.StructField(n, _KINDS[k]) for n, k in IMAGE_FIELDS]
+    + [T.StructField("start_date", T.DateType()), T.StructField("end_date", T.DateType()),
+       T.StructField("is_curr", T.BooleanType()), T.StructField("is_del", T.BooleanType()), T.StructField("key_bucket", T.IntegerType())])
 
 
 class DimensionUpkeep:
@@ -62,13 +68,17 @@ class DimensionUpkeep:
             self._stage(batch, stage)
             mark(self.spark, self.markers, run_id, "staged")
         self._maybe_fail("after_stage")
+        staged = self._apply(stage)
+        mark(self.spark, self.markers, run_id)
+        self.counts[batch_id] = batch.count(), staged.count()
+
+    def _apply(self, stage: str) -> DataFrame:
         staged = self.spark.read.schema(CHANGE_SCHEMA).parquet(stage)
         overwrite_partitions(staged, self.log, ["key_bucket"])
         self._maybe_fail("between_writes")
         dim = full_history(staged).withColumn("key_bucket", self._bucket())
         overwrite_partitions(dim.select(*DIMENSION_COLUMNS, "key_bucket"), self.dimension, ["key_bucket"])
-        mark(self.spark, self.markers, run_id)
-        self.counts[batch_id] = batch.count(), staged.count()
+        return staged
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int")
@@ -90,6 +100,38 @@ class DimensionUpkeep:
         return self.spark.read.parquet(self.dimension).select(*DIMENSION_COLUMNS)
 
 
+class DimensionMerge(DimensionUpkeep):
+    """foreachBatch handler that merges each batch into the dimension as it is stored, by the rule of ``history_by_run``.
+
+    Only rows in force and new changes decide, so the cost follows the batch and not the length of the history.
+    The log tells changes that were sent again. A batch may hold one hourly run or the backlog of many; a run
+    must not be split over batches.
+    """
+
+    def _stage(self, batch: DataFrame, stage: str) -> None:
+        """Write the touched buckets of the log and the dimension as they are after the batch beside them."""
+        change = ["employee_id", "event_time", "operation"]
+        fresh = usable_changes(batch).withColumn("key_bucket", self._bucket())
+        touched = [r[0] for r in fresh.select("key_bucket").distinct().collect()]  # at most `buckets`
+        log = read_or_empty(self.spark, self.log, CHANGE_SCHEMA).where(F.col("key_bucket").isin(touched))
+        new = fresh.join(log.select(*change), change, "left_anti").withColumn("run", hour_start("timestamp"))
+        if is_empty(self.spark, self.dimension, DIMENSION_SCHEMA):
+            merged = history_by_run(new, "run")
+        else:
+            stored = self.spark.read.schema(DIMENSION_SCHEMA).parquet(self.dimension).where(F.col("key_bucket").isin(touched))
+            merged = merge_changes(stored, new, "run")
+        log.unionByName(new.select(*CHANGE_SCHEMA.fieldNames())).write.mode("overwrite").partitionBy("key_bucket").parquet(f"{stage}/log")
+        merged = merged.select(*DIMENSION_COLUMNS).withColumn("key_bucket", self._bucket())
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{stage}/dimension")
+
+    def _apply(self, stage: str) -> DataFrame:
+        staged = self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{stage}/log")
+        overwrite_partitions(staged, self.log, ["key_bucket"])
+        self._maybe_fail("between_writes")
+        overwrite_partitions(self.spark.read.schema(DIMENSION_SCHEMA).parquet(f"{stage}/dimension"), self.dimension, ["key_bucket"])
+        return staged
+
+
 def start_upkeep(spark: SparkSession, changes: DataFrame, root: str, checkpoint: str,
                  buckets: int = DEFAULT_BUCKETS):
     """Drain-and-stop upkeep over a stream of flattened changes (with partition, offset, timestamp)."""

@@ -2,7 +2,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from ledgerline.plans import cleaning, employees, feeds, reports, summaries
+from ledgerline.plans import cleaning, closing, employees, feeds, reports, summaries
 from ledgerline.plans.duckdb_sql import ORACLES
 
 QUERIES = {
@@ -52,6 +52,9 @@ QUERIES = {
     "flatten_employee_changes": employees.flatten_employee_changes,
     "hourly_daily_reconciliation": summaries.hourly_daily_reconciliation,
     "product_daily_velocity": reports.product_daily_velocity,
+    "month_end_close": closing.month_end_close,
+    "employment_check": employees.employment_check,
+    "enriched_sales": reports.enriched_sales,
 }
 TABLES = ["sales_messages", "expense_messages", "employee_messages", "region_messages", "product_catalog"]
 

@@ -3,6 +3,7 @@ import os
 import tempfile
 
 from helpers import T0, messages, sale
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.history import DIMENSION_COLUMNS
@@ -10,7 +11,7 @@ from ledgerline.plans import cleaning, employees, summaries
 from ledgerline.sources.messages import FEEDS, read_feed, stream_feed, table_path
 from ledgerline.streaming.cleaning import IncrementalCleaner, accepted_schema, read_facts, read_quarantine, start_cleaning
 from ledgerline.streaming.control import await_all
-from ledgerline.streaming.history import DimensionUpkeep
+from ledgerline.streaming.history import DimensionMerge, DimensionUpkeep
 from ledgerline.streaming.landing import land_feeds, read_raw
 from ledgerline.streaming.refresh import RefreshPipeline
 from ledgerline.streaming.summaries import hourly_sales_stream, profit_stream, start_append
@@ -147,6 +148,27 @@ def test_dimension_upkeep_loses_nothing_to_stops(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("table", ["odd", "sf0.01"])
+def test_merging_batch_by_batch_with_stops_equals_the_merge_rule(spark, data_dir, table):
+    root = f"{data_dir}/{table}"
+    rows = employees.change_rows(spark, root).withColumn("hour", F.date_trunc("hour", "timestamp")).persist()
+    hours = [r[0] for r in rows.select("hour").distinct().orderBy("hour").collect()]
+    # single hours and backlogs of many; every other batch is stopped once and tried again, or sent twice
+    cuts = [0, 1, 2, 3, len(hours) // 4, len(hours) // 2, len(hours) // 2 + 1, len(hours)]
+    merge = DimensionMerge(spark, _work("merge"), buckets=2)
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        batch = rows.where(F.col("hour").isin(hours[start:end])).drop("hour")
+        for stop in ((None,), ("after_stage", None), ("between_writes", None), (None, None))[k % 4]:
+            merge.fail_at = stop
+            try:
+                merge(batch, k)
+            except RuntimeError:
+                assert stop is not None
+    want = employees.employee_history_by_run(spark, root).select(*DIMENSION_COLUMNS)
+    got = merge.read()
+    assert got.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_messages_without_id_are_quarantined_once_across_runs(spark, tmp_path):
     # Made-up sales without an id; the second run brings the first two again.
     cleaner = IncrementalCleaner(spark, "sales", str(tmp_path), 4)
