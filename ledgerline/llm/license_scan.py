@@ -117,7 +117,8 @@ def _scanned(batches: Iterator[pa.RecordBatch], phrases: dict[str, str], automat
                 found[owner[at]].append({"label": label, "template": False, "start": at - words.first[owner[at]], "words": len(phrase)})
         for automaton in automata:
             for at in _places(words, owner, automaton.opening[1]):
-                begin, end = words.first[owner[at]], words.first[owner[at] + 1]
+                begin = words.first[owner[at]]
+                end = min(words.first[owner[at] + 1], at + len(automaton.words))  # a step reads one word at most
                 if (stop := automaton.match(words.hashes[at:end].tolist(), 0)) is not None:
                     found[owner[at]].append({"label": automaton.label, "template": True, "start": at - begin, "words": stop})
         kind = pa.list_(pa.struct([("label", pa.string()), ("template", pa.bool_()), ("start", pa.int64()), ("words", pa.int64())]))
