@@ -40,10 +40,9 @@ from ledgerline.llm.words import blank_bytes, grams, mix, slices, split_words
 
 #: Rows of the subset table that cost as much as one candidate's share of list scans.
 LIST_COST = 32
-#: Sets a block; a task scans the lists of two blocks.
-BLOCK_SETS = 2000
-#: Times that a set with empty parts is dealt out.
-_DEALS = 6
+#: Shingles a block, each set counting as ``SET_COST`` more; a task scans the lists of two blocks.
+BLOCK_SHINGLES = 2_000_000
+SET_COST = 500
 _SPREAD = np.uint64(0xD1342543DE82EF95)
 #: A sketch has so many groups of so many minimal hashes.
 SKETCH = (16, 5)
@@ -51,11 +50,15 @@ SKETCH = (16, 5)
 
 @dataclass(frozen=True)
 class Threshold:
-    """Sets link when 100 * intersection >= percent * union."""
+    """Sets link when 100 * intersection >= percent * union. Below 70 percent, linked sets can differ in too much to share a part."""
 
     percent: int = 90
     shingle_words: int = 3
 
+    def __post_init__(self) -> None:
+        if not 70 <= self.percent <= 100:
+            raise ValueError(f"percent must be from 70 to 100, not {self.percent}")
+
     def overlap(self, a: int, b: int) -> int:
         """The least intersection of linked sets of these sizes."""
         return -(-self.percent * (a + b) // (100 + self.percent))
@@ -67,9 +70,9 @@ class Threshold:
     def subsets(self, n: int) -> int:
         return sum(comb(n, n - self.overlap(n, b)) for b in self.partners(n))
 
-    def parts(self, largest: int) -> int:
-        """Parts for sets up to this size: two more than linked sets differ in elements."""
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 2
+    def differences(self, largest: int) -> int:
+        """The most elements that are in only one of two linked sets up to this size."""
+        return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
     @property
     def light(self) -> int:
@@ -97,7 +100,7 @@ def jaccard_groups(docs: DataFrame, threshold: Threshold = Threshold(), sketch:
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     keyed = docs.mapInArrow(lambda b: _keyed_sets(b, threshold, sketch), "row long, doc_id long, n_shingles int, set_key long, subsets array<long>, parts array<long>")
     sets = saved(keyed, "shingle-sets")
-    firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.expr(_FIRST)).alias("first"))
+    firsts = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.expr(_FIRST)).alias("first"), F.max("n_shingles").alias("size"))
     links = connected_components(_light_links(sets).union(_heavy_links(docs, sets, firsts, threshold)))
     classes = firsts.join(links.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = classes.groupBy("component").agg(F.min("first").alias("first"))
@@ -172,26 +175,23 @@ def _size_classes(lowest: int) -> list[int]:
 def _part_keys(s: np.ndarray, threshold: Threshold, lowest: int) -> np.ndarray:
     """Keys of the set's parts, for its own size class and the next if a partner may be there.
 
-    Linked sets agree in at least two parts. These say nothing if they are empty in both sets, so a
-    set with two or more empty parts is dealt out anew, up to ``_DEALS`` times; a partner that
-    shares nothing else with it has empty parts too and does the same.
+    A set is dealt into more parts than linked sets differ in elements. Each element changes one part, so if
+    more parts than that have elements, a partner agrees with one of them. Otherwise the set is dealt out anew,
+    into more parts. Of two linked sets, both are dealt out as often as the one that needs it less.
     """
     classes, n, out = _size_classes(lowest), len(s), []
     own = int(np.searchsorted(classes, n, "right")) - 1
     for level in (own, own + 1) if threshold.partners(n)[-1] >= classes[own + 1] else (own,):
-        m = threshold.parts(classes[level + 1] - 1)
-        for deal in range(_DEALS + 1):
-            place = mix(np.array([level * (_DEALS + 1) + deal + 1], np.uint64))
-            if deal == _DEALS:
-                out.append(place)
-                break
+        differ = threshold.differences(classes[level + 1] - 1)
+        m, full = differ + 2, ()
+        while len(full) <= differ:
+            place = mix(np.array([level << 32 | m], np.uint64))
             part = ((mix(s + place) >> np.uint64(20)) % np.uint64(m)).astype(np.int64)
             sums = np.zeros(m, np.uint64)
             np.add.at(sums, part, s)
             full = np.flatnonzero(np.bincount(part, minlength=m))
             out.append(mix(sums[full] + mix(full.astype(np.uint64) * _SPREAD + place)))
-            if m - len(full) < 2:
-                break
+            m += m // 8 + 1
     return np.concatenate(out).view(np.int64)
 
 
@@ -224,8 +224,8 @@ def _heavy_links(docs: DataFrame, sets: DataFrame, firsts: DataFrame, threshold:
 
     # One document stands for each set; its text is read again, so sets needn't be stored. Candidates grow
     # with the documents, so a broadcast would suit small inputs alone.
-    members = saved(groups.withColumnRenamed("node", "set_key").join(firsts, "set_key").select("set_key", "component", "first.row"), "candidates")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    members = saved(groups.withColumnRenamed("node", "set_key").join(firsts, "set_key").select("set_key", "component", "size", "first.row"), "candidates")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.col("size") + SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)"))
     pairs = F.explode(F.expr("transform(sequence(0, blocks - 1), x -> struct(least(x, block) as x, greatest(x, block) as y))"))
     texts = docs.join(members.hint("merge"), "row").select("set_key", "component", "block", "blocks", "text")

@@ -8,6 +8,8 @@ DataFrame and SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ KINDS = [kind for kind, *_ in STRONG + WEAK]
 #: Assignments that can be the secret part of a credential: those of anything but an access identifier.
 _ASSIGNED = ("assigned", STRONG[0][1].replace("([A-Za-z0-9+/_.=-]+)", "(?![A-Za-z0-9+/_.=-]*AKIA[A-Z0-9]{12})([A-Za-z0-9+/_.=-]+)"), *STRONG[0][2:])
 _SPAN = "array<struct<start: long, rank: int, end: long>>"
+#: Characters a block of a text that is redacted.
+_BLOCK = 4096
 
 
 def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
@@ -62,15 +66,35 @@ def _spans(rank: int, kind: str, pattern: str, group: int, least: int) -> Column
     rule = F.lit(pattern)
     between, whole, part = F.split("text", pattern, -1), F.regexp_extract_all("text", rule, F.lit(0)), F.regexp_extract_all("text", rule, F.lit(group))
     pieces = F.arrays_zip(between.alias("between"), whole.alias("whole"), part.alias("part"))
-    begun = F.struct(F.lit(0).cast("long").alias("upto"), F.expr(f"cast(array() as {_SPAN})").alias("found"))
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["upto"] + F.length(piece["between"])
+    def step(upto: Column, piece: Column) -> tuple[Column, Column]:
+        start = upto + F.length(piece["between"])
         end = start + F.coalesce(F.length(piece["whole"]), F.lit(0))
-        span = F.struct(start.cast("long").alias("start"), F.lit(rank).alias("rank"), end.cast("long").alias("end"))
-        return F.struct(end.cast("long").alias("upto"), F.when(F.length(piece["part"]) >= least, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+        return end, F.when(F.length(piece["part"]) >= least, F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
+
+    return F.when(F.col("text").rlike(pattern), _along(pieces, step, "struct<start: long, rank: int, end: long>")).otherwise(F.expr(f"cast(array() as {_SPAN})"))
+
+
+def _along(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str, group: int = 256) -> Column:
+    """What ``step`` makes of the place reached in a text and each item in turn: the next place, and an output of type ``kind`` or null.
+
+    An array is copied whenever it grows, so outputs are gathered in groups. A text full of matches takes time in proportion.
+    """
+    none = F.expr(f"cast(array() as array<{kind}>)").alias("found")
+
+    def add(done: Column, item: Column) -> Column:
+        upto, out = step(done["upto"], item)
+        return F.struct(upto.alias("upto"), F.when(out.isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(out))).alias("found"))
+
+    groups = _once(items, lambda all: F.transform(F.sequence(F.lit(0), ((F.size(all) - 1) / group).cast("int")), lambda g: F.slice(all, g * group + 1, F.lit(group))))
+    begun = F.array(F.struct(F.lit(0).cast("long").alias("upto"), none))
+    more = lambda done, some: F.concat(done, F.array(F.aggregate(some, F.struct(F.element_at(done, -1)["upto"].alias("upto"), none), add)))
+    return F.aggregate(groups, begun, more, lambda done: F.flatten(F.transform(done, lambda d: d["found"])))
+
 
-    return F.when(F.col("text").rlike(pattern), F.aggregate(pieces, begun, step, lambda done: done["found"])).otherwise(F.expr(f"cast(array() as {_SPAN})"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def written(spans: Column | str) -> Column:
@@ -82,13 +106,16 @@ def written(spans: Column | str) -> Column:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` (doc_id: long, text, and any others) with ``mark`` in place of each secret; spans that overlap get one."""
     spans = find_secrets(docs).select("row", F.array_sort(F.concat("strong", "linked")).alias("spans")).where("size(spans) > 0").dropDuplicates(["row"])
-    begun = F.struct(F.lit(0).cast("long").alias("upto"), F.lit("").alias("text"))
+    # The text between secrets is cut from blocks, as finding a place in a text means reading all before it.
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.when(span["start"] >= done["upto"], F.concat(done["text"], F.substring("text", (done["upto"] + 1).cast("int"), (span["start"] - done["upto"]).cast("int")), F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["upto"], span["end"]).alias("upto"), kept.alias("text"))
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / _BLOCK).cast("int") for place in (start, end))
+        return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr((start - first * _BLOCK + 1).cast("int"), (end - start).cast("int"))
 
-    rest = lambda done: F.concat(done["text"], F.expr("text").substr((done["upto"] + 1).cast("int"), F.length("text")))
+    between = _along(F.col("spans"), lambda upto, span: (F.greatest(upto, span["end"]), F.when(span["start"] >= upto, F.struct(upto.alias("start"), span["start"].alias("end")))), "struct<start: long, end: long>")
+    last = F.array_max(F.transform("spans", lambda s: s["end"]))
+    pieces = lambda blocks: F.concat(F.transform(between, lambda p: cut(blocks, p["start"], p["end"])), F.array(cut(blocks, last, F.length("text"))))
     keyed = folded(docs).join(spans, "row", "left")
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", begun, step, rest))
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(_once(blocks, pieces), mark))
     return unfolded(keyed.withColumn("text", clean), docs.columns)

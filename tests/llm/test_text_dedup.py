@@ -1,5 +1,6 @@
 """Jaccard groups and repeated passages against plain versions."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from corpus import documents, gibberish, lowest_reachable, odd_documents, words
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.jaccard_join import Threshold, jaccard_groups
+from ledgerline.llm.jaccard_join import Threshold, _part_keys, jaccard_groups
 from ledgerline.llm.substring_dedup import remove_repeats
 from ledgerline.llm.words import blank_bytes, split_words
 
@@ -49,6 +50,26 @@ def test_groups_of_all_sizes_equal_pairwise_comparison(spark, threshold):
     assert found_groups(docs, threshold) == expected_groups(docs.collect(), threshold)
 
 
+def test_long_texts_share_parts_only_if_similar():
+    rng, threshold = np.random.default_rng(5), Threshold()
+    lowest = threshold.partners(threshold.light + 1)[0]
+    keys = lambda s: set(_part_keys(np.unique(s), threshold, lowest).tolist())
+    for n in (3_000, 40_000, 300_000):
+        a, b = rng.integers(1 << 63, size=(2, n)).astype(np.uint64)
+        near = np.concatenate([a[: n - n // 20], b[: n // 20]])  # a twentieth changed: a similarity of 0.905
+        assert keys(a) & keys(near)
+        assert not keys(a) & keys(b)
+
+
+def test_book_length_texts(spark):
+    books = [gibberish(40_000, seed, 10**6) for seed in range(12)]
+    docs = documents(spark, [" ".join(t) for b in books for t in (b, edited(b, 300, 99))])
+    begun = time.monotonic()
+    found = {r.doc_id: r.component_id for r in jaccard_groups(docs).collect()}
+    assert found == {i: i - (i + 1) % 2 for i in range(1, 25)}
+    assert time.monotonic() - begun < 60
+
+
 def test_sketch_finds_similar_documents(spark):
     texts = [edited(gibberish(200, n, 5000), k, n + k) for n in range(30) for k in (0, 1, 3)]
     docs = documents(spark, [" ".join(t) for t in texts])
