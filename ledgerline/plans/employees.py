@@ -11,11 +11,12 @@ from ledgerline.functions.calendar import hour_start
 from ledgerline.functions.labels import regional_multiplier_text, salary_band
 from ledgerline.functions.money import scale_truncate
 from ledgerline.operators.dedup import drop_replays, earliest_per_key
+from ledgerline.operators.erasure import leavers, without_names
 from ledgerline.operators.history import (ATTRIBUTES, DIMENSION_COLUMNS, current, employment, full_history,
                                           history_by_run, usable_changes, valid_on)
 from ledgerline.operators.parse import flatten_changes
 from ledgerline.plans.cleaning import expense_facts, sales_facts
-from ledgerline.session import use_utc
+from ledgerline.session import fresh_dir, use_utc
 from ledgerline.sources.messages import read_feed
 
 DEFAULT_SNAPSHOT_DATE = dt.date(2025, 12, 31)
@@ -194,6 +195,22 @@ def flatten_employee_changes(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*cols, F.current_timestamp().alias("processed_time"))
 
 
+def erase_leavers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the employee feed anew without the names of people who have left, rebuild the history from it, and read the
+    feed back as flat changes.
+
+    Both tables go to a new folder. The old ones are left to their owner to delete, once the new ones are in use.
+    """
+    use_utc(spark)
+    folder = fresh_dir(spark, "erased")
+    messages = read_feed(spark, root, "employees")
+    without_names(messages, leavers(employee_history(spark, root))).write.parquet(f"{folder}/feed")
+    changed = flatten_changes(drop_replays(spark.read.parquet(f"{folder}/feed")), keep=("partition", "offset"))
+    full_history(usable_changes(changed)).select(*DIMENSION_COLUMNS).write.parquet(f"{folder}/history")
+    sides = [f"{side}_{a}" for side in ("before", "after") for a in ATTRIBUTES]
+    return changed.select("partition", "offset", "event_id", "employee_id", *sides, "operation", "event_time")
+
+
 def employment_check(spark: SparkSession, root: str) -> DataFrame:
     """Sales and expenses booked to people who weren't employed that day, with the nearest day on which they were
     hired or left and how far off it is."""

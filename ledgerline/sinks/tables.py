@@ -68,6 +68,13 @@ def marks_of(spark: SparkSession, markers_path: str, run_id: str) -> set[str]:
     return {r[0] for r in m.select("stage").distinct().collect()}
 
 
+def unfinished_runs(spark: SparkSession, markers_path: str) -> list[str]:
+    """Runs whose staged outputs were not all applied: marked staged more often than committed."""
+    times = lambda stage: F.count_if(F.col("stage") == stage)
+    runs = read_or_empty(spark, markers_path, MARKER_SCHEMA).groupBy("run_id").agg((times("staged") > times("committed")).alias("open"))
+    return sorted(r.run_id for r in runs.where("open").collect())
+
+
 def mark(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> None:
     """Record one stage of a run; called only after the run's writes for ``stage`` succeeded."""
     row = [(stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]

@@ -1,11 +1,12 @@
 """Rebuild the clean facts for a range of event dates from the raw feed.
 
 Deduplication still spans the whole feed (a sale whose winning copy lies outside the
-range stays out of it), but only the date partitions inside the range are replaced, in
+range stays out of it), but only the dates inside the range are replaced, in
 the fact table and the quarantine alike, and the id index is re-pointed for the ids
-whose kept copy lies in the range. Rebuilt rows go to one ``run=`` partition per date
-named after the range; the other run partitions of those dates are emptied. Running it
-twice leaves the same tables.
+whose kept copy lies in the range. Readers of the facts switch to all rebuilt dates at once.
+
+Everything is staged before anything is replaced. A rebuild that stopped later is finished from
+its staged files when it is called again. Running it twice leaves the same tables.
 """
 
 from __future__ import annotations
@@ -16,16 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import event_date
-from ledgerline.sinks.tables import overwrite_partitions, read_or_empty
+from ledgerline.sinks import editions
+from ledgerline.sinks.tables import mark, overwrite_partitions, read_or_empty, unfinished_runs
 from ledgerline.streaming.cleaning import (DEFAULT_BUCKET_BITS, PARTS, SPECS, CleaningTables, empty_partition,
-                                           id_bucket, index_schema, table_schema)
+                                           id_bucket, index_schema, partition_folder, table_schema)
 
 
 def reprocess_dates(spark: SparkSession, messages: DataFrame, root: str, from_date: dt.date, to_date: dt.date,
                     feed: str = "sales", bucket_bits: int = DEFAULT_BUCKET_BITS) -> None:
     """Replace the ``[from_date, to_date]`` partitions of the cleaning tables under ``root``."""
-    spec, t, key = SPECS[feed], CleaningTables(root), SPECS[feed].key
-    run = f"rebuild-{from_date}-{to_date}"
+    t, run = CleaningTables(root), f"rebuild-{from_date}-{to_date}"
+    waiting = unfinished_runs(spark, t.markers)
+    if others := [w for w in waiting if w != run]:
+        raise RuntimeError(f"runs to be finished before dates are rebuilt: {', '.join(others)}")
+    if not waiting:
+        _stage(spark, messages, t, run, from_date, to_date, feed, bucket_bits)
+        mark(spark, t.markers, run, "staged")
+    _apply(spark, t, run, from_date, to_date, feed)
+    mark(spark, t.markers, run)
+
+
+def _stage(spark: SparkSession, messages: DataFrame, t: CleaningTables, run: str, from_date: dt.date, to_date: dt.date,
+           feed: str, bucket_bits: int) -> None:
+    spec, key = SPECS[feed], SPECS[feed].key
     in_range = F.col("event_date").between(F.lit(from_date), F.lit(to_date))
     fact_schema, quar_schema = table_schema(spark, feed, "facts"), table_schema(spark, feed, "quarantine")
 
@@ -38,8 +52,10 @@ def reprocess_dates(spark: SparkSession, messages: DataFrame, root: str, from_da
                      .withColumn("valid", F.coalesce("valid", F.lit(False))).withColumn("run", F.lit(run))
                      .withColumn("id_bucket", id_bucket(key, bucket_bits)).select(*index_schema(key).fieldNames()))
 
-    stage = f"{root}/_staging/{run}"
-    facts.write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
+    stage, edition = t.staging(run), editions.new_edition()
+    facts.withColumn("edition", F.lit(edition)).write.mode("append").partitionBy(*editions.PARTS).parquet(t.facts)
+    days = [(from_date + dt.timedelta(n), edition, []) for n in range((to_date - from_date).days + 1)]
+    spark.createDataFrame(days, "event_date date, edition string, runs array<string>").write.mode("overwrite").parquet(f"{stage}/editions")
     quar.write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/quarantine")
     old_index = read_or_empty(spark, t.index, index_schema(key))
     touched = [r[0] for r in rebuilt_index.select("id_bucket").unionByName(
@@ -49,12 +65,16 @@ def reprocess_dates(spark: SparkSession, messages: DataFrame, root: str, from_da
                  .join(rebuilt_index.select(key), key, "left_anti").unionByName(rebuilt_index))
     index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
 
-    for part, path, schema in (("facts", t.facts, fact_schema), ("quarantine", t.quarantine, quar_schema)):
-        before = read_or_empty(spark, path, schema).filter(in_range).select(*PARTS).distinct().collect()
-        staged = spark.read.schema(schema).parquet(f"{stage}/{part}")
-        overwrite_partitions(staged, path, PARTS)
-        kept_parts = {(r[0], r[1]) for r in staged.select(*PARTS).distinct().collect()}
-        for day, old_run in ((r[0], r[1]) for r in before):
-            if (day, old_run) not in kept_parts:
-                empty_partition(spark, path, schema, day, old_run)
+
+def _apply(spark: SparkSession, t: CleaningTables, run: str, from_date: dt.date, to_date: dt.date, feed: str) -> None:
+    stage, key, schema = t.staging(run), SPECS[feed].key, table_schema(spark, feed, "quarantine")
+    in_range = F.col("event_date").between(F.lit(from_date), F.lit(to_date))
+    before = read_or_empty(spark, t.quarantine, schema).filter(in_range).select(*PARTS).distinct().collect()
+    staged = spark.read.schema(schema).parquet(f"{stage}/quarantine")
+    overwrite_partitions(staged, t.quarantine, PARTS)
+    kept = {(r[0], r[1]) for r in staged.select(*PARTS).distinct().collect()}
+    for day, old_run in ((r[0], r[1]) for r in before):
+        if (day, old_run) not in kept:
+            empty_partition(spark, partition_folder(t.quarantine, day, old_run), schema)
     overwrite_partitions(spark.read.schema(index_schema(key)).parquet(f"{stage}/index"), t.index, ["id_bucket"])
+    editions.publish(spark.read.parquet(f"{stage}/editions"), t.editions)

@@ -4,6 +4,8 @@ Tables under ``root``:
 
 * ``facts/`` and ``quarantine/`` partitioned by ``event_date`` and then ``run``: each run
   appends its own ``run=`` partitions, so a run never rewrites the rows of a whole day;
+* ``editions/``: which edition of each date's facts is current (``sinks.editions``). Merging small
+  files and rebuilding dates write a new edition; runs write to the current one;
 * ``index/``: one row per business id with where its kept copy lives (date, run,
   valid or not), partitioned by an id-range bucket (ids rise with send time, so a run
   touches few buckets);
@@ -42,6 +44,7 @@ from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_
                                        SALES_QUARANTINE_COLUMNS, expense_facts_from, expense_quarantine_from,
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
+from ledgerline.sinks import editions
 from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
 from ledgerline.streaming.control import start_batches
 
@@ -86,6 +89,10 @@ class CleaningTables:
     def facts(self):
         return f"{self.root}/facts"
 
+    @property
+    def editions(self):
+        return f"{self.root}/editions"
+
     @property
     def quarantine(self):
         return f"{self.root}/quarantine"
@@ -140,19 +147,21 @@ def _partition_dir(day) -> str:
     return str(day) if day is not None else "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, pairs) -> DataFrame:
-    """Rows of the given (event_date, run) partitions only, read from their own folders so
-    the table's other partitions are not even listed."""
-    if not pairs:
+def partition_folder(path: str, day, run: str, edition: str | None = None) -> str:
+    return f"{path}/{f'edition={edition}/' if edition else ''}event_date={_partition_dir(day)}/run={run}"
+
+
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, folders) -> DataFrame:
+    """Rows of the given partition folders only, so the table's other partitions are not even listed."""
+    if not folders:
         return spark.createDataFrame([], schema)
-    folders = sorted({f"{path}/event_date={_partition_dir(d)}/run={r}" for d, r in pairs})
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", path).parquet(*sorted(set(folders))).select(*schema.fieldNames())
 
 
-def empty_partition(spark: SparkSession, path: str, schema: T.StructType, day, run: str) -> None:
-    """Overwrite one (event_date, run) partition with an empty file."""
+def empty_partition(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Overwrite one partition with an empty file."""
     cols = T.StructType([f for f in schema.fields if f.name not in PARTS])
-    spark.createDataFrame([], cols).write.mode("overwrite").parquet(f"{path}/event_date={_partition_dir(day)}/run={run}")
+    spark.createDataFrame([], cols).write.mode("overwrite").parquet(folder)
 
 
 class IncrementalCleaner:
@@ -222,16 +231,18 @@ class IncrementalCleaner:
 
         # Partitions that held displaced copies: bounded by the corrections in this run.
         moved = displaced.select("event_date", "run", "valid").distinct().collect()
-        fact_parts = [(r.event_date, r.run) for r in moved if r.valid]
+        places = self._fact_places({r.event_date for r in moved if r.valid})
+        fact_parts = sorted({places(r.event_date, r.run) for r in moved if r.valid}, key=str)
         quar_parts = [(r.event_date, r.run) for r in moved if not r.valid]
         gone = displaced.select(key)
-        facts_left = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_anti")
+        fact_folders = [partition_folder(t.facts, *part) for part in fact_parts]
+        facts_left = read_partitions(spark, t.facts, self.fact_schema, fact_folders).join(gone, key, "left_anti")
         # Streams that add up accepted facts take back what a new copy replaces.
         measures = ["sales_amount", "quantity"] if self.feed == "sales" else ["expense_amount"]
-        replaced = read_partitions(spark, t.facts, self.fact_schema, fact_parts).join(gone, key, "left_semi")
+        replaced = read_partitions(spark, t.facts, self.fact_schema, fact_folders).join(gone, key, "left_semi")
         replaced = replaced.withColumns({m: -F.col(m) for m in measures}).withColumn("run", F.lit(run_id))
         replaced.select(*self.fact_schema.fieldNames()).write.mode("overwrite").parquet(f"{stage}/replaced")
-        quar_old = read_partitions(spark, t.quarantine, self.quarantine_schema, quar_parts)
+        quar_old = read_partitions(spark, t.quarantine, self.quarantine_schema, [partition_folder(t.quarantine, *part) for part in quar_parts])
         quar_left = quar_old.filter(F.col(key).isNull()).unionByName(
             quar_old.filter(F.col(key).isNotNull()).join(gone, key, "left_anti"))
 
@@ -239,9 +250,9 @@ class IncrementalCleaner:
         quar_left.unionByName(quar_rows).hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(
             f"{stage}/quarantine")
         index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
-        rewritten = ([("facts", str(d) if d is not None else None, r) for d, r in fact_parts]
-                     + [("quarantine", str(d) if d is not None else None, r) for d, r in quar_parts])
-        spark.createDataFrame(rewritten, "part string, day string, run string").coalesce(1) \
+        rewritten = ([("facts", str(d) if d is not None else None, r, e) for d, r, e in fact_parts]
+                     + [("quarantine", str(d) if d is not None else None, r, None) for d, r in quar_parts])
+        spark.createDataFrame(rewritten, "part string, day string, run string, edition string").coalesce(1) \
              .write.mode("overwrite").parquet(f"{stage}/rewritten")
         n_out, n_bad = (spark.read.schema(schema).parquet(f"{stage}/{part}").where(F.col("run") == run_id).count()
                         for part, schema in (("facts", self.fact_schema), ("quarantine", self.quarantine_schema)))
@@ -250,6 +261,18 @@ class IncrementalCleaner:
             cached.unpersist()
         return batch.count(), n_out + n_bad
 
+    def _fact_places(self, days: set):
+        """Tells where the facts of a date and run lie now: (event_date, run, edition)."""
+        found = editions.replaced_dates(self.spark, self.tables.editions).where(editions.by_date(dict.fromkeys(days, 1), "int").isNotNull())
+        now = {r.event_date: r for r in found.collect()}
+
+        def place(day, run: str) -> tuple:
+            if day not in now:
+                return day, run, editions.FIRST
+            return day, editions.MERGED if run in now[day].runs else run, now[day].edition
+
+        return place
+
     def _stage_audit(self, batch, n_out: int, n_bad: int, run_id, stage) -> None:
         if self.feed != "sales":
             return
@@ -271,7 +294,10 @@ class IncrementalCleaner:
         for part, path, schema in (("facts", t.facts, self.fact_schema),
                                    ("quarantine", t.quarantine, self.quarantine_schema)):
             staged = spark.read.schema(schema).parquet(f"{stage}/{part}")
-            overwrite_partitions(staged, path, PARTS)
+            if part == "facts":
+                overwrite_partitions(staged.withColumn("edition", editions.current_edition(spark, t.editions)), path, editions.PARTS)
+            else:
+                overwrite_partitions(staged, path, PARTS)
             self._maybe_fail("between_writes")
             mine = [a for a in rewritten if a.part == part]
             if not mine:  # the usual case: no earlier copy was displaced
@@ -280,7 +306,7 @@ class IncrementalCleaner:
                        for r in staged.select("event_date", "run").distinct().collect()}
             for a in mine:
                 if (a.day, a.run) not in present:
-                    empty_partition(spark, path, schema, a.day, a.run)
+                    empty_partition(spark, partition_folder(path, a.day, a.run, a.edition), schema)
         index = spark.read.schema(index_schema(self.spec.key)).parquet(f"{stage}/index")
         overwrite_partitions(index, t.index, ["id_bucket"])
         # This run's own fact partitions are exactly the facts it accepted; facts that they replace are reversed.
@@ -301,10 +327,17 @@ _EMPTY_MESSAGES = T.StructType([
 ])
 
 
+def stored_facts(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
+    """The fact table with the run that wrote each row. It stays as it is now, also if files are merged or dates rebuilt later."""
+    t = CleaningTables(root)
+    current = editions.current_edition(spark, t.editions)  # before the table's files are listed
+    schema = T.StructType(table_schema(spark, feed, "facts").fields + [T.StructField("edition", T.StringType())])
+    return read_or_empty(spark, t.facts, schema).where(F.col("edition") == current)
+
+
 def read_facts(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:
     """The fact table of a cleaning job (one row per id)."""
-    return read_or_empty(spark, CleaningTables(root).facts, table_schema(spark, feed, "facts")).select(
-        *SPECS[feed].fact_columns)
+    return stored_facts(spark, root, feed).select(*SPECS[feed].fact_columns)
 
 
 def read_quarantine(spark: SparkSession, root: str, feed: str = "sales") -> DataFrame:

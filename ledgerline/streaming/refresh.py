@@ -96,6 +96,7 @@ class RefreshPipeline:
                     self.timeout_s)
 
         log.table("week_to_date", "clean", "gold/week_to_date", lambda: versioned_replace(self.week_to_date(lookup, as_of), self.path("gold", "week_to_date")))
+        # Fact folders can hold replaced editions: tables() gives the facts that count.
         return {**{f"raw_{feed}": path for feed, path in raw.items()},
                 "sales_facts": self.path("clean", "sales", "facts"),
                 "expense_facts": self.path("clean", "expenses", "facts"), "changes": self.path("changes"),

@@ -3,7 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import messages
+
 from ledgerline.functions.calendar import hour_start
+from ledgerline.operators.erasure import leavers, without_names
 from ledgerline.operators.history import full_history, history_by_run, usable_changes
 from ledgerline.plans import employees
 
@@ -117,3 +120,25 @@ def changes_brute(root):
                 continue
             nxt = rows[i + 1] if i + 1 < len(rows) else None
             yield (eid, t.date(), nxt[1].date() if nxt else None, nxt is None, bool(nxt and nxt[2] == "D"), sal)
+
+
+def test_names_of_leavers_are_erased_and_nothing_else(spark, odd, small):
+    for root in (odd, small):
+        got = employees.erase_leavers(spark, root)
+        gone = {r.employee_id for r in leavers(employees.employee_history(spark, root)).collect()}
+        want = employees.change_rows(spark, root)
+        name = lambda side: F.when(~F.coalesce(F.col("employee_id").isin(*gone), F.lit(False)), F.col(f"{side}_employee_name"))
+        want = want.withColumns({f"{side}_employee_name": name(side) for side in ("before", "after")}).select(*got.columns)
+        assert gone and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_erasing_keeps_the_rest_of_the_payload(spark):
+    # Made-up people: employee 1 has left, employee 2 stays.
+    payloads = ['{"employee_id": 1, "before": {"employee_name" : "A \\"B\\" C", "salary": 1.50}, "after": null, "x": "employee_name"}',
+                '{"employee_id": 2, "after": {"employee_name": "D"}}', '{"employee_id": 1, "after": {"employee_na', None]
+    feed = messages(spark, payloads, "employee_events").withColumn("key", F.lit("1").cast("binary"))
+    left = spark.createDataFrame([(1,)], "employee_id long")
+    once = without_names(feed, left)
+    for got in (once, without_names(once, left)):
+        values = [r.value for r in got.select("offset", F.col("value").cast("string").alias("value")).orderBy("offset").collect()]
+        assert values == [payloads[0].replace('"A \\"B\\" C"', "null"), payloads[1], None, None]

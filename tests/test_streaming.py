@@ -82,7 +82,7 @@ def test_refresh_end_to_end(spark, small):
     work = _work("refresh")
     sources = {feed: table_path(small, table) for feed, table in FEEDS.items()}
     tables = RefreshPipeline(spark, sources, work, bucket_bits=8, dimension_buckets=4).run()
-    facts = spark.read.parquet(tables["sales_facts"]).drop("processed_time", "run")
+    facts = read_facts(spark, f"{work}/clean/sales").drop("processed_time")
     want = cleaning.clean_sales(spark, small).drop("processed_time")
     assert facts.exceptAll(want.select(*facts.columns)).count() == 0 and facts.count() == want.count()
     hourly = spark.read.parquet(tables["hourly_profit"])
