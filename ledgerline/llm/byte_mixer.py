@@ -23,15 +23,16 @@ ORDERS = (0, 1, 2, 3, 4, 6, 10)
 SLOTS = 1 << 20
 #: Words end with a blank, texts with a line feed.
 WORD_END, TEXT_END = 32, 10
-_BATCH = 1 << 14
 #: Bytes of a text after which its weights adapt, texts that are read side by side, and the size of the steps.
 _STRETCH, _ABREAST, _RATE = 64, 256, 0.002
+#: Log odds are kept in one byte each, so that a predictor's table fits into a core's cache.
+_STEP = np.float32(1 / 8)
 _CONTEXT, _NODE = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ByteMixer:
-    odds: np.ndarray  # of a 1 by predictor and slot; 0 where nothing was seen
+    odds: np.ndarray  # of a 1 by predictor and slot, in steps; 0 where nothing was seen
     weights: np.ndarray  # by known contexts and bit, then predictor and a constant
 
 
@@ -48,43 +49,65 @@ def spell(texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return data, starts
 
 
-def _bits(data: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of 8 bits of the bytes at some places, of which their texts have so many before: its place, the bits, and the predictors' slots."""
-    contexts, seen, here = [], np.zeros(len(at), np.uint64), data[at]
-    for back in range(max(ORDERS) + 1):
-        if back:
-            seen = seen * _CONTEXT + np.where(place >= back, data[at - np.minimum(back, place)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-        if back in ORDERS:
-            contexts.append(seen * _NODE + np.uint64(back))
-    for j in range(8):
-        node = ((np.uint64(1 << j) | (here >> np.uint8(8 - j) if j else here * np.uint8(0)).astype(np.uint64)) + np.uint64(1)) * _NODE
-        slots = []
-        for context in contexts:
-            key = context ^ node
-            slots.append((((key ^ (key >> np.uint64(29))) * _CONTEXT) >> np.uint64(44)).astype(np.int64))
-        yield j, (here >> np.uint8(7 - j)) & np.uint8(1), np.stack(slots)
+def _tiles(data: np.ndarray, starts: np.ndarray, width: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts side by side, the longest first, and of each the next ``width`` bytes (0: as many as make a good batch).
+
+    Gives how many bytes were read before, which texts these are, their bytes plus 1 with those of the
+    longest context before them (0: not in the text), and which of the tile's places lie in the text.
+    """
+    sizes, before = np.diff(starts), max(ORDERS)
+    order = np.argsort(-sizes, kind="stable")
+    for first in range(0, len(order), _ABREAST):
+        texts, begin = order[first : first + _ABREAST], 0
+        while n := int(np.searchsorted(-sizes[texts], -begin)):
+            texts = texts[:n]
+            wide = min(width or max(_STRETCH, _ABREAST * _STRETCH // n), int(sizes[texts[0]]) - begin)
+            place = begin + np.arange(-before, wide)
+            inside = (place >= 0) & (place < sizes[texts][:, None])
+            codes = (data[np.where(inside, starts[texts][:, None] + place, 0)].astype(np.uint64) + np.uint64(1)) * inside
+            yield begin, texts, codes, inside[:, before:].reshape(-1)
+            begin += wide
+
 
+def _bits(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of 8 bits of a tile's bytes: its place, the bits, and the predictors' slots.
 
-def _batches(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of ``_BATCH`` bytes: where they are, how many bytes their texts have before them, and which texts these are."""
-    for begin in range(0, int(starts[-1]), _BATCH):
-        at = np.arange(begin, min(begin + _BATCH, int(starts[-1])))
-        text = np.searchsorted(starts, at, "right") - 1
-        yield at, at - starts[text], text
+    A context and half a byte share one hash, and their bits' slots lie close together in memory.
+    """
+    before = max(ORDERS)
+    wide, contexts = codes.shape[1] - before, np.empty((len(ORDERS), len(codes), codes.shape[1] - before), np.uint64)
+    seen = np.zeros(contexts.shape[1:], np.uint64)
+    for back in range(before + 1):
+        if back:
+            seen *= _CONTEXT
+            seen += codes[:, before - back : before - back + wide]
+        if back in ORDERS:
+            np.multiply(seen + np.uint64(back), _NODE, out=contexts[ORDERS.index(back)])
+    contexts = contexts.reshape(len(ORDERS), -1)
+    here = (codes[:, before:].reshape(-1) - np.uint64(1)).astype(np.uint8)
+    for half, value, known in ((0, here >> 4, here * np.uint8(0)), (4, here & 15, (here >> 4) + np.uint8(1))):
+        keys = contexts ^ (known.astype(np.uint64) * _NODE)
+        keys ^= keys >> np.uint64(29)
+        keys *= _CONTEXT
+        keys >>= np.uint64(44)
+        keys = keys.view(np.int64)
+        for j in range(4):
+            yield half + j, (value >> (3 - j)) & 1, keys ^ (1 << j | value >> (4 - j)).astype(np.int64)
 
 
 def count_bits(data: np.ndarray, starts: np.ndarray, times: np.ndarray, counts: np.ndarray) -> None:
     """Add to counts[predictor, bit, slot] the bits of texts that occur so many times."""
-    for at, place, text in _batches(starts):
-        weight = times[text].astype(np.float32)
-        for _, bit, slots in _bits(data, at, place):
+    for _, texts, codes, inside in _tiles(data, starts):
+        weight = np.repeat(times[texts].astype(np.float32), len(inside) // len(texts)) * inside
+        for _, bit, slots in _bits(codes):
+            slots += bit * np.int64(SLOTS)
             for k, slot in enumerate(slots):
-                np.add.at(counts[k].reshape(-1), slot + bit * np.int64(SLOTS), weight)
+                np.add.at(counts[k].reshape(-1), slot, weight)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a 1 from counts of 0 and 1; rare contexts stay nearer to even."""
-    return np.log((counts[1] + 0.05) / (counts[0] + 0.05)).astype(np.float32)
+    """Log odds of a 1 from counts of 0 and 1, in steps of ``_STEP``; rare contexts stay nearer to even."""
+    return np.clip(np.rint(np.log((counts[1] + 0.05) / (counts[0] + 0.05)) / _STEP), -127, 127).astype(np.int8)
 
 
 def starting_weights() -> np.ndarray:
@@ -93,28 +116,48 @@ def starting_weights() -> np.ndarray:
     return out
 
 
-def _inputs(odds: np.ndarray, j: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _inputs(odds: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The predictors' log odds and a constant, and how many contexts are known."""
     inputs = np.ones((len(slots) + 1, slots.shape[1]), np.float32)
     for k, slot in enumerate(slots):
-        inputs[k] = odds[k][slot]
-    known = (inputs[:-1] != 0).sum(axis=0)
-    return inputs, known * 8 + j
+        inputs[k] = odds[k].take(slot, mode="wrap")
+    inputs[:-1] *= _STEP
+    return inputs, (inputs[:-1] != 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def _by_text(x: np.ndarray, texts: int) -> np.ndarray:
+    return x.reshape(len(x), texts, -1).transpose(1, 0, 2)
+
+
+def _mixed(inputs: np.ndarray, known: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+    """Weighted sums of the inputs, with weights by text (or one for all), known contexts and input."""
+    sums = weights @ _by_text(inputs, texts)
+    place = np.arange(len(known)).reshape(texts, -1)
+    place += np.arange(texts)[:, None] * (sums[0].size - place.shape[1])
+    return sums.reshape(-1)[place.reshape(-1) + known * np.int64(place.shape[1])]
+
+
+def _changes(inputs: np.ndarray, known: np.ndarray, error: np.ndarray, texts: int) -> np.ndarray:
+    """Sums of error times input by text, known contexts and input."""
+    errors = (known == np.arange(len(inputs), dtype=np.uint8)[:, None]) * error
+    return _by_text(errors, texts) @ _by_text(inputs, texts).transpose(0, 2, 1)
 
 
 def learn_weights(odds: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.05) -> tuple[np.ndarray, int]:
     """Weights after one pass over spelled texts, with steps that shrink as a weight's gradients add up; and the bytes read."""
     weights, size = starting_weights(), 0
-    steps = np.full_like(weights, 1e-3)
+    by_bit, steps = weights.reshape(-1, 8, weights.shape[1]), np.full((8, len(ORDERS) + 1, len(ORDERS) + 1), 1e-3, np.float32)
     for data, starts in texts:
         size += len(data)
-        for at, place, _ in _batches(starts):
-            for j, bit, slots in _bits(data, at, place):
-                inputs, gate = _inputs(odds, j, slots)
-                chance = 1 / (1 + np.exp(-np.clip((inputs * weights[gate].T).sum(axis=0), -30, 30)))
-                error = (bit - chance) / len(at)
-                change = np.stack([np.bincount(gate, error * x, minlength=len(weights)) for x in inputs], axis=1)
-                steps += change**2
-                weights += (rate * change / np.sqrt(steps)).astype(np.float32)
+        for _, some, codes, inside in _tiles(data, starts):
+            share = inside / np.float32(inside.sum())
+            for j, bit, slots in _bits(codes):
+                inputs, known = _inputs(odds, slots)
+                mixed = np.clip(_mixed(inputs, known, by_bit[:, j], len(some)), -30, 30)
+                error = (bit - 1 / (1 + np.exp(-mixed))) * share
+                change = _changes(inputs, known, error, len(some)).sum(axis=0)
+                steps[j] += change**2
+                by_bit[:, j] += rate * change / np.sqrt(steps[j])
     return weights, size
 
 
@@ -123,24 +166,17 @@ def score_words(model: ByteMixer, data: np.ndarray, starts: np.ndarray) -> np.nd
 
     Weights adapt after each stretch of a text, by what was read of that text alone.
     """
-    sizes, out = np.diff(starts), np.zeros(len(starts) - 1)
-    order, known = np.argsort(-sizes, kind="stable"), len(ORDERS) + 1
-    for first in range(0, len(order), _ABREAST):
-        texts = order[first : first + _ABREAST]
-        weights = np.repeat(model.weights.reshape(known, 8, -1).transpose(1, 0, 2)[:, None], len(texts), axis=1)
-        for begin in range(0, int(sizes[texts[0]]), _STRETCH):
-            n = int(np.searchsorted(-sizes[texts], -begin))  # the longest come first
-            lengths = np.minimum(sizes[texts[:n]] - begin, _STRETCH)
-            text = np.repeat(np.arange(n), lengths)
-            place = begin + np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            total = np.zeros(len(text))
-            for j, bit, slots in _bits(data, starts[texts[text]] + place, place):
-                inputs, gate = _inputs(model.odds, j, slots)
-                gate = text * known + gate // 8
-                mine = weights[j, :n].reshape(n * known, -1)
-                mixed = np.clip((inputs * mine[gate].T).sum(axis=0), -20, 20)
-                total -= np.log1p(np.exp(np.where(bit, -mixed, mixed)))
-                error = _RATE * (bit - 1 / (1 + np.exp(-mixed)))
-                mine += np.stack([np.bincount(gate, error * x, minlength=len(mine)) for x in inputs], axis=1).astype(np.float32)
-            out[texts[:n]] += np.bincount(text, total, n) / np.log(10)
+    out, gates = np.zeros(len(starts) - 1), len(ORDERS) + 1
+    for begin, texts, codes, inside in _tiles(data, starts, _STRETCH):
+        n = len(texts)
+        if not begin:  # by bit, text, known contexts and input
+            weights = np.repeat(model.weights.reshape(gates, 8, 1, -1).transpose(1, 2, 0, 3), n, axis=1)
+        chance = np.ones(len(inside))
+        for j, bit, slots in _bits(codes):
+            inputs, known = _inputs(model.odds, slots)
+            sign = bit * np.float32(2) - 1
+            right = 1 / (1 + np.exp(-sign * np.clip(_mixed(inputs, known, weights[j, :n], n), -20, 20)))
+            chance *= right
+            weights[j, :n] += _changes(inputs, known, _RATE * sign * (1 - right) * inside, n)
+        out[texts] += (np.log10(chance) * inside).reshape(n, -1).sum(axis=1)
     return out

@@ -91,9 +91,9 @@ def _learned(docs: DataFrame) -> ByteMixer:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, apart = docs.coalesce(size // BYTES_PER_TASK + 1), F.pmod("row", F.lit(4)) == 0
     tables = parts.where(~apart).select("text").mapInArrow(_bit_counts, "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
-    odds = np.zeros((len(ORDERS), SLOTS), np.float32)
+    odds = np.zeros((len(ORDERS), SLOTS), np.int8)
     for row in tables.toLocalIterator():
-        odds.reshape(-1, _BLOCK)[row["part"]] = np.frombuffer(row["odds"], np.float32)
+        odds.reshape(-1, _BLOCK)[row["part"]] = np.frombuffer(row["odds"], np.int8)
     shared = context.broadcast(odds)
     fitted = parts.where(apart).select("text").mapInArrow(lambda b: _weights(b, shared.value), "at int, weight double, size long")
     weights = byte_mixer.starting_weights()
