@@ -37,11 +37,10 @@ def with_run_watermark(rows: DataFrame, run_col: str, delay: str, ts: str = "eve
                        highest: Column | None = None) -> DataFrame:
     """Attach each row's run watermark.
 
-    The per-run table comes out of a shuffle, so adaptive execution measures its real
-    size and broadcasts it when small (one row per hour of data); counting it up front
-    would run the whole upstream plan twice.
+    The per-run table (one row per hour of data) goes to every task, so rows stay where they are.
+    A shuffle by run would gather a large run, such as a backlog, in one task.
     """
-    return rows.join(run_watermarks(rows, run_col, delay, ts, highest), run_col, "left")
+    return rows.join(F.broadcast(run_watermarks(rows, run_col, delay, ts, highest)), run_col, "left")
 
 
 def behind_watermark(ts: str = "event_time"):

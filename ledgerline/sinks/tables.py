@@ -57,6 +57,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_partition(df: DataFrame, path: str, name: str, value: str) -> None:
+    """Replace one partition. Its rows are spread evenly over files, so that several tasks share the reading of a large one."""
+    df.drop(name).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{name}={value}")
+
+
 def marked(spark: SparkSession, markers_path: str, run_id: str, stage: str = "committed") -> bool:
     return stage in marks_of(spark, markers_path, run_id)
 

@@ -45,7 +45,7 @@ from ledgerline.plans.cleaning import (EXPENSE_FACT_COLUMNS, EXPENSE_QUARANTINE_
                                        kept_expenses_from, kept_sales_from, sales_facts_from,
                                        sales_quarantine_from)
 from ledgerline.sinks import editions
-from ledgerline.sinks.tables import mark, marks_of, overwrite_partitions, read_or_empty
+from ledgerline.sinks.tables import mark, marks_of, overwrite_partition, overwrite_partitions, read_or_empty
 from ledgerline.streaming.control import start_batches
 
 # Ids per index bucket, as a power of two: 2**24 ids (about 16.7 million) per bucket.
@@ -312,7 +312,7 @@ class IncrementalCleaner:
         # This run's own fact partitions are exactly the facts it accepted; facts that they replace are reversed.
         accepted = spark.read.schema(self.fact_schema).parquet(f"{stage}/facts").filter(F.col("run") == run_id)
         replaced = spark.read.schema(self.fact_schema).parquet(f"{stage}/replaced")
-        overwrite_partitions(accepted.unionByName(replaced), t.accepted, ["run"])
+        overwrite_partition(accepted.unionByName(replaced), t.accepted, "run", run_id)
         if self.feed == "sales":
             audit = spark.read.schema(AUDIT_SCHEMA).parquet(f"{stage}/audit")
             # The audit row is keyed by run id: re-applying a staged run replaces it, never doubles it.

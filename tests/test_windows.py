@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerline.plans import summaries
 from ledgerline.plans.cleaning import expense_facts, region_dimension, sales_facts
 from ledgerline.operators.rollups import ledger
+from ledgerline.operators.runs import with_run_watermark
+from ledgerline.sinks.tables import overwrite_partition
 from ledgerline.streaming.control import start_batches
 from ledgerline.streaming.run_log import RunLog, Step, read_log
 from ledgerline.streaming.windows import HOURLY_PROFIT, HOURLY_SALES, WindowedSummary
@@ -40,6 +42,31 @@ def test_batches_and_stops_dont_change_what_is_published(spark, odd, tmp_path, k
         assert late.count() and kept.exceptAll(late).count() == 0 and late.exceptAll(kept).count() == 0
 
 
+def test_rows_of_a_large_run_stay_spread(spark):
+    rows = spark.range(0, 1000, 1, 4).select(F.lit("backlog").alias("run"), F.timestamp_seconds("id").alias("event_time"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = with_run_watermark(rows, "run", "2 hours").persist()
+        assert marked.count() == 1000 and marked.select(F.spark_partition_id()).distinct().count() == 4
+        marked.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_large_partition_has_several_files(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # merges parts as small as these
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for n in (500, 1000):
+            overwrite_partition(spark.range(n).withColumn("run", F.lit("0001")), str(tmp_path), "run", "0001")
+    finally:
+        spark.conf.set(setting, before)
+    rows = spark.read.schema("id long, run string").parquet(str(tmp_path))
+    assert rows.where("run = '0001'").count() == 1000 and rows.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_log_has_a_row_for_each_step_also_of_a_failed_run(spark, tmp_path):
     spark.range(7).write.parquet(f"{tmp_path}/in")
     log = RunLog(spark, f"{tmp_path}/log", "nightly")
