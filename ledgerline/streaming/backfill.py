@@ -43,12 +43,13 @@ def _stage(spark: SparkSession, messages: DataFrame, t: CleaningTables, run: str
     in_range = F.col("event_date").between(F.lit(from_date), F.lit(to_date))
     fact_schema, quar_schema = table_schema(spark, feed, "facts"), table_schema(spark, feed, "quarantine")
 
-    kept = spec.kept_from(messages).withColumn("event_date", event_date(F.col("event_time")))
+    # The whole feed is parsed and deduplicated once; all that follows needs the range's rows only.
+    kept = spec.kept_from(messages).withColumn("event_date", event_date(F.col("event_time"))).filter(in_range).persist()
     facts = spec.facts_from(kept).filter(in_range).withColumn("run", F.lit(run)).select(*fact_schema.fieldNames())
     quar = (spec.quarantine_from(kept).withColumn("event_date", F.to_date("event_time")).filter(in_range)
             .withColumn("run", F.lit(run)).select(*quar_schema.fieldNames()))
     valid_keys = facts.select(key).withColumn("valid", F.lit(True))
-    rebuilt_index = (kept.filter(F.col(key).isNotNull() & in_range).join(valid_keys, key, "left")
+    rebuilt_index = (kept.filter(F.col(key).isNotNull()).join(valid_keys, key, "left")
                      .withColumn("valid", F.coalesce("valid", F.lit(False))).withColumn("run", F.lit(run))
                      .withColumn("id_bucket", id_bucket(key, bucket_bits)).select(*index_schema(key).fieldNames()))
 
@@ -63,7 +64,8 @@ def _stage(spark: SparkSession, messages: DataFrame, t: CleaningTables, run: str
     old_touched = old_index.filter(F.col("id_bucket").isin(touched))
     index_out = (old_touched.filter(~F.coalesce(in_range, F.lit(False)))
                  .join(rebuilt_index.select(key), key, "left_anti").unionByName(rebuilt_index))
-    index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
+    index_out.hint("rebalance", "id_bucket").write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
+    kept.unpersist()
 
 
 def _apply(spark: SparkSession, t: CleaningTables, run: str, from_date: dt.date, to_date: dt.date, feed: str) -> None:

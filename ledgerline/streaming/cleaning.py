@@ -249,7 +249,7 @@ class IncrementalCleaner:
         facts_left.unionByName(fact_rows).hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(f"{stage}/facts")
         quar_left.unionByName(quar_rows).hint("rebalance", *PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(
             f"{stage}/quarantine")
-        index_out.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
+        index_out.hint("rebalance", "id_bucket").write.mode("overwrite").partitionBy("id_bucket").parquet(f"{stage}/index")
         rewritten = ([("facts", str(d) if d is not None else None, r, e) for d, r, e in fact_parts]
                      + [("quarantine", str(d) if d is not None else None, r, None) for d, r in quar_parts])
         spark.createDataFrame(rewritten, "part string, day string, run string, edition string").coalesce(1) \

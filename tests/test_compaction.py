@@ -97,3 +97,16 @@ def test_a_stopped_rebuild_is_finished_by_the_next_call(spark, tmp_path, monkeyp
         assert rows(read_facts(spark, work)) == expected(runs[:3])
     clean(runs[3], 3)
     assert rows(read_facts(spark, work)) == expected(runs)
+
+
+def test_a_rebuild_writes_one_index_file_for_each_range_of_ids(spark, tmp_path):
+    setting, day = "spark.sql.adaptive.coalescePartitions.enabled", dt.date(2025, 12, 1)  # merges parts as small as these
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        feed = messages(spark, [sale(i, event_time="2025-12-01 10:00:00") for i in range(160)])
+        reprocess_dates(spark, feed, str(tmp_path), day, day, bucket_bits=4)
+    finally:
+        spark.conf.set(setting, before)
+    files = list(tmp_path.glob("_staging/*/index/id_bucket=*/*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == 10
