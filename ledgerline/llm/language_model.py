@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_mixer
-from ledgerline.llm.byte_mixer import ORDERS, SLOTS, ByteMixer
+from ledgerline.llm.byte_mixer import ORDERS, SLOTS, ByteCode, ByteMixer
 from ledgerline.llm.tables import saved
-from ledgerline.llm.words import blank_bytes, slices, split_words
+from ledgerline.llm.words import blank_bytes, letter_case, slices, split_words, text_bytes
 
 #: A word counts as frequent from 1/FREQUENT of all training words on, so there are at most so many.
 FREQUENT = 1 << 20
@@ -87,25 +87,36 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learned(docs: DataFrame) -> ByteMixer:
     """The model: tables are summed over tasks, weights averaged."""
-    context = docs.sparkSession.sparkContext
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, apart = docs.coalesce(size // BYTES_PER_TASK + 1), F.pmod("row", F.lit(4)) == 0
-    tables = parts.where(~apart).select("text").mapInArrow(_bit_counts, "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
+    context, common = docs.sparkSession.sparkContext, np.zeros(256, np.int64)
+    for row in docs.select("text").mapInArrow(_byte_counts, "byte int, count long").groupBy("byte").agg(F.sum("count").alias("count")).collect():
+        common[row["byte"]] = row["count"]
+    code = byte_mixer.byte_code(common)
+    parts, apart = docs.coalesce(int(common.sum()) // BYTES_PER_TASK + 1), F.pmod("row", F.lit(4)) == 0
+    tables = parts.where(~apart).select("text").mapInArrow(lambda b: _bit_counts(b, code), "part int, counts binary").groupBy("part").applyInPandas(_odds, "part int, odds binary")
     odds = np.zeros((len(ORDERS), SLOTS), np.int8)
     for row in tables.toLocalIterator():
         odds.reshape(-1, _BLOCK)[row["part"]] = np.frombuffer(row["odds"], np.int8)
     shared = context.broadcast(odds)
-    fitted = parts.where(apart).select("text").mapInArrow(lambda b: _weights(b, shared.value), "at int, weight double, size long")
+    fitted = parts.where(apart).select("text").mapInArrow(lambda b: _weights(b, shared.value, code), "at int, weight double, size long")
     weights = byte_mixer.starting_weights()
     for row in fitted.groupBy("at").agg((F.sum(F.expr("weight * size")) / F.sum("size")).alias("weight")).collect():
         weights.reshape(-1)[row["at"]] = row["weight"]
-    return ByteMixer(odds, weights)
+    return ByteMixer(odds, weights, code)
+
+
+def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte occurs, with A-Z in lower case and all blanks as the end of a word."""
+    as_spelled = np.where(blank_bytes(), np.uint8(byte_mixer.WORD_END), letter_case())
+    counts = np.zeros(256, np.int64)
+    for batch in slices(batches):
+        counts += np.bincount(as_spelled[text_bytes(batch["text"])[0]], minlength=256)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), pa.array(counts)], ["byte", "count"])
 
 
-def _bit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bit_counts(batches: Iterator[pa.RecordBatch], code: ByteCode) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(ORDERS), 2, SLOTS), np.float32)
     for batch in slices(batches):
-        byte_mixer.count_bits(*byte_mixer.spell(batch["text"]), np.ones(batch.num_rows), counts)
+        byte_mixer.count_bits(*byte_mixer.spell(batch["text"]), np.ones(batch.num_rows), counts, code)
     for part in range(len(ORDERS) * SLOTS // _BLOCK):
         k, at = divmod(part * _BLOCK, SLOTS)
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts[k, :, at : at + _BLOCK].tobytes()], pa.binary())], ["part", "counts"])
@@ -118,8 +129,8 @@ def _odds(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": rows["part"].iloc[:1], "odds": [byte_mixer.log_odds(counts).tobytes()]})
 
 
-def _weights(batches: Iterator[pa.RecordBatch], odds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    weights, size = byte_mixer.learn_weights(odds, (byte_mixer.spell(b["text"]) for b in slices(batches)))
+def _weights(batches: Iterator[pa.RecordBatch], odds: np.ndarray, code: ByteCode) -> Iterator[pa.RecordBatch]:
+    weights, size = byte_mixer.learn_weights(odds, (byte_mixer.spell(b["text"]) for b in slices(batches)), code)
     if size:
         weights = weights.reshape(-1).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights), pa.array(np.full(len(weights), size))], ["at", "weight", "size"])
